@@ -1,0 +1,18 @@
+"""Spread a small scan over the cluster before CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin repartition only when the input has fewer splits than task slots.
+
+    A Parquet file with one row group is read by one task, which would then
+    run all the parsing alone. Large inputs already have many splits and pass
+    through unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
