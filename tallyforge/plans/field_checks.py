@@ -14,7 +14,7 @@ from tallyforge import presets
 from tallyforge.functions.money import parse_amount
 from tallyforge.functions.text import cleaned_transaction_columns
 from tallyforge.functions.timeparse import event_date_of, event_time_utc, zone_name
-from tallyforge.plans.silver import PAYLOAD_COLUMNS, late_flag, rejected_rows
+from tallyforge.plans.silver import PAYLOAD_COLUMNS, STANDARDIZED_SQL, event_time_sql, late_flag, rejected_rows
 from tallyforge.operators.latest import latest_per_key
 
 
@@ -116,3 +116,65 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest delivery of each transaction id with a deterministic tie-break."""
     return newest_deliveries(presets.bronze_transactions(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating each rule independently; the tests compare the jobs with it.
+CLEANED_FIELDS_SQL = """
+SELECT trim(transaction_id) AS transaction_id, trim(customer_id) AS customer_id, trim(account_id) AS account_id,
+  trim(merchant_name) AS merchant_name, upper(coalesce(currency, 'USD')) AS currency,
+  lower(coalesce(trim(merchant_category), 'unknown')) AS merchant_category,
+  lower(coalesce(status, 'unknown')) AS status, lower(coalesce(payment_channel, 'unknown')) AS payment_channel,
+  CAST(risk_score AS DOUBLE) AS risk_score, run_id, source_file
+FROM txn_bronze
+"""
+
+PARSED_AMOUNTS_SQL = r"""
+SELECT amount AS raw_amount,
+  CASE WHEN regexp_full_match(trim(replace(amount, ',', '')), '-?[0-9]+(\.[0-9]+)?')
+       THEN try_cast(trim(replace(amount, ',', '')) AS DECIMAL(18,2)) END AS amount
+FROM txn_bronze
+"""
+
+ZONE_ALIASES_SQL = """
+SELECT event_timezone AS raw_timezone,
+  CASE WHEN event_timezone IS NULL THEN 'UTC'
+       WHEN lower(trim(event_timezone)) IN ('', 'z', 'utc', 'gmt') THEN 'UTC'
+       WHEN lower(trim(event_timezone)) = 'est' THEN 'America/New_York'
+       ELSE event_timezone END AS zone_name,
+  count(*) AS row_count
+FROM txn_bronze GROUP BY event_timezone
+"""
+
+EVENT_TIMES_SQL = (
+    "SELECT event_ts, event_timezone, c_event_ts_utc AS event_ts_utc, "
+    "CAST(timezone('UTC', c_event_ts_utc) AS DATE) AS event_date FROM ("
+    + event_time_sql("SELECT * FROM txn_bronze")
+    + ") e"
+)
+
+LATENESS_BY_DATE_SQL = (
+    "SELECT event_date, event_date < DATE '2026-02-15' AS is_late_arrival, count(*) AS row_count FROM ("
+    + EVENT_TIMES_SQL
+    + ") t WHERE event_date IS NOT NULL GROUP BY event_date"
+)
+
+REJECT_REASONS_SQL = (
+    "SELECT transaction_id, run_id, source_file, quarantine_reason FROM ("
+    + STANDARDIZED_SQL
+    + ") s WHERE quarantine_reason IS NOT NULL"
+)
+
+NEWEST_DELIVERIES_SQL = """
+SELECT tid AS transaction_id, run_id, bronze_ingested_at_utc, source_file, amount, status, delivery_count
+FROM (
+  SELECT trim(transaction_id) AS tid, *, count(*) OVER (PARTITION BY trim(transaction_id)) AS delivery_count,
+    row_number() OVER (
+      PARTITION BY trim(transaction_id)
+      ORDER BY bronze_ingested_at_utc DESC NULLS LAST, source_file DESC NULLS LAST,
+        transaction_id DESC NULLS LAST, customer_id DESC NULLS LAST, account_id DESC NULLS LAST,
+        amount DESC NULLS LAST, currency DESC NULLS LAST, merchant_name DESC NULLS LAST,
+        merchant_category DESC NULLS LAST, event_ts DESC NULLS LAST, event_timezone DESC NULLS LAST,
+        status DESC NULLS LAST, payment_channel DESC NULLS LAST, risk_score DESC NULLS LAST) AS rn
+  FROM txn_bronze WHERE trim(transaction_id) <> ''
+) d WHERE rn = 1
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge import presets
+from tallyforge.plans.silver import SILVER_SQL as _SILVER_SQL
 
 MONEY_SUM_TYPE = "decimal(28,2)"
 
@@ -49,3 +50,23 @@ def daily_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold risk metrics per event date and account over the whole Silver table."""
     return account_risk_metrics_of(presets.silver_transactions(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) of the two Gold marts over Silver.
+
+DAILY_CUSTOMER_METRICS_SQL = (
+    "WITH silver AS (" + _SILVER_SQL + ") "
+    "SELECT event_date, customer_id, count(*) AS transaction_count, "
+    "CAST(sum(amount) AS DECIMAL(28,2)) AS gross_amount, "
+    "CAST(coalesce(sum(CASE WHEN status = 'approved' THEN amount END), 0) AS DECIMAL(28,2)) AS approved_amount, "
+    "max(risk_score) AS max_risk_score, CAST(max(CASE WHEN is_late_arrival THEN 1 ELSE 0 END) AS INTEGER) AS late_arrival_flag "
+    "FROM silver GROUP BY event_date, customer_id"
+)
+
+ACCOUNT_RISK_METRICS_SQL = (
+    "WITH silver AS (" + _SILVER_SQL + ") "
+    "SELECT event_date, account_id, count(*) AS transaction_count, "
+    "CAST(coalesce(sum(CASE WHEN status = 'chargeback' THEN amount END), 0) AS DECIMAL(28,2)) AS chargeback_amount, "
+    "avg(risk_score) AS avg_risk_score, count(*) FILTER (WHERE status = 'declined') AS declined_count "
+    "FROM silver GROUP BY event_date, account_id"
+)
