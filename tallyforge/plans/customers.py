@@ -96,3 +96,37 @@ def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment and country history per customer with non-overlapping validity intervals."""
     return segment_history(standardize_customers(customer_feed(spark, data_dir)))
+
+
+# Reference SQL (DuckDB dialect) for the customer rules, used by the tests.
+STANDARDIZED_CUSTOMERS_SQL = """
+SELECT *, trim(customer_id) AS c_customer_id, trim(full_name) AS c_full_name,
+  CASE WHEN trim(segment) <> '' THEN lower(trim(segment)) END AS c_segment,
+  CASE WHEN trim(country_code) <> '' THEN upper(trim(country_code)) END AS c_country_code,
+  CASE WHEN trim(email) <> '' THEN email END AS c_email,
+  CASE WHEN trim(customer_id) IS NULL OR trim(customer_id) = '' THEN 'missing_customer_id' END AS quarantine_reason
+FROM customer_feed
+"""
+
+SILVER_CUSTOMERS_SQL = (
+    "SELECT c_customer_id AS customer_id, c_full_name AS full_name, c_segment AS segment, "
+    "c_country_code AS country_code, c_email AS email, record_id, run_id, bronze_ingested_at_utc FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY c_customer_id ORDER BY bronze_ingested_at_utc DESC NULLS LAST, "
+    "source_file DESC NULLS LAST, record_id DESC NULLS LAST) AS rn FROM ("
+    + STANDARDIZED_CUSTOMERS_SQL
+    + ") s WHERE quarantine_reason IS NULL) w WHERE rn = 1"
+)
+
+SEGMENT_HISTORY_SQL = (
+    "WITH inst AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY c_customer_id, bronze_ingested_at_utc "
+    "ORDER BY source_file DESC NULLS LAST, record_id DESC NULLS LAST) AS rn FROM ("
+    + STANDARDIZED_CUSTOMERS_SQL
+    + ") s WHERE quarantine_reason IS NULL) i WHERE rn = 1), "
+    "marked AS (SELECT *, lag(c_segment) OVER w AS ps, lag(c_country_code) OVER w AS pc, row_number() OVER w AS k "
+    "FROM inst WINDOW w AS (PARTITION BY c_customer_id ORDER BY bronze_ingested_at_utc)), "
+    "starts AS (SELECT * FROM marked WHERE k = 1 OR ps IS DISTINCT FROM c_segment OR pc IS DISTINCT FROM c_country_code) "
+    "SELECT c_customer_id AS customer_id, c_segment AS customer_segment, c_country_code AS country_code, "
+    "bronze_ingested_at_utc AS valid_from, lead(bronze_ingested_at_utc) OVER v AS valid_to, "
+    "lead(bronze_ingested_at_utc) OVER v IS NULL AS is_current "
+    "FROM starts WINDOW v AS (PARTITION BY c_customer_id ORDER BY bronze_ingested_at_utc)"
+)

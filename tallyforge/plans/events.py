@@ -10,6 +10,7 @@ from tallyforge.functions.text import blank
 from tallyforge.functions.timeparse import event_date_of, event_time_utc
 from tallyforge.operators.latest import latest_per_key
 from tallyforge.operators.rules import first_failing_rule
+from tallyforge.plans.silver import event_time_sql
 from tallyforge.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "event_name", "customer_id", "device_id", "event_ts_utc", "event_date", "run_id"]
@@ -60,3 +61,31 @@ def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging view of device events with a typed event time."""
     return staged_events(device_events(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the device-event rules, used by the tests.
+STANDARDIZED_EVENTS_SQL = (
+    "SELECT *, trim(event_id) AS c_event_id, trim(customer_id) AS c_customer_id, trim(device_id) AS c_device_id, "
+    "lower(trim(event_name)) AS c_event_name, CAST(timezone('UTC', c_event_ts_utc) AS DATE) AS c_event_date, "
+    "CASE WHEN trim(event_id) IS NULL OR trim(event_id) = '' THEN 'missing_event_id' "
+    "WHEN trim(customer_id) IS NULL OR trim(customer_id) = '' THEN 'missing_customer_id' "
+    "WHEN c_event_ts_utc IS NULL THEN 'invalid_timestamp' END AS quarantine_reason FROM ("
+    + event_time_sql("SELECT * FROM device_events", "'UTC'")
+    + ") e"
+)
+
+SILVER_EVENTS_SQL = (
+    "SELECT c_event_id AS event_id, c_event_name AS event_name, c_customer_id AS customer_id, c_device_id AS device_id, "
+    "c_event_ts_utc AS event_ts_utc, c_event_date AS event_date, run_id FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY c_event_id ORDER BY bronze_ingested_at_utc DESC NULLS LAST, "
+    "source_file DESC NULLS LAST, event_name DESC NULLS LAST, customer_id DESC NULLS LAST, "
+    "device_id DESC NULLS LAST, event_ts DESC NULLS LAST) AS rn FROM ("
+    + STANDARDIZED_EVENTS_SQL
+    + ") s WHERE quarantine_reason IS NULL) w WHERE rn = 1"
+)
+
+STAGED_EVENTS_SQL = (
+    "SELECT event_id, customer_id, device_id, c_event_ts_utc AS event_ts FROM ("
+    + event_time_sql("SELECT * FROM device_events", "'UTC'")
+    + ") e"
+)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallyforge import presets
 from tallyforge.functions.keys import surrogate_key
 from tallyforge.functions.risk import is_negative_outcome, risk_band
-from tallyforge.plans.customers import current_customers, customer_feed, standardize_customers
+from tallyforge.plans.customers import SILVER_CUSTOMERS_SQL, current_customers, customer_feed, standardize_customers
 from tallyforge.plans.gold import MONEY_SUM_TYPE
+from tallyforge.plans.silver import SILVER_SQL
 
 ENRICHED_COLUMNS = [
     "transaction_id",
@@ -180,3 +181,54 @@ def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct account and customer pairs seen in Silver."""
     return account_dimension(presets.silver_transactions(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the marts, used by the tests.
+WITH_SILVER = "WITH silver AS (" + SILVER_SQL + "), customers AS (" + SILVER_CUSTOMERS_SQL + ") "
+
+ENRICHED_SQL = (
+    "SELECT s.transaction_id, s.customer_id, c.segment AS customer_segment, c.country_code, s.account_id, "
+    "s.amount, s.status, s.event_date, s.merchant_category, s.payment_channel, s.risk_score "
+    "FROM silver s LEFT JOIN customers c ON s.customer_id = c.customer_id"
+)
+
+RISK_FLAGS_BODY_SQL = (
+    "SELECT transaction_id, customer_id, account_id, event_date, risk_score, "
+    "CASE WHEN risk_score >= 0.85 THEN 'high' WHEN risk_score >= 0.60 THEN 'medium' ELSE 'low' END AS risk_band, "
+    "coalesce(status IN ('declined', 'chargeback'), false) AS is_negative_outcome FROM silver"
+)
+
+STAGED_TRANSACTIONS_SQL = WITH_SILVER + (
+    "SELECT transaction_id, customer_id, account_id, amount, lower(status) AS status, event_ts_utc, event_date, "
+    "lower(merchant_category) AS merchant_category, lower(payment_channel) AS payment_channel, risk_score FROM silver"
+)
+
+STAGED_CUSTOMERS_SQL = "SELECT customer_id, full_name, segment, country_code, email FROM customer_feed"
+
+RISK_FLAGS_SQL = WITH_SILVER + RISK_FLAGS_BODY_SQL
+
+REVENUE_KEYS_SQL = WITH_SILVER + (
+    "SELECT DISTINCT event_date, merchant_category, "
+    "md5(strftime(event_date, '%Y-%m-%d') || '|' || merchant_category) AS revenue_sk FROM silver"
+)
+
+CUSTOMER_ENRICH_SQL = WITH_SILVER + ENRICHED_SQL
+
+DAILY_REVENUE_SQL = WITH_SILVER + (
+    "SELECT md5(strftime(event_date, '%Y-%m-%d') || '|' || merchant_category) AS revenue_sk, event_date AS revenue_date, "
+    "merchant_category, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(28,2)) AS gross_revenue, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE status = 'approved'), 0) AS DECIMAL(28,2)) AS approved_revenue "
+    "FROM (" + ENRICHED_SQL + ") e GROUP BY event_date, merchant_category"
+)
+
+FRAUD_SIGNALS_SQL = WITH_SILVER + (
+    "SELECT md5(strftime(event_date, '%Y-%m-%d') || '|' || account_id) AS fraud_signal_sk, event_date, account_id, "
+    "count(*) AS transaction_count, count(*) FILTER (WHERE is_negative_outcome) AS negative_outcome_count, "
+    "avg(risk_score) AS avg_risk_score FROM (" + RISK_FLAGS_BODY_SQL + ") f GROUP BY event_date, account_id"
+)
+
+DIM_CUSTOMERS_SQL = WITH_SILVER + (
+    "SELECT DISTINCT customer_id, customer_segment, country_code FROM (" + ENRICHED_SQL + ") e"
+)
+
+DIM_ACCOUNTS_SQL = WITH_SILVER + "SELECT DISTINCT account_id, customer_id FROM silver"

@@ -10,6 +10,7 @@ from tallyforge.operators import quality as Q
 from tallyforge.plans.customers import customer_feed
 from tallyforge.plans.events import device_events
 from tallyforge.plans.gold import daily_customer_metrics_of
+from tallyforge.plans.silver import SILVER_COLUMNS, SILVER_SQL, STANDARDIZED_SQL
 from tallyforge.sources.tables import read_table
 
 # Columns profiled for completeness on every Bronze load.
@@ -119,3 +120,88 @@ def dq_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count_if(F.col("raw_payload.transaction_id").isNull()) / rows).alias("transaction_id_null_ratio"),
         (F.count_if(F.col("raw_payload.customer_id").isNull()) / rows).alias("customer_id_null_ratio"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the quality jobs, used by the tests.
+
+# Columns of the Bronze transaction table, in table order.
+BRONZE_COLUMNS = [
+    "transaction_id", "customer_id", "account_id", "amount", "currency", "merchant_name", "merchant_category",
+    "event_ts", "event_timezone", "status", "payment_channel", "risk_score", "merchant_region",
+    "risk_model_version", "_corrupt_record", "bronze_ingest_date", "run_id", "bronze_ingested_at_utc", "source_file",
+]
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) = 0 AS passed FROM txn_bronze"
+    for c in BRONZE_COLUMNS
+)
+
+UNIQUENESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS distinct_count, "
+    f"count(*) - count(DISTINCT {c}) - max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS duplicate_rows, "
+    f"count(*) = count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS passed FROM {t}"
+    for t, c in [("txn_bronze", "transaction_id"), ("customer_feed", "record_id"), ("device_events", "event_id")]
+)
+
+_SILVER_TEXT_COLUMNS = [c for c in SILVER_COLUMNS if c not in ("amount", "risk_score", "event_ts_utc", "event_date",
+                                                               "is_late_arrival", "bronze_ingested_at_utc",
+                                                               "silver_updated_at_utc")]
+
+OFFENDING_VALUES_SQL = (
+    "WITH silver AS (" + SILVER_SQL + "), "
+    "r AS (SELECT * FROM dq_expectations WHERE suite = 'silver' AND expectation_type = 'accepted_values'), "
+    "v AS (SELECT r.rule_id, r.column_name, r.allowed_values, CASE r.column_name "
+    + " ".join(f"WHEN '{c}' THEN s.{c}" for c in _SILVER_TEXT_COLUMNS)
+    + " END AS value FROM silver s CROSS JOIN r) "
+    "SELECT rule_id, column_name, value, count(*) AS row_count FROM v "
+    "WHERE value IS NOT NULL AND NOT list_contains(allowed_values, value) GROUP BY rule_id, column_name, value"
+)
+
+NEGATIVE_AMOUNTS_SQL = "WITH silver AS (" + SILVER_SQL + ") SELECT transaction_id, amount FROM silver WHERE amount < 0"
+
+RISK_OUT_OF_BOUNDS_SQL = (
+    "WITH silver AS (" + SILVER_SQL + ") SELECT transaction_id, risk_score FROM silver "
+    "WHERE risk_score < 0 OR risk_score > 1"
+)
+
+PROFILE_SQL = (
+    "SELECT bronze_ingest_date, 'row_count' AS metric_name, CAST(count(*) AS DOUBLE) AS metric_value "
+    "FROM txn_bronze GROUP BY bronze_ingest_date UNION ALL "
+    + " UNION ALL ".join(
+        f"SELECT bronze_ingest_date, '{c}_null_ratio', count(*) FILTER (WHERE {c} IS NULL) / greatest(count(*), 1) "
+        "FROM txn_bronze GROUP BY bronze_ingest_date"
+        for c in PROFILED_COLUMNS
+    )
+)
+
+
+def _range_profile_sql(lo: str, hi: str) -> str:
+    where = f"WHERE bronze_ingest_date BETWEEN '{lo}' AND '{hi}'"
+    return (
+        f"SELECT 'row_count' AS metric_name, CAST(count(*) AS DOUBLE) AS metric_value FROM txn_bronze {where} UNION ALL "
+        + " UNION ALL ".join(
+            f"SELECT '{c}_null_ratio', count(*) FILTER (WHERE {c} IS NULL) / greatest(count(*), 1) FROM txn_bronze {where}"
+            for c in PROFILED_COLUMNS
+        )
+    )
+
+
+METRIC_DRIFT_SQL = (
+    "SELECT b.metric_name, b.metric_value AS baseline_value, c.metric_value AS current_value, "
+    "c.metric_value - b.metric_value AS delta FROM ("
+    + _range_profile_sql("2026-01-01", "2026-01-31")
+    + ") b JOIN ("
+    + _range_profile_sql("2026-03-01", "2026-03-20")
+    + ") c ON b.metric_name = c.metric_name WHERE abs(c.metric_value - b.metric_value) > 0.1"
+)
+
+QUALITY_TREND_SQL = (
+    "SELECT bronze_ingest_date, count(*) AS row_count, "
+    "count(*) FILTER (WHERE quarantine_reason IS NULL) / count(*) AS valid_ratio, "
+    "count(*) FILTER (WHERE transaction_id IS NULL) / count(*) AS transaction_id_null_ratio, "
+    "count(*) FILTER (WHERE customer_id IS NULL) / count(*) AS customer_id_null_ratio FROM ("
+    + STANDARDIZED_SQL
+    + ") s GROUP BY bronze_ingest_date"
+)

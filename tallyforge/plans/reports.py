@@ -14,11 +14,18 @@ from tallyforge import presets
 from tallyforge.functions.risk import is_negative_outcome, risk_band
 from tallyforge.operators.asof import latest_at_or_before
 from tallyforge.operators.latest import order_struct
-from tallyforge.plans.customers import customer_feed, segment_history, standardize_customers
-from tallyforge.plans.events import current_events, device_events, standardize_events
+from tallyforge.plans.customers import SEGMENT_HISTORY_SQL, customer_feed, segment_history, standardize_customers
+from tallyforge.plans.events import SILVER_EVENTS_SQL, current_events, device_events, standardize_events
 from tallyforge.plans.gold import MONEY_SUM_TYPE
-from tallyforge.plans.marts import account_dimension, enriched_transactions, flag_risk
-from tallyforge.plans.silver import PAYLOAD_COLUMNS, delivery_order
+from tallyforge.plans.marts import (
+    ENRICHED_SQL,
+    RISK_FLAGS_BODY_SQL,
+    WITH_SILVER,
+    account_dimension,
+    enriched_transactions,
+    flag_risk,
+)
+from tallyforge.plans.silver import PAYLOAD_COLUMNS, SILVER_SQL, STANDARDIZED_SQL, delivery_order
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -495,3 +502,176 @@ def login_before_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each transaction, the customer's most recent device login within the preceding 24 hours."""
     events = current_events(standardize_events(device_events(spark, data_dir)))
     return logins_before(presets.silver_transactions(spark, data_dir), events)
+
+
+# Reference SQL (DuckDB dialect) for the reports, used by the tests.
+_DELIVERY_ORDER_SQL = (
+    "bronze_ingested_at_utc {d} NULLS {n}, source_file {d} NULLS {n}, transaction_id {d} NULLS {n}, "
+    "customer_id {d} NULLS {n}, account_id {d} NULLS {n}, amount {d} NULLS {n}, currency {d} NULLS {n}, "
+    "merchant_name {d} NULLS {n}, merchant_category {d} NULLS {n}, event_ts {d} NULLS {n}, "
+    "event_timezone {d} NULLS {n}, status {d} NULLS {n}, payment_channel {d} NULLS {n}, risk_score {d} NULLS {n}"
+)
+
+RUN_COUNTS_SQL = (
+    "SELECT run_id, max(bronze_ingest_date) AS bronze_ingest_date, count(*) AS input_rows, "
+    "count(*) FILTER (WHERE quarantine_reason IS NOT NULL) AS rejected_rows, "
+    "count(*) FILTER (WHERE quarantine_reason IS NULL) AS valid_rows, "
+    "count(DISTINCT c_transaction_id) FILTER (WHERE quarantine_reason IS NULL) AS accepted_rows, "
+    "count(*) FILTER (WHERE quarantine_reason IS NULL AND c_is_late_arrival) AS late_rows, "
+    "avg(epoch_us(bronze_ingested_at_utc) - epoch_us(c_event_ts_utc)) FILTER (WHERE quarantine_reason IS NULL) / 1e6 "
+    "AS avg_lag_seconds FROM (" + STANDARDIZED_SQL + ") s GROUP BY run_id"
+)
+
+RUN_HEALTH_SQL = (
+    "SELECT run_id, bronze_ingest_date, input_rows, rejected_rows / input_rows AS quarantine_rate, "
+    "(valid_rows - accepted_rows) / input_rows AS duplicate_rate, late_rows, avg_lag_seconds FROM ("
+    + RUN_COUNTS_SQL
+    + ") c"
+)
+
+RUN_RECONCILIATION_SQL = (
+    "SELECT run_id, input_rows, accepted_rows, rejected_rows, valid_rows - accepted_rows AS superseded_rows, "
+    "input_rows = valid_rows + rejected_rows AS balanced FROM (" + RUN_COUNTS_SQL + ") c"
+)
+
+RUN_VOLUME_ANOMALY_SQL = (
+    "SELECT run_id, accepted_rows, m AS baseline_mean, sd AS baseline_std, "
+    "CASE WHEN sd <> 0 THEN (accepted_rows - m) / sd END AS z_score, "
+    "coalesce(abs(CASE WHEN sd <> 0 THEN (accepted_rows - m) / sd END) > 3, false) AS is_anomaly FROM ("
+    "SELECT run_id, accepted_rows, avg(accepted_rows) OVER w AS m, stddev_pop(accepted_rows) OVER w AS sd, "
+    "row_number() OVER (ORDER BY run_id) - 1 AS idx FROM (" + RUN_COUNTS_SQL + ") c "
+    "WINDOW w AS (ORDER BY run_id ROWS BETWEEN 96 PRECEDING AND 1 PRECEDING)) a WHERE idx >= 8"
+)
+
+
+def _partition_sql(table: str, col: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS partition_column, count(*) AS partition_count, "
+        f"coalesce(sum(n), 0) AS row_count, max(n) AS max_rows_per_partition "
+        f"FROM (SELECT {col}, count(*) AS n FROM {table} GROUP BY {col}) p"
+    )
+
+
+PARTITION_STATS_SQL = " UNION ALL ".join(
+    _partition_sql(t, c)
+    for t, c in [
+        ("txn_bronze", "bronze_ingest_date"),
+        ("txn_bronze", "run_id"),
+        ("device_events", "bronze_ingest_date"),
+        ("customer_feed", "bronze_ingest_date"),
+    ]
+)
+
+FILE_SKEW_SQL = (
+    "SELECT bronze_ingest_date, count(*) AS file_count, sum(n) AS row_count, min(n) AS min_rows_per_file, "
+    "max(n) AS max_rows_per_file, count(*) FILTER (WHERE n < 10) AS small_files, max(n) / avg(n) AS skew_ratio "
+    "FROM (SELECT bronze_ingest_date, source_file, count(*) AS n FROM txn_bronze GROUP BY ALL) f "
+    "GROUP BY bronze_ingest_date"
+)
+
+SOURCE_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_name, max({c}) AS latest_arrival, "
+    f"(epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(max({c}))) / 3.6e9 AS age_hours, "
+    f"(epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(max({c}))) / 3.6e9 > 24 AS stale FROM {t}"
+    for t, c in [
+        ("txn_bronze", "bronze_ingested_at_utc"),
+        ("txn_messages", "broker_ts"),
+        ("customer_feed", "bronze_ingested_at_utc"),
+        ("device_events", "bronze_ingested_at_utc"),
+    ]
+)
+
+LATE_RESTATEMENTS_SQL = (
+    "WITH silver AS (" + SILVER_SQL + ") "
+    "SELECT event_date, count(*) AS transaction_count, count(*) FILTER (WHERE late) AS rows_after_close, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE late), 0) AS DECIMAL(28,2)) AS amount_after_close, "
+    "count(*) FILTER (WHERE late) / count(*) AS after_close_share FROM ("
+    "SELECT *, bronze_ingested_at_utc >= timezone('UTC', CAST(event_date + INTERVAL 1 DAY AS TIMESTAMP) "
+    "+ INTERVAL 2 HOUR) AS late FROM silver) s GROUP BY event_date"
+)
+
+DUPLICATE_DELIVERIES_SQL = (
+    "SELECT trim(transaction_id) AS transaction_id, count(*) AS delivery_count, "
+    "count(DISTINCT (transaction_id, customer_id, account_id, amount, currency, merchant_name, merchant_category, "
+    "event_ts, event_timezone, status, payment_channel, risk_score)) AS distinct_payloads, "
+    "count(DISTINCT run_id) AS run_count, min(run_id) AS first_run_id, max(run_id) AS last_run_id "
+    "FROM txn_bronze WHERE trim(transaction_id) <> '' GROUP BY trim(transaction_id) HAVING count(*) > 1"
+)
+
+
+def _changed_sql(name: str, expr: str) -> str:
+    return f"CASE WHEN count(DISTINCT {expr}) + max(CASE WHEN {expr} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{name}' END"
+
+
+CORRECTION_AUDIT_SQL = (
+    "WITH v AS (SELECT *, row_number() OVER (PARTITION BY c_transaction_id ORDER BY "
+    + _DELIVERY_ORDER_SQL.format(d="ASC", n="FIRST")
+    + ") AS first_rn, row_number() OVER (PARTITION BY c_transaction_id ORDER BY "
+    + _DELIVERY_ORDER_SQL.format(d="DESC", n="LAST")
+    + ") AS last_rn FROM ("
+    + STANDARDIZED_SQL
+    + ") s WHERE quarantine_reason IS NULL), "
+    "a AS (SELECT c_transaction_id AS transaction_id, list_filter(["
+    + ", ".join(_changed_sql(c, f"c_{c}") for c in AUDITED_FIELDS)
+    + "], lambda x: x IS NOT NULL) AS changed_columns, "
+    "max(run_id) FILTER (WHERE first_rn = 1) AS first_run_id, max(run_id) FILTER (WHERE last_rn = 1) AS final_run_id, "
+    "max(c_status) FILTER (WHERE last_rn = 1) AS final_status, max(c_amount) FILTER (WHERE last_rn = 1) AS final_amount "
+    "FROM v GROUP BY c_transaction_id) "
+    "SELECT transaction_id, changed_columns, first_run_id, final_run_id, final_status, final_amount "
+    "FROM a WHERE len(changed_columns) > 0"
+)
+
+SHARED_ACCOUNTS_SQL = (
+    "WITH silver AS (" + SILVER_SQL + ") SELECT account_id, count(DISTINCT customer_id) AS customer_count, "
+    "list_sort(list(DISTINCT customer_id)) AS customer_ids FROM silver GROUP BY account_id "
+    "HAVING count(DISTINCT customer_id) >= 2"
+)
+
+TOP_RISK_ACCOUNTS_SQL = (
+    WITH_SILVER
+    + "SELECT CAST(row_number() OVER (ORDER BY negative_outcome_count DESC, transaction_count DESC, account_id) "
+    "AS INTEGER) AS rank, account_id, transaction_count, negative_outcome_count, avg_risk_score FROM ("
+    "SELECT account_id, count(*) AS transaction_count, count(*) FILTER (WHERE is_negative_outcome) "
+    "AS negative_outcome_count, avg(risk_score) AS avg_risk_score FROM (" + RISK_FLAGS_BODY_SQL + ") f "
+    "GROUP BY account_id ORDER BY negative_outcome_count DESC, transaction_count DESC, account_id LIMIT 100) t"
+)
+
+RISK_CALIBRATION_SQL = (
+    WITH_SILVER
+    + "SELECT risk_model_version, risk_band, count(*) AS transaction_count, "
+    "count(*) FILTER (WHERE is_negative_outcome) AS negative_outcome_count, "
+    "count(*) FILTER (WHERE is_negative_outcome) / count(*) AS negative_rate, avg(risk_score) AS avg_risk_score "
+    "FROM (SELECT risk_model_version, risk_score, CASE WHEN risk_score >= 0.85 THEN 'high' "
+    "WHEN risk_score >= 0.60 THEN 'medium' ELSE 'low' END AS risk_band, "
+    "coalesce(status IN ('declined', 'chargeback'), false) AS is_negative_outcome FROM silver) f "
+    "GROUP BY risk_model_version, risk_band"
+)
+
+SEGMENT_COUNTRY_REVENUE_SQL = (
+    WITH_SILVER
+    + "SELECT CAST(date_trunc('month', event_date) AS DATE) AS event_month, customer_segment, country_code, "
+    "count(*) AS transaction_count, count(DISTINCT customer_id) AS active_customers, "
+    "CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS gross_amount, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE status = 'approved'), 0) AS DECIMAL(28,2)) AS approved_amount "
+    "FROM (" + ENRICHED_SQL + ") e GROUP BY ALL"
+)
+
+HISTORICAL_SEGMENT_REVENUE_SQL = (
+    "WITH silver AS (" + SILVER_SQL + "), h AS (" + SEGMENT_HISTORY_SQL + ") "
+    "SELECT s.event_date, h.customer_segment, count(*) AS transaction_count, "
+    "CAST(coalesce(sum(s.amount), 0) AS DECIMAL(28,2)) AS gross_amount, "
+    "CAST(coalesce(sum(s.amount) FILTER (WHERE s.status = 'approved'), 0) AS DECIMAL(28,2)) AS approved_amount "
+    "FROM silver s LEFT JOIN h ON s.customer_id = h.customer_id AND h.valid_from <= s.event_ts_utc "
+    "AND (h.valid_to IS NULL OR s.event_ts_utc < h.valid_to) GROUP BY ALL"
+)
+
+LOGIN_BEFORE_TRANSACTION_SQL = (
+    "WITH silver AS (" + SILVER_SQL + "), ev AS (" + SILVER_EVENTS_SQL + "), "
+    "logins AS (SELECT customer_id, event_ts_utc AS login_at, device_id FROM ev WHERE event_name = 'device_login'), "
+    "c AS (SELECT s.transaction_id, s.customer_id, s.event_ts_utc, l.login_at, l.device_id, "
+    "row_number() OVER (PARTITION BY s.transaction_id ORDER BY l.login_at DESC NULLS LAST, l.device_id DESC NULLS LAST) AS rn "
+    "FROM silver s LEFT JOIN logins l ON l.customer_id = s.customer_id AND l.login_at <= s.event_ts_utc "
+    "AND l.login_at > s.event_ts_utc - INTERVAL 24 HOUR) "
+    "SELECT transaction_id, customer_id, login_at AS last_login_at, device_id, "
+    "(epoch_us(event_ts_utc) - epoch_us(login_at)) / 1e6 AS seconds_since_login FROM c WHERE rn = 1"
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tallyforge.plans import field_checks, gold
+from tallyforge.plans import customers, events, field_checks, gold, marts, quality, reports
 
 CASES = [
     (field_checks.clean_fields, field_checks.CLEANED_FIELDS_SQL),
@@ -25,3 +25,66 @@ def test_job_matches_reference_sql(spark, duck, data_dir, job, sql):
     result = job(spark, data_dir)
     expected = duck.execute(sql).fetchall()
     assert_same_rows(result, expected)
+
+
+MORE = [
+    (customers.silver_customers, customers.SILVER_CUSTOMERS_SQL),
+    (customers.scd2_snapshot, customers.SEGMENT_HISTORY_SQL),
+    (events.silver_events, events.SILVER_EVENTS_SQL),
+    (events.stg_events, events.STAGED_EVENTS_SQL),
+    (marts.stg_transactions, marts.STAGED_TRANSACTIONS_SQL),
+    (marts.stg_customers, marts.STAGED_CUSTOMERS_SQL),
+    (marts.risk_flags, marts.RISK_FLAGS_SQL),
+    (marts.surrogate_keys, marts.REVENUE_KEYS_SQL),
+    (marts.customer_enrich, marts.CUSTOMER_ENRICH_SQL),
+    (marts.fct_daily_revenue, marts.DAILY_REVENUE_SQL),
+    (marts.fct_fraud_signals, marts.FRAUD_SIGNALS_SQL),
+    (marts.dim_customers, marts.DIM_CUSTOMERS_SQL),
+    (marts.dim_accounts, marts.DIM_ACCOUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_model_matches_reference_sql(spark, duck, data_dir, job, sql):
+    assert_same_rows(job(spark, data_dir), duck.execute(sql).fetchall())
+
+
+QUALITY = [
+    (quality.dq_not_null, quality.NULL_COUNTS_SQL),
+    (quality.dq_unique, quality.UNIQUENESS_SQL),
+    (quality.dq_accepted_values, quality.OFFENDING_VALUES_SQL),
+    (quality.dq_non_negative, quality.NEGATIVE_AMOUNTS_SQL),
+    (quality.dq_bounds, quality.RISK_OUT_OF_BOUNDS_SQL),
+    (quality.profile, quality.PROFILE_SQL),
+    (quality.metric_drift, quality.METRIC_DRIFT_SQL),
+    (quality.dq_trend, quality.QUALITY_TREND_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", QUALITY, ids=[c[0].__name__ for c in QUALITY])
+def test_quality_job_matches_reference_sql(spark, duck, data_dir, job, sql):
+    assert_same_rows(job(spark, data_dir), duck.execute(sql).fetchall())
+
+
+REPORTS = [
+    (reports.run_health, reports.RUN_HEALTH_SQL),
+    (reports.run_reconciliation, reports.RUN_RECONCILIATION_SQL),
+    (reports.run_volume_anomaly, reports.RUN_VOLUME_ANOMALY_SQL),
+    (reports.partition_stats, reports.PARTITION_STATS_SQL),
+    (reports.file_skew_report, reports.FILE_SKEW_SQL),
+    (reports.source_freshness, reports.SOURCE_FRESHNESS_SQL),
+    (reports.late_restatements, reports.LATE_RESTATEMENTS_SQL),
+    (reports.duplicate_delivery_report, reports.DUPLICATE_DELIVERIES_SQL),
+    (reports.correction_audit, reports.CORRECTION_AUDIT_SQL),
+    (reports.account_customer_conflicts, reports.SHARED_ACCOUNTS_SQL),
+    (reports.top_risk_accounts, reports.TOP_RISK_ACCOUNTS_SQL),
+    (reports.risk_calibration, reports.RISK_CALIBRATION_SQL),
+    (reports.segment_country_revenue, reports.SEGMENT_COUNTRY_REVENUE_SQL),
+    (reports.revenue_by_historical_segment, reports.HISTORICAL_SEGMENT_REVENUE_SQL),
+    (reports.login_before_transaction, reports.LOGIN_BEFORE_TRANSACTION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPORTS, ids=[c[0].__name__ for c in REPORTS])
+def test_report_matches_reference_sql(spark, duck, data_dir, job, sql):
+    assert_same_rows(job(spark, data_dir), duck.execute(sql).fetchall())
