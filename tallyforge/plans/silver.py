@@ -10,7 +10,7 @@ displaces a valid older one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,13 +100,15 @@ def standardize_transactions(
     bronze: DataFrame,
     as_of: dt.date,
     late_days: int = DEFAULT_LATE_DAYS,
+    rank: Callable[[], Column] | None = None,
 ) -> DataFrame:
     """Clean, parse and validate every Bronze row (one output row per input row).
 
     Adds ``raw_payload`` (the delivered payload as a struct, used as the last
     dedup tie-break), the cleaned fields in place of the raw ones, ``amount``
     as ``decimal(18,2)``, ``event_ts_utc``, ``event_date``,
-    ``is_late_arrival`` and ``quarantine_reason`` (NULL for valid rows).
+    ``is_late_arrival``, ``delivery_rank`` (built by ``rank``, Bronze
+    ranking by default) and ``quarantine_reason`` (NULL for valid rows).
     """
     df = conform_columns(spread_small_input(bronze), CANONICAL_COLUMNS + ["risk_model_version"])
     raw = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS]).alias("raw_payload")
@@ -122,12 +124,42 @@ def standardize_transactions(
     df = df.withColumns(cleaned).drop("__amount")
     df = df.withColumn("event_date", event_date_of(F.col("event_ts_utc")))
     df = df.withColumn("is_late_arrival", late_flag(F.col("event_date"), as_of, late_days))
+    df = df.withColumn("delivery_rank", (rank or bronze_delivery_rank)())
     return df.withColumn("quarantine_reason", first_failing_rule(transaction_rules()))
 
 
+def bronze_delivery_rank() -> Column:
+    """Rank of a Bronze delivery: ingest instant, then landed file, then the raw payload.
+
+    The struct has a leading tier (0 for the Bronze history) and slots for a
+    run and an offset, so rows loaded later from the message topic (tier 1,
+    ordered by run and offset) compare above every Bronze row.
+    """
+    return F.struct(
+        F.lit(0).alias("tier"),
+        F.col("bronze_ingested_at_utc").alias("ingested_at"),
+        F.col("source_file").alias("source_file"),
+        F.lit(None).cast("string").alias("run_id"),
+        F.lit(None).cast("long").alias("offset"),
+        F.col("raw_payload").alias("payload"),
+    )
+
+
+def message_delivery_rank(run_col: str = "run_id", offset_col: str = "source_offset") -> Column:
+    """Rank of a delivery loaded from the message topic: newer than Bronze, then run, then offset."""
+    return F.struct(
+        F.lit(1).alias("tier"),
+        F.lit(None).cast("timestamp").alias("ingested_at"),
+        F.lit(None).cast("string").alias("source_file"),
+        F.col(run_col).alias("run_id"),
+        F.col(offset_col).cast("long").alias("offset"),
+        F.col("raw_payload").alias("payload"),
+    )
+
+
 def delivery_order() -> list[Column]:
-    """Newest delivery first: ingest instant, then landed file, then the raw payload."""
-    return [F.col("bronze_ingested_at_utc"), F.col("source_file"), F.col("raw_payload")]
+    """Newest delivery first, as ranked by ``delivery_rank``."""
+    return [F.col("delivery_rank")]
 
 
 def valid_rows(std: DataFrame) -> DataFrame:

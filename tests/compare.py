@@ -23,13 +23,22 @@ def _norm(v):
 
 
 def _coarse(v):
+    """The row with every float blanked out: rows are grouped on everything else."""
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else float(f"{v:.5g}")
+        return "<float>"
     if isinstance(v, tuple):
         return tuple(_coarse(x) for x in v)
     return v
 
 
+def _float_key(v):
+    if isinstance(v, float):
+        return (0, -1e308 if math.isnan(v) else v)
+    if isinstance(v, tuple):
+        return tuple(_float_key(x) for x in v)
+    return (1, 0)
+
+
 def _close(a, b, rel: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
@@ -58,8 +67,8 @@ def assert_same_rows(spark_df, other_rows, columns=None, rel: float = 1e-9, show
         for r in theirs:
             gt[_coarse(r)].append(r)
         for k, rows in gm.items():
-            a = sorted(rows, key=repr)
-            b = sorted(gt[k], key=repr)
+            a = sorted(rows, key=_float_key)
+            b = sorted(gt[k], key=_float_key)
             for x, y in zip(a, b):
                 if not _close(x, y, rel):
                     problems.append(f"differ: {x} vs {y}")
