@@ -12,6 +12,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     run all the parsing alone. Large inputs already have many splits and pass
     through unchanged, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df

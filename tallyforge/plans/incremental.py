@@ -87,11 +87,19 @@ class TransactionLake:
 
     # ------------------------------------------------------------ state
 
-    def silver(self) -> DataFrame | None:
-        """Current Silver: the newest version of each transaction id (with its delivery rank)."""
+    def silver(self, upto: int | None = None) -> DataFrame | None:
+        """Silver as of batch ``upto`` (all batches by default): newest version per transaction id.
+
+        Reading "as of" a batch makes every batch deterministic: replaying
+        batch N after later ones sees the same prior state as its first
+        run, so it rewrites exactly the same files.
+        """
         if not self.silver_log.exists():
             return None
-        return current_versions(self.silver_log.read(), ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH)
+        log = self.silver_log.read()
+        if upto is not None:
+            log = log.where(F.col(BATCH) <= F.lit(upto))
+        return current_versions(log, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH)
 
     def mart(self, name: str) -> DataFrame:
         """Current rows of a mart, columns in the order its builder produces them."""
@@ -112,12 +120,15 @@ class TransactionLake:
 
     def _apply(self, std: DataFrame, batch_id: int) -> DataFrame:
         winners = latest_valid(std)
-        before = self.silver()
+        before = self.silver(upto=batch_id - 1)
         touched = winners.select("event_date")
         if before is not None:
             moved = before.join(winners.select("transaction_id"), "transaction_id", "left_semi")
             touched = touched.unionByName(moved.select("event_date"))
-        touched = touched.distinct()
+        # Materialize the touched dates (one row per date) before this batch's
+        # log partition is rewritten: a replayed batch replaces files that the
+        # lazy plan of ``before`` would otherwise still point at.
+        touched = touched.distinct().checkpoint(eager=True)
 
         stamp = F.current_timestamp()
         rows = winners.withColumn("silver_updated_at_utc", stamp).select(
@@ -134,7 +145,7 @@ class TransactionLake:
         )
         self.quarantine_log.write(rejects, batch_id)
 
-        after = self.silver()
+        after = self.silver(upto=batch_id)
         fresh = after.join(touched, "event_date", "left_semi")
         for name, build in self.marts.items():
             self.mart_logs[name].write(build(fresh), batch_id)
