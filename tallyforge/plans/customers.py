@@ -84,6 +84,13 @@ def segment_history(std: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def api_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer records from the landed API pages, each feed stopped at its first empty page."""
+    from tallyforge.sources.api_pages import flatten_pages
+
+    return flatten_pages(read_table(spark, data_dir, presets.API_PAGES))
+
+
 def customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, presets.CUSTOMER_FEED)
 
