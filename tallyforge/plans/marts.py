@@ -183,6 +183,71 @@ def dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_dimension(presets.silver_transactions(spark, data_dir))
 
 
+NODE_SCHEMA = "node string, node_type string, row_count bigint"
+
+
+def build_marts(silver: DataFrame, customers: DataFrame, feed: DataFrame, events: DataFrame, lake) -> DataFrame:
+    """Build the staging, intermediate and mart models, then run their data tests.
+
+    Staging and intermediate models stay views (lazy DataFrames). Facts are
+    materialized by upsert on their surrogate keys and dimensions by
+    rebuild, each as a new table version in ``lake``. A test fails when it
+    returns rows; its row count is the number of failing rows. Silver feeds
+    most models, so it is persisted for the build (a lost cache is simply
+    recomputed from its lineage).
+    """
+    from tallyforge.operators.merge import upsert
+
+    silver = silver.persist()
+    try:
+        views = {
+            "stg_transactions": staged_transactions(silver),
+            "stg_customers": staged_customers(feed),
+            "stg_events": events,
+            "int_customer_transactions": enrich_with_customers(silver, customers),
+            "int_risk_flags": flag_risk(silver),
+        }
+        facts = {
+            "fct_daily_revenue": (daily_revenue(views["int_customer_transactions"]), "revenue_sk"),
+            "fct_fraud_signals": (fraud_signals(views["int_risk_flags"]), "fraud_signal_sk"),
+        }
+        dims = {
+            "dim_customers": customer_dimension(views["int_customer_transactions"]),
+            "dim_accounts": account_dimension(silver),
+        }
+        for name, (df, key) in facts.items():
+            target = lake.read(name) if lake.exists(name) else df.limit(0)
+            lake.replace(upsert(target, df, [key]), name)
+        for name, df in dims.items():
+            lake.replace(df, name)
+        built = {**views, **{n: lake.read(n) for n in list(facts) + list(dims)}}
+        rows = [(name, "model", built[name].count()) for name in built]
+        stg = built["stg_transactions"]
+        revenue = built["fct_daily_revenue"]
+        tests = {
+            "not_null_stg_transactions_transaction_id": stg.where(F.col("transaction_id").isNull()),
+            "not_null_stg_transactions_customer_id": stg.where(F.col("customer_id").isNull()),
+            "not_null_fct_daily_revenue_revenue_date": revenue.where(F.col("revenue_date").isNull()),
+            "revenue_non_negative": revenue.where(F.col("gross_revenue") < F.lit(0)),
+            "risk_score_bounds": stg.where((F.col("risk_score") < F.lit(0)) | (F.col("risk_score") > F.lit(1))),
+        }
+        rows += [(name, "test", df.count()) for name, df in tests.items()]
+    finally:
+        silver.unpersist()
+    return silver.sparkSession.createDataFrame(rows, NODE_SCHEMA)
+
+
+def sql_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per model and failing rows per data test of the SQL marts."""
+    from tallyforge.plans.events import staged_events, device_events
+    from tallyforge.sinks.lake import Lake
+
+    silver = presets.silver_transactions(spark, data_dir)
+    feed = customer_feed(spark, data_dir)
+    customers = current_customers(standardize_customers(feed))
+    return build_marts(silver, customers, feed, staged_events(device_events(spark, data_dir)), Lake.fresh(spark, "marts"))
+
+
 # Reference SQL (DuckDB dialect) for the marts, used by the tests.
 WITH_SILVER = "WITH silver AS (" + SILVER_SQL + "), customers AS (" + SILVER_CUSTOMERS_SQL + ") "
 
@@ -232,3 +297,27 @@ DIM_CUSTOMERS_SQL = WITH_SILVER + (
 )
 
 DIM_ACCOUNTS_SQL = WITH_SILVER + "SELECT DISTINCT account_id, customer_id FROM silver"
+
+
+def _count_sql(node: str, node_type: str, sql: str) -> str:
+    return f"SELECT '{node}' AS node, '{node_type}' AS node_type, count(*) AS row_count FROM ({sql}) q"
+
+
+MARTS_BUILD_SQL = " UNION ALL ".join(
+    [
+        _count_sql("stg_transactions", "model", STAGED_TRANSACTIONS_SQL),
+        _count_sql("stg_customers", "model", STAGED_CUSTOMERS_SQL),
+        _count_sql("stg_events", "model", "SELECT * FROM device_events"),
+        _count_sql("int_customer_transactions", "model", CUSTOMER_ENRICH_SQL),
+        _count_sql("int_risk_flags", "model", RISK_FLAGS_SQL),
+        _count_sql("fct_daily_revenue", "model", DAILY_REVENUE_SQL),
+        _count_sql("fct_fraud_signals", "model", FRAUD_SIGNALS_SQL),
+        _count_sql("dim_customers", "model", DIM_CUSTOMERS_SQL),
+        _count_sql("dim_accounts", "model", DIM_ACCOUNTS_SQL),
+        _count_sql("not_null_stg_transactions_transaction_id", "test", "SELECT * FROM (" + STAGED_TRANSACTIONS_SQL + ") t WHERE transaction_id IS NULL"),
+        _count_sql("not_null_stg_transactions_customer_id", "test", "SELECT * FROM (" + STAGED_TRANSACTIONS_SQL + ") t WHERE customer_id IS NULL"),
+        _count_sql("not_null_fct_daily_revenue_revenue_date", "test", "SELECT * FROM (" + DAILY_REVENUE_SQL + ") t WHERE revenue_date IS NULL"),
+        _count_sql("revenue_non_negative", "test", "SELECT * FROM (" + DAILY_REVENUE_SQL + ") t WHERE gross_revenue < 0"),
+        _count_sql("risk_score_bounds", "test", "SELECT * FROM (" + STAGED_TRANSACTIONS_SQL + ") t WHERE risk_score < 0 OR risk_score > 1"),
+    ]
+)

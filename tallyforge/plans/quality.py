@@ -91,8 +91,39 @@ def dq_severity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quality verdict per layer run: passed flag and number of checks."""
-    return Q.suite_verdicts(suite_results(spark, data_dir)).drop("blocked")
+    """One quality verdict per layer run (passed flag, number of checks), appended to the metrics table."""
+    from tallyforge.sinks.lake import Lake
+
+    verdicts = Q.suite_verdicts(suite_results(spark, data_dir)).drop("blocked")
+    return record_verdicts(verdicts, Lake.fresh(spark, "quality"))
+
+
+class PromotionBlocked(RuntimeError):
+    """Raised when a layer may not be promoted because a blocker rule failed."""
+
+
+def require_unblocked(verdicts: DataFrame, layer: str) -> None:
+    """Stop promotion of ``layer`` when its verdict is blocked (a failed blocker rule)."""
+    row = verdicts.where(F.col("layer") == F.lit(layer)).select("blocked").first()
+    if row is not None and row.blocked:
+        raise PromotionBlocked(f"layer {layer!r} has failed blocker rules; promotion halted")
+
+
+QUALITY_METRICS = "dq_metrics"
+
+
+def record_verdicts(verdicts: DataFrame, lake) -> DataFrame:
+    """Append the verdicts to the quality metrics table and return what was stored."""
+    lake.append(verdicts, QUALITY_METRICS)
+    return lake.read(QUALITY_METRICS)
+
+
+def layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every layer with its suite, record the verdicts, and mark layers whose promotion halts."""
+    from tallyforge.sinks.lake import Lake
+
+    verdicts = Q.suite_verdicts(suite_results(spark, data_dir), "manual")
+    return record_verdicts(verdicts, Lake.fresh(spark, "quality"))
 
 
 def profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,41 @@ REPORTS = [
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[c[0].__name__ for c in REPORTS])
 def test_report_matches_reference_sql(spark, duck, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), duck.execute(sql).fetchall())
+
+
+def test_sql_marts_build_matches_reference_sql(spark, duck, data_dir):
+    assert_same_rows(marts.sql_marts_build(spark, data_dir), duck.execute(marts.MARTS_BUILD_SQL).fetchall())
+
+
+def test_layer_validation_verdicts(spark, data_dir):
+    rules = {r.rule_id: r for r in quality.dq_suite(spark, data_dir).collect()}
+    verdicts = {r.layer: r for r in quality.layer_validation(spark, data_dir).collect()}
+    for layer, v in verdicts.items():
+        mine = [r for r in rules.values() if r.suite == layer]
+        assert v.result_count == len(mine)
+        assert v.passed == all(r.passed for r in mine)
+        assert v.blocked == any((not r.passed) and r.severity == "blocker" for r in mine)
+        assert v.run_id == "manual"
+
+
+def test_dq_suite_failed_counts(spark, duck, data_dir):
+    from tallyforge.plans.silver import SILVER_SQL
+
+    tables = {"bronze": "txn_bronze", "silver": f"({SILVER_SQL})", "gold": f"({gold.DAILY_CUSTOMER_METRICS_SQL})"}
+    results = quality.dq_suite(spark, data_dir).collect()
+    assert len(results) == duck.execute("SELECT count(*) FROM dq_expectations").fetchall()[0][0]
+    for r in results:
+        table, c = tables[r.suite], r.column_name
+        if r.expectation_type == "not_null":
+            sql = f"SELECT count(*) FILTER (WHERE {c} IS NULL) FROM {table} t"
+        elif r.expectation_type == "unique":
+            sql = f"SELECT count(*) - count(DISTINCT {c}) - max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) FROM {table} t"
+        elif r.expectation_type == "non_negative":
+            sql = f"SELECT count(*) FILTER (WHERE {c} < 0) FROM {table} t"
+        else:
+            sql = (
+                f"SELECT count(*) FILTER (WHERE {c} IS NOT NULL AND NOT list_contains("
+                f"(SELECT allowed_values FROM dq_expectations WHERE rule_id = {r.rule_id}), {c})) FROM {table} t"
+            )
+        assert r.failed_count == duck.execute(sql).fetchall()[0][0], r
+        assert r.passed == (r.failed_count == 0)
