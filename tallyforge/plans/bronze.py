@@ -304,3 +304,23 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return bronze_side.unionByName(silver_side)
 
+
+
+def select_run(bronze: DataFrame, run_id: str) -> DataFrame:
+    """Rows of one ingestion run, all columns unchanged; an absent run gives an empty result.
+
+    The run id is a literal, so on a table partitioned by run the filter
+    prunes partitions, and on Parquet it is pushed into the scan.
+    """
+    return bronze.where(F.col("run_id") == F.lit(run_id))
+
+
+def run_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest ingestion run's Bronze rows (the greatest run id present)."""
+    bronze = presets.bronze_transactions(spark, data_dir)
+    latest = bronze.agg(F.max("run_id")).first()[0]
+    return select_run(bronze, latest) if latest is not None else bronze.limit(0)
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+RUN_SLICE_SQL = "SELECT * FROM txn_bronze WHERE run_id = (SELECT max(run_id) FROM txn_bronze)"

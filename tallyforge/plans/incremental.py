@@ -37,6 +37,7 @@ from tallyforge.plans.marts import flag_risk, fraud_signals
 from tallyforge.plans.silver import (
     SILVER_COLUMNS,
     SILVER_SQL as _SILVER_SQL,
+    STANDARDIZED_SQL as _STANDARDIZED_SQL,
     latest_valid,
     message_delivery_rank,
     rejected_rows,
@@ -384,3 +385,14 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_SQL = "SELECT " + ", ".join(UPSERT_COLUMNS) + " FROM (" + _SILVER_SQL + ") s"
 
 RUN_REPLAY_SQL = "SELECT " + ", ".join(REPLAY_COLUMNS) + " FROM (" + _SILVER_SQL + ") s"
+
+AFFECTED_DATES_SQL = (
+    "WITH w AS (SELECT run_id, c_transaction_id AS tid, c_event_date AS d, row_number() OVER ("
+    "PARTITION BY run_id, c_transaction_id ORDER BY bronze_ingested_at_utc DESC NULLS LAST, source_file DESC NULLS LAST, "
+    "transaction_id DESC NULLS LAST, customer_id DESC NULLS LAST, account_id DESC NULLS LAST, amount DESC NULLS LAST, "
+    "currency DESC NULLS LAST, merchant_name DESC NULLS LAST, merchant_category DESC NULLS LAST, event_ts DESC NULLS LAST, "
+    "event_timezone DESC NULLS LAST, status DESC NULLS LAST, payment_channel DESC NULLS LAST, risk_score DESC NULLS LAST"
+    ") AS rn FROM (" + _STANDARDIZED_SQL + ") s WHERE quarantine_reason IS NULL), "
+    "p AS (SELECT run_id, tid, d, lag(d) OVER (PARTITION BY tid ORDER BY run_id) AS prev FROM w WHERE rn = 1) "
+    "SELECT run_id, d AS event_date FROM p UNION SELECT run_id, prev FROM p WHERE prev IS NOT NULL"
+)

@@ -126,3 +126,11 @@ def test_dq_suite_failed_counts(spark, duck, data_dir):
             )
         assert r.failed_count == duck.execute(sql).fetchall()[0][0], r
         assert r.passed == (r.failed_count == 0)
+
+
+def test_run_slice_and_affected_dates(spark, duck, data_dir):
+    from tallyforge.plans import bronze, incremental
+
+    assert_same_rows(bronze.run_slice(spark, data_dir), duck.execute(bronze.RUN_SLICE_SQL).fetchall())
+    assert_same_rows(incremental.affected_dates(spark, data_dir), duck.execute(incremental.AFFECTED_DATES_SQL).fetchall())
+    assert bronze.select_run(bronze.presets.bronze_transactions(spark, data_dir), "no-such-run").count() == 0
