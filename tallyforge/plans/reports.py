@@ -375,16 +375,22 @@ def top_risk_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_accounts_by_risk(flag_risk(presets.silver_transactions(spark, data_dir)))
 
 
-def customer_reach(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact transactions and HyperLogLog++ distinct customers/accounts per date and category.
-
-    ``rsd`` 0.01 keeps the estimate well inside a 5% relative error; the
-    sketches merge map-side, so a hot group costs one sketch per task.
+def customer_reach(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact transactions and HLL estimates of distinct customers/accounts per date and category.
+
+    Uses the DataSketches HLL sketch: small groups are kept as exact coupon
+    lists (no register collisions), larger ones in ``2**lg_config_k``
+    registers (about 0.8% relative standard error at 14), so every group
+    stays well inside 5%. The sketches merge map-side, so a hot group costs
+    one small sketch per task.
     """
+    def estimate(c: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).cast("double")
+
     return silver.groupBy("event_date", "merchant_category").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"),
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("accounts_estimate"),
+        estimate("customer_id").alias("customers_estimate"),
+        estimate("account_id").alias("accounts_estimate"),
     )
 
 
