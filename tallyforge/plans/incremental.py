@@ -146,10 +146,13 @@ class TransactionLake:
         )
         self.quarantine_log.write(rejects, batch_id)
 
-        after = self.silver(upto=batch_id)
-        fresh = after.join(touched, "event_date", "left_semi")
-        for name, build in self.marts.items():
-            self.mart_logs[name].write(build(fresh), batch_id)
+        # Current Silver rows of the touched dates, shared by every mart of the batch.
+        fresh = self.silver(upto=batch_id).join(touched, "event_date", "left_semi").persist()
+        try:
+            for name, build in self.marts.items():
+                self.mart_logs[name].write(build(fresh), batch_id)
+        finally:
+            fresh.unpersist()
         self.touched_log.write(touched, batch_id)
 
         counts = std.groupBy("run_id").agg(
@@ -342,10 +345,42 @@ def replayed_quarantine(std: DataFrame, as_of: dt.date, late_days: int) -> DataF
     )
 
 
+def repaired_quarantine_rows(std: DataFrame) -> DataFrame:
+    """Quarantined rows as Bronze rows with the repair applied, run ``manual-reprocess``.
+
+    Each keeps the delivery rank of its original delivery, so the repair
+    never changes which copy of a transaction is newest.
+    """
+    rejected = std.where(F.col("quarantine_reason").isNotNull())
+    originals = rejected.select(
+        F.col("raw_payload.*"),
+        "merchant_region",
+        "risk_model_version",
+        F.lit("manual-reprocess").alias("run_id"),
+        "bronze_ingest_date",
+        "bronze_ingested_at_utc",
+        "source_file",
+        F.col("delivery_rank").alias("original_rank"),
+    )
+    return repair_amount_signs(originals)
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-promote repaired quarantined transactions; unrepairable rows stay quarantined."""
+    """Re-promote repaired quarantined transactions into Silver; unrepairable rows stay quarantined.
+
+    The Bronze history is applied as batch 0; the repaired quarantine is
+    applied as batch 1 with each row's original delivery rank. Rows that
+    still fail land in the quarantine again, Gold is recomputed on the
+    touched dates, and replaying batch 1 rewrites the same files.
+    """
+    lake = TransactionLake.fresh(spark)
+    bronze = presets.bronze_transactions(spark, data_dir)
+    lake.apply(bronze, 0)
     std = presets.standardized_transactions(spark, data_dir)
-    return replayed_quarantine(std, presets.AS_OF, presets.LATE_DAYS)
+    lake.apply(repaired_quarantine_rows(std).drop("delivery_rank"), 1, lambda: F.col("original_rank"))
+    return lake.silver().where(F.col("run_id") == F.lit("manual-reprocess")).select(
+        "transaction_id", "customer_id", "account_id", "amount", "status", "event_date", "is_late_arrival", "run_id"
+    )
 
 
 def message_bronze_rows(bronze_rows: DataFrame, known_types: dict) -> DataFrame:

@@ -47,3 +47,11 @@ def test_moved_rows_empty_their_old_dates(spark, data_dir):
     lake.apply(bronze.where(~split), 1)
     full = gold.account_risk_metrics_of(presets.silver_transactions(spark, data_dir))
     assert_same_rows(lake.mart("account_risk_metrics"), full.collect())
+
+
+def test_quarantine_replay_job_matches_direct_rule(spark, data_dir):
+    std = presets.standardized_transactions(spark, data_dir)
+    direct = incremental.replayed_quarantine(std, presets.AS_OF, presets.LATE_DAYS)
+    job = incremental.quarantine_replay(spark, data_dir)
+    assert_same_rows(job, direct.collect())
+    assert job.count() > 0
