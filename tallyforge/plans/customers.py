@@ -84,6 +84,44 @@ def segment_history(std: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def merge_segment_history(snapshot: DataFrame, batch_std: DataFrame) -> DataFrame:
+    """Fold a batch of customer records into an existing segment history.
+
+    Customers absent from the batch keep their rows untouched. For the
+    others, the existing history rows (each the first version of a
+    segment/country run) and the batch's versions are replayed together:
+    a changed attribute closes the open row and opens a new one, an
+    unchanged one extends it. Replaying the start rows is enough because
+    versions that changed nothing never start a row.
+    """
+    valid = batch_std.where(F.col("quarantine_reason").isNull())
+    affected = valid.select("customer_id").distinct()
+    kept = snapshot.join(affected, "customer_id", "left_anti")
+    prior = snapshot.join(affected, "customer_id", "left_semi").select(
+        "customer_id",
+        F.col("valid_from").alias("bronze_ingested_at_utc"),
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("string").alias("record_id"),
+        F.col("customer_segment").alias("segment"),
+        "country_code",
+        F.lit(None).cast("string").alias("quarantine_reason"),
+    )
+    versions = valid.select(
+        "customer_id", "bronze_ingested_at_utc", "source_file", "record_id", "segment", "country_code", "quarantine_reason"
+    )
+    return kept.unionByName(segment_history(prior.unionByName(versions)))
+
+
+def ingest_months(df: DataFrame) -> list[str]:
+    """Distinct ingest months in order (one label per calendar month reaches the driver)."""
+    rows = df.select(F.substring("bronze_ingest_date", 1, 7).alias("m")).distinct().orderBy("m").collect()
+    return [r.m for r in rows]
+
+
+def _month(df: DataFrame, month: str) -> DataFrame:
+    return df.where(F.substring("bronze_ingest_date", 1, 7) == F.lit(month))
+
+
 def api_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records from the landed API pages, each feed stopped at its first empty page."""
     from tallyforge.sources.api_pages import flatten_pages
@@ -96,13 +134,49 @@ def customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical customers: one current cleaned row per customer id."""
-    return current_customers(standardize_customers(customer_feed(spark, data_dir)))
+    """Canonical customers, upserted month by month by customer id; rejects quarantined.
+
+    Each month's newest valid record per customer is merged under a version
+    guard (a stored row is replaced only by a record that is not older), so
+    the table equals a one-pass build and replaying a month changes nothing.
+    """
+    from tallyforge.operators.merge import guarded_upsert
+    from tallyforge.sinks.lake import Lake
+
+    std = standardize_customers(customer_feed(spark, data_dir))
+    lake = Lake.fresh(spark, "customers")
+    version = [F.col("bronze_ingested_at_utc"), F.col("source_file"), F.col("record_id")]
+    columns = CUSTOMER_COLUMNS + ["source_file"]
+    for i, month in enumerate(ingest_months(std)):
+        batch = _month(std, month)
+        winners = latest_per_key(batch.where(F.col("quarantine_reason").isNull()), ["customer_id"], customer_version_order())
+        current = lake.read("silver_customers") if i else winners.select(*columns).limit(0)
+        lake.replace(guarded_upsert(current, winners.select(*columns), ["customer_id"], version), "silver_customers")
+        rejects = batch.where(F.col("quarantine_reason").isNotNull()).select(
+            "customer_id", "record_id", "run_id", "quarantine_reason", F.current_timestamp().alias("quarantined_at_utc")
+        )
+        lake.append(rejects, "silver_customers_quarantine")
+    return lake.read("silver_customers").select(*CUSTOMER_COLUMNS)
 
 
 def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment and country history per customer with non-overlapping validity intervals."""
-    return segment_history(standardize_customers(customer_feed(spark, data_dir)))
+    """Segment and country history, maintained month by month in a snapshot table.
+
+    Every month closes the open rows of customers whose segment or country
+    changed and inserts their new rows; the snapshot is written as a new
+    version each month and always equals the history built in one pass.
+    """
+    from tallyforge.sinks.lake import Lake
+
+    std = standardize_customers(customer_feed(spark, data_dir))
+    lake = Lake.fresh(spark, "snapshot")
+    for i, month in enumerate(ingest_months(std)):
+        batch = _month(std, month)
+        merged = merge_segment_history(lake.read("customers_snapshot"), batch) if i else segment_history(batch)
+        lake.replace(merged, "customers_snapshot")
+    return lake.read("customers_snapshot").select(
+        "customer_id", "customer_segment", "country_code", "valid_from", "valid_to", "is_current"
+    )
 
 
 # Reference SQL (DuckDB dialect) for the customer rules, used by the tests.

@@ -54,8 +54,30 @@ def device_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical device events: cleaned, validated, one row per event id."""
-    return current_events(standardize_events(device_events(spark, data_dir)))
+    """Canonical device events, upserted month by month by event id; rejects quarantined.
+
+    Re-sent events replace the stored row only when they are not older, so
+    the table equals a one-pass build whatever the order of the months.
+    """
+    from tallyforge.operators.merge import guarded_upsert
+    from tallyforge.plans.customers import ingest_months
+    from tallyforge.sinks.lake import Lake
+
+    std = standardize_events(device_events(spark, data_dir))
+    lake = Lake.fresh(spark, "events")
+    version = [F.col("bronze_ingested_at_utc"), F.col("source_file"), F.col("raw_payload")]
+    columns = EVENT_COLUMNS + ["bronze_ingested_at_utc", "source_file", "raw_payload"]
+    for i, month in enumerate(ingest_months(std)):
+        batch = std.where(F.substring("bronze_ingest_date", 1, 7) == F.lit(month))
+        valid = batch.where(F.col("quarantine_reason").isNull())
+        winners = latest_per_key(valid, ["event_id"], version).select(*columns)
+        current = lake.read("silver_events") if i else winners.limit(0)
+        lake.replace(guarded_upsert(current, winners, ["event_id"], version), "silver_events")
+        rejects = batch.where(F.col("quarantine_reason").isNotNull()).select(
+            "event_id", "run_id", "quarantine_reason", F.current_timestamp().alias("quarantined_at_utc")
+        )
+        lake.append(rejects, "silver_events_quarantine")
+    return lake.read("silver_events").select(*EVENT_COLUMNS)
 
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
