@@ -486,6 +486,31 @@ def revenue_by_historical_segment(spark: SparkSession, data_dir: str) -> DataFra
     return revenue_by_segment_history(presets.silver_transactions(spark, data_dir), history)
 
 
+def shared_devices(events: DataFrame) -> DataFrame:
+    """Devices that logged in more than one customer: customer count, logins, first and last login.
+
+    ``count_distinct`` is planned as two aggregation rounds: (device,
+    customer) pairs are de-duplicated map-side first, so a device shared by
+    many customers ships at most one row per customer, never its full list.
+    """
+    logins = events.where(F.col("event_name") == F.lit("device_login"))
+    return (
+        logins.groupBy("device_id")
+        .agg(
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.count(F.lit(1)).alias("login_count"),
+            F.min("event_ts_utc").alias("first_login_at"),
+            F.max("event_ts_utc").alias("last_login_at"),
+        )
+        .where(F.col("customer_count") > F.lit(1))
+    )
+
+
+def shared_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices used by more than one customer, a fraud signal beside shared accounts."""
+    return shared_devices(current_events(standardize_events(device_events(spark, data_dir))))
+
+
 def logins_before(silver: DataFrame, events: DataFrame, lookback_hours: int = 24) -> DataFrame:
     """Each transaction's latest device login of its customer in (t - lookback, t]."""
     logins = events.where(F.col("event_name") == F.lit("device_login")).select(
@@ -681,3 +706,9 @@ LOGIN_BEFORE_TRANSACTION_SQL = (
     "SELECT transaction_id, customer_id, login_at AS last_login_at, device_id, "
     "(epoch_us(event_ts_utc) - epoch_us(login_at)) / 1e6 AS seconds_since_login FROM c WHERE rn = 1"
 )
+
+SHARED_DEVICES_SQL = (
+    "WITH ev AS (" + SILVER_EVENTS_SQL + ") SELECT device_id, count(DISTINCT customer_id) AS customer_count, "
+    "count(*) AS login_count, min(event_ts_utc) AS first_login_at, max(event_ts_utc) AS last_login_at "
+    "FROM ev WHERE event_name = 'device_login' GROUP BY device_id HAVING count(DISTINCT customer_id) > 1"
+)

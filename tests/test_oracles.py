@@ -82,6 +82,7 @@ REPORTS = [
     (reports.segment_country_revenue, reports.SEGMENT_COUNTRY_REVENUE_SQL),
     (reports.revenue_by_historical_segment, reports.HISTORICAL_SEGMENT_REVENUE_SQL),
     (reports.login_before_transaction, reports.LOGIN_BEFORE_TRANSACTION_SQL),
+    (reports.shared_device_report, reports.SHARED_DEVICES_SQL),
 ]
 
 
