@@ -102,6 +102,29 @@ class TransactionLake:
             log = log.where(F.col(BATCH) <= F.lit(upto))
         return current_versions(log, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH)
 
+    def silver_for_ids(self, ids: DataFrame, upto: int) -> DataFrame | None:
+        """Current rows (as of batch ``upto``) of the transaction ids in ``ids`` only.
+
+        The log is semi-joined down to those ids before the newest-version
+        window, so the shuffle and sort cover the ids a batch touches, not
+        the whole table.
+        """
+        if not self.silver_log.exists():
+            return None
+        log = self.silver_log.read().where(F.col(BATCH) <= F.lit(upto))
+        wanted = log.join(ids, "transaction_id", "left_semi")
+        return current_versions(wanted, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH)
+
+    def silver_for_dates(self, dates: DataFrame, upto: int) -> DataFrame:
+        """Current rows (as of batch ``upto``) whose event date is in ``dates``.
+
+        A transaction's newest row may lie on another date, so candidates are
+        the ids with any logged row on those dates; only they are ranked.
+        """
+        log = self.silver_log.read().where(F.col(BATCH) <= F.lit(upto))
+        ids = log.join(dates, "event_date", "left_semi").select("transaction_id").distinct()
+        return self.silver_for_ids(ids, upto).join(dates, "event_date", "left_semi")
+
     def mart(self, name: str) -> DataFrame:
         """Current rows of a mart, columns in the order its builder produces them."""
         rows = self.mart_logs[name].read()
@@ -121,11 +144,10 @@ class TransactionLake:
 
     def _apply(self, std: DataFrame, batch_id: int) -> DataFrame:
         winners = latest_valid(std)
-        before = self.silver(upto=batch_id - 1)
+        before = self.silver_for_ids(winners.select("transaction_id"), batch_id - 1)
         touched = winners.select("event_date")
         if before is not None:
-            moved = before.join(winners.select("transaction_id"), "transaction_id", "left_semi")
-            touched = touched.unionByName(moved.select("event_date"))
+            touched = touched.unionByName(before.select("event_date"))
         # Materialize the touched dates (one row per date) before this batch's
         # log partition is rewritten: a replayed batch replaces files that the
         # lazy plan of ``before`` would otherwise still point at.
@@ -147,7 +169,7 @@ class TransactionLake:
         self.quarantine_log.write(rejects, batch_id)
 
         # Current Silver rows of the touched dates, shared by every mart of the batch.
-        fresh = self.silver(upto=batch_id).join(touched, "event_date", "left_semi").persist()
+        fresh = self.silver_for_dates(touched, batch_id).persist()
         try:
             for name, build in self.marts.items():
                 self.mart_logs[name].write(build(fresh), batch_id)
