@@ -10,6 +10,7 @@ never written over the old one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -18,19 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def shared_root(spark: SparkSession, name: str = "lake") -> str:
-    """A fresh folder under the session's checkpoint directory (a shared, cluster-wide path).
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, the shared folder for lake tables and lineage cuts.
 
-    The checkpoint directory must be set (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``); machine-local temporary folders are
-    never used, so every executor sees the same files.
+    It comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
+    Only when it is unset *and* Spark runs in local mode, where every
+    executor thread shares the machine, a fresh temporary folder is set; on
+    a cluster an unset directory is an error, because a machine-local folder
+    would not be visible to the other executors.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if not conf:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before writing lake tables")
-        base = conf
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    folder = tempfile.mkdtemp(prefix="tallyforge-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
+
+
+def shared_root(spark: SparkSession, name: str = "lake") -> str:
+    """A fresh folder for one job's tables under the session's checkpoint directory."""
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/tallyforge-{name}-{uuid.uuid4().hex[:12]}"
 
 
