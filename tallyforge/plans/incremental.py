@@ -132,6 +132,22 @@ class TransactionLake:
         columns = self.marts[name](self.silver().limit(0)).columns
         return current_by_date(rows, touched, "event_date").select(*columns)
 
+    def compacted(self, batch_id: int, root: str | None = None) -> "TransactionLake":
+        """A new lake whose first batch (``batch_id``) is this lake's current state.
+
+        Silver holds one row per transaction and every mart its current rows,
+        all as batch ``batch_id``; later batches continue from there, so reads
+        scan the compacted base instead of every historical batch. The old
+        folders are left untouched (quarantine and metrics history stay there).
+        ``batch_id`` must be at least the last applied batch.
+        """
+        new = TransactionLake(self.spark, root or shared_root(self.spark, "pipeline"), self.marts, self.as_of, self.late_days)
+        new.silver_log.write(self.silver(), batch_id)
+        for name in self.marts:
+            new.mart_logs[name].write(self.mart(name), batch_id)
+        new.touched_log.write(self.touched_log.read().select("event_date").distinct(), batch_id)
+        return new
+
     # ------------------------------------------------------------ apply
 
     def apply(self, bronze: DataFrame, batch_id: int, rank: Callable[[], Column] | None = None) -> DataFrame:

@@ -55,3 +55,17 @@ def test_quarantine_replay_job_matches_direct_rule(spark, data_dir):
     job = incremental.quarantine_replay(spark, data_dir)
     assert_same_rows(job, direct.collect())
     assert job.count() > 0
+
+
+def test_compacted_lake_continues_identically(spark, data_dir):
+    bronze = presets.bronze_transactions(spark, data_dir)
+    first = F.col("bronze_ingest_date") < "2026-02-15"
+    lake = incremental.TransactionLake.fresh(spark, marts=incremental.GOLD_MARTS)
+    lake.apply(bronze.where(first), 0)
+    compact = lake.compacted(0)
+    compact.apply(bronze.where(~first), 1)
+    lake.apply(bronze.where(~first), 1)
+    cols = ["transaction_id", "amount", "status", "event_date", "run_id"]
+    assert_same_rows(compact.silver().select(*cols), lake.silver().select(*cols).collect())
+    assert_same_rows(compact.mart("daily_customer_metrics"), lake.mart("daily_customer_metrics").collect())
+    assert compact.silver_log.read().select("batch_id").distinct().count() == 2
