@@ -75,6 +75,11 @@ def conformed_messages(messages: DataFrame) -> DataFrame:
     return decoded.select("msg_offset", *CANONICAL_COLUMNS, *extras)
 
 
+def objects_per_run(messages: DataFrame) -> DataFrame:
+    """JSON-object messages per run, for every run present (zero when all were rejected)."""
+    return messages.groupBy("run_id").agg(F.count_if(is_json_object(F.col("value"))).alias("rows_written"))
+
+
 def quarantine_rows(messages: DataFrame) -> DataFrame:
     """Bronze quarantine entries: the raw line, reason ``invalid_payload``, time and run."""
     return corrupt_lines(messages).select(
@@ -122,14 +127,17 @@ def quarantined_metrics(quarantined: DataFrame, layer: str, dataset: str) -> Dat
     )
 
 
-def bronze_metrics(bronze_rows: DataFrame, quarantined: DataFrame, new_fields: DataFrame, dataset: str) -> DataFrame:
-    """Per-run ``rows_written`` (with the run's new columns) and ``quarantined_rows`` (runs with rejects)."""
+def bronze_metrics(written_per_run: DataFrame, quarantined: DataFrame, new_fields: DataFrame, dataset: str) -> DataFrame:
+    """Per-run ``rows_written`` (with the run's new columns) and ``quarantined_rows`` (runs with rejects).
+
+    ``written_per_run`` holds ``(run_id, rows_written)`` for every run loaded,
+    so a run whose lines were all rejected still reports zero rows written.
+    """
     dims = new_fields.groupBy("run_id").agg(
         F.array_join(F.sort_array(F.collect_list("field_name")), ",").alias("new_columns")
     )
     written = (
-        bronze_rows.groupBy("run_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("metric_value"))
+        written_per_run.select("run_id", F.col("rows_written").cast("double").alias("metric_value"))
         .join(dims, "run_id", "left")
         .select(
             F.lit("bronze").alias("layer"),
@@ -183,7 +191,11 @@ def load_bronze(messages: DataFrame, lake: Lake, known_columns: Sequence[str]) -
     written = lake.read(BRONZE_TABLE)
     stored_quarantine = lake.read(BRONZE_QUARANTINE)
     new_fields = new_fields_per_run(messages, known_columns)
-    lake.append(bronze_metrics(written, stored_quarantine, new_fields, "transactions"), LOAD_METRICS)
+    per_run = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_written"))
+    per_run = per_run.unionByName(
+        messages.select("run_id").distinct().join(per_run, "run_id", "left_anti").withColumn("rows_written", F.lit(0).cast("long"))
+    )
+    lake.append(bronze_metrics(per_run, stored_quarantine, new_fields, "transactions"), LOAD_METRICS)
     w = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_written"))
     q = stored_quarantine.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     return w.join(q, "run_id", "full").select(
@@ -281,9 +293,8 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "metrics")
     bronze = presets.bronze_transactions(spark, data_dir)
     messages = transaction_messages(spark, data_dir)
-    objects = messages.where(is_json_object(F.col("value"))).select("run_id")
     new_fields = new_fields_per_run(messages, bronze.columns)
-    bronze_part = bronze_metrics(objects, quarantine_rows(messages), new_fields, "transactions")
+    bronze_part = bronze_metrics(objects_per_run(messages), quarantine_rows(messages), new_fields, "transactions")
     std = standardize_transactions(bronze, presets.AS_OF, presets.LATE_DAYS)
     lake.append(bronze_part.unionByName(silver_metrics(std, "transactions_clean")), LOAD_METRICS)
     return lake.read(LOAD_METRICS)

@@ -125,3 +125,18 @@ def test_append_evolve_keeps_old_rows_and_adds_columns(spark, data_dir, messages
     assert dict(out.dtypes)["risk_score"] == "double"
     assert "device_fingerprint" in out.columns
     assert out.where("source_file like 'file:///lake/%' and device_fingerprint is not null").count() == 0
+
+
+def test_load_metrics_per_run(spark, data_dir, messages):
+    rows = bronze.load_metrics(spark, data_dir).where("layer = 'bronze'").collect()
+    written = {r.run_id: r for r in rows if r.metric_name == "rows_written"}
+    quarantined = {r.run_id: r.metric_value for r in rows if r.metric_name == "quarantined_rows"}
+    runs = {m["run_id"] for m in messages}
+    assert set(written) == runs
+    for run in runs:
+        mine = [m for m in messages if m["run_id"] == run]
+        good = sum(1 for m in mine if _decode(m["value"]) is not None)
+        assert written[run].metric_value == good
+        assert quarantined.get(run, 0) == len(mine) - good
+        assert set(written[run].dimensions) == {"new_columns"}
+    assert all(v > 0 for v in quarantined.values())
