@@ -48,7 +48,8 @@ def latest_at_or_before(
 
     It is the right row of the same ``key`` with the greatest
     ``(right_time, right_values...)`` such that ``right_time <= left_time``,
-    or NULL when there is none. Left rows whose key or time is NULL get NULL.
+    or NULL when there is none. Left rows whose key or time is NULL get NULL
+    without entering the windows.
     Every left row is kept exactly once.
     """
     cand = F.struct(F.col(right_time).alias(right_time), *[F.col(c).alias(c) for c in right_values])
@@ -69,6 +70,13 @@ def latest_at_or_before(
         .where(F.col(_C).isNotNull())
         .select(key, _B, F.lit(None).cast("timestamp").alias(_T), F.lit(0).alias(_K), _C)
     )
+    # Rows without a key or time can never match; they bypass the windows (a
+    # flood of them would otherwise share one partition) and get NULL.
+    matchable = F.col(key).isNotNull() & F.col(left_time).isNotNull()
+    unmatched = left.where(~matchable).select(
+        *[F.col(c) for c in left.columns], F.lit(None).cast(per_bucket.schema[_C].dataType).alias(result)
+    )
+    left = left.where(matchable)
     left_struct = F.struct(*[F.col(c) for c in left.columns])
     lrows = left.select(
         F.col(key),
@@ -86,8 +94,4 @@ def latest_at_or_before(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = union.withColumn(result, F.max(_C).over(running)).where(F.col(_K) == F.lit(2))
-    valid_left = F.col(f"{_L}.{key}").isNotNull() & F.col(f"{_L}.{left_time}").isNotNull()
-    return matched.select(
-        *[F.col(f"{_L}.{c}").alias(c) for c in left.columns],
-        F.when(valid_left, F.col(result)).alias(result),
-    )
+    return matched.select(*[F.col(f"{_L}.{c}").alias(c) for c in left.columns], F.col(result)).unionByName(unmatched)

@@ -156,3 +156,20 @@ def test_upsert_updates_inserts_and_never_deletes(spark):
 
     with pytest.raises(ValueError):
         upsert(target, source.unionByName(source), ["k"])
+
+
+def test_asof_join_against_brute_force(spark):
+    from tallyforge.operators.asof import latest_at_or_before
+
+    t = lambda h, m=0: dt.datetime(2026, 1, 1, 0, 0) + dt.timedelta(hours=h, minutes=m)
+    # Made-up events: logins per customer and transactions, spread over several hour buckets.
+    logins = [("a", t(0), "d1"), ("a", t(0, 30), "d2"), ("a", t(0, 30), "d0"), ("a", t(5), "d3"), ("b", t(2), "d9"), (None, t(1), "dx")]
+    txns = [("x1", "a", t(0, 30)), ("x2", "a", t(4)), ("x3", "a", t(5)), ("x4", "a", t(0, 10)), ("x5", "b", t(1)), ("x6", "c", t(3)), ("x7", None, t(3)), ("x8", "a", None)]
+    left = spark.createDataFrame(txns, "tid string, cust string, ts timestamp")
+    right = spark.createDataFrame(logins, "cust string, at timestamp, device string")
+    got = {r.tid: (r.m.at, r.m.device) if r.m else None for r in latest_at_or_before(left, right, "cust", "ts", "at", ["device"], "m", 3600).collect()}
+    want = {}
+    for tid, cust, ts in txns:
+        cands = [(at, d) for c, at, d in logins if c == cust and cust is not None and ts is not None and at <= ts]
+        want[tid] = max(cands) if cands else None
+    assert got == want
