@@ -60,3 +60,14 @@ def duck(data_dir):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in os.listdir(odd_dir):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(odd_dir, name)}')")
+    yield con
+    con.close()

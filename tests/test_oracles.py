@@ -135,3 +135,12 @@ def test_run_slice_and_affected_dates(spark, duck, data_dir):
     assert_same_rows(bronze.run_slice(spark, data_dir), duck.execute(bronze.RUN_SLICE_SQL).fetchall())
     assert_same_rows(incremental.affected_dates(spark, data_dir), duck.execute(incremental.AFFECTED_DATES_SQL).fetchall())
     assert bronze.select_run(bronze.presets.bronze_transactions(spark, data_dir), "no-such-run").count() == 0
+
+
+ODD = CASES + MORE + QUALITY + REPORTS
+
+
+@pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, job, sql):
+    # The odd tables repeat rows and keys and hold NULLs where the regular tables have values.
+    assert_same_rows(job(spark, odd_dir), duck_odd.execute(sql).fetchall())
