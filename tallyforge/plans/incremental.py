@@ -210,7 +210,8 @@ class TransactionLake:
                         F.struct(F.lit("quarantined_rows").alias("metric_name"), F.col("quarantined_rows").cast("double").alias("metric_value")),
                     )
                 ),
-            ),
+                F.create_map().cast("map<string,string>").alias("dimensions"),
+            ).where((F.col("metric_name") == F.lit("rows_written")) | (F.col("metric_value") > F.lit(0))),
             batch_id,
         )
         return counts
@@ -265,6 +266,16 @@ def silver_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver().select(*SILVER_COLUMNS)
 
 
+def pipeline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load metrics recorded by a Silver promotion: rows written and quarantined per run.
+
+    ``quarantined_rows`` is recorded only for runs that had rejects.
+    """
+    lake = TransactionLake.fresh(spark, marts={})
+    lake.apply(presets.bronze_transactions(spark, data_dir), 0)
+    return lake.metrics_log.read().select("layer", "dataset", "run_id", "metric_name", "metric_value", "dimensions")
+
+
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold customer metrics maintained batch by batch, recomputing only touched dates."""
     lake = replay_by_month(spark, data_dir, GOLD_MARTS)

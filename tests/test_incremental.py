@@ -69,3 +69,11 @@ def test_compacted_lake_continues_identically(spark, data_dir):
     assert_same_rows(compact.silver().select(*cols), lake.silver().select(*cols).collect())
     assert_same_rows(compact.mart("daily_customer_metrics"), lake.mart("daily_customer_metrics").collect())
     assert compact.silver_log.read().select("batch_id").distinct().count() == 2
+
+
+def test_pipeline_metrics_match_silver_load_metrics(spark, data_dir):
+    from tallyforge.plans.bronze import load_metrics
+
+    recorded = incremental.pipeline_metrics(spark, data_dir)
+    expected = load_metrics(spark, data_dir).where("layer = 'silver'")
+    assert_same_rows(recorded, expected.collect())
