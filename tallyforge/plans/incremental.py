@@ -45,7 +45,7 @@ from tallyforge.plans.silver import (
     standardize_transactions,
 )
 from tallyforge.sinks.batch_log import BATCH, BatchLog, current_by_date, current_versions
-from tallyforge.sinks.lake import Lake, shared_root
+from tallyforge.sinks.lake import Lake, checkpoint_dir, shared_root
 
 Mart = Callable[[DataFrame], DataFrame]
 
@@ -68,6 +68,7 @@ class TransactionLake:
         as_of: dt.date = presets.AS_OF,
         late_days: int = presets.LATE_DAYS,
     ):
+        checkpoint_dir(spark)  # lineage cuts of each batch go to the shared checkpoint folder
         self.spark = spark
         self.root = root
         self.as_of = as_of
