@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyforge import presets
 from tallyforge.operators.parallelism import spread_small_input
-from tallyforge.plans.silver import CANONICAL_COLUMNS, standardize_transactions
+from tallyforge.plans.silver import CANONICAL_COLUMNS, STANDARDIZED_SQL, standardize_transactions
 from tallyforge.sinks.lake import Lake
 from tallyforge.sources.json_lines import (
     CORRUPT_COLUMN,
@@ -317,6 +317,54 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# Age buckets of quarantined rows, in days since their ingest date: (label, first day, last day).
+AGE_BUCKETS = [("0-1d", 0, 1), ("2-7d", 2, 7), ("8-30d", 8, 30), (">30d", 31, None)]
+
+
+def age_bucket(days: Column) -> Column:
+    label = F.lit(None).cast("string")
+    for name, lo, hi in reversed(AGE_BUCKETS):
+        cond = days >= F.lit(lo) if hi is None else days.between(lo, hi)
+        label = F.when(cond, F.lit(name)).otherwise(label)
+    return label
+
+
+def quarantine_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined records by layer, reason and age (days from ingest date to the as-of date).
+
+    Older rejects are the ones the drain should look at first; the oldest
+    ingest date per group says how far back the backlog reaches. Rows
+    ingested after the as-of date have a negative age and no bucket.
+    """
+    messages = transaction_messages(spark, data_dir)
+    bronze_side = corrupt_lines(messages).select(
+        F.lit("bronze").alias("layer"),
+        F.lit("invalid_payload").alias("quarantine_reason"),
+        F.col("ingest_date").alias("ingest_date"),
+    )
+    std = presets.standardized_transactions(spark, data_dir)
+    silver_side = std.where(F.col("quarantine_reason").isNotNull()).select(
+        F.lit("silver").alias("layer"), "quarantine_reason", F.col("bronze_ingest_date").alias("ingest_date")
+    )
+    rejects = bronze_side.unionByName(silver_side)
+    days = F.datediff(F.lit(presets.AS_OF), F.to_date("ingest_date"))
+    return rejects.groupBy("layer", "quarantine_reason", age_bucket(days).alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("ingest_date").alias("oldest_ingest_date")
+    )
+
+
+QUARANTINE_AGING_SILVER_SQL = (
+    "SELECT 'silver' AS layer, quarantine_reason, CASE "
+    "WHEN date_diff('day', CAST(bronze_ingest_date AS DATE), DATE '2026-04-01') BETWEEN 0 AND 1 THEN '0-1d' "
+    "WHEN date_diff('day', CAST(bronze_ingest_date AS DATE), DATE '2026-04-01') BETWEEN 2 AND 7 THEN '2-7d' "
+    "WHEN date_diff('day', CAST(bronze_ingest_date AS DATE), DATE '2026-04-01') BETWEEN 8 AND 30 THEN '8-30d' "
+    "WHEN date_diff('day', CAST(bronze_ingest_date AS DATE), DATE '2026-04-01') >= 31 THEN '>30d' END AS age_bucket, "
+    "count(*) AS row_count, min(bronze_ingest_date) AS oldest_ingest_date FROM ("
+    + STANDARDIZED_SQL
+    + ") s WHERE quarantine_reason IS NOT NULL GROUP BY ALL"
+)
+
+
 def select_run(bronze: DataFrame, run_id: str) -> DataFrame:
     """Rows of one ingestion run, all columns unchanged; an absent run gives an empty result.
 

@@ -140,3 +140,14 @@ def test_load_metrics_per_run(spark, data_dir, messages):
         assert quarantined.get(run, 0) == len(mine) - good
         assert set(written[run].dimensions) == {"new_columns"}
     assert all(v > 0 for v in quarantined.values())
+
+
+def test_quarantine_aging(spark, duck, data_dir, messages):
+    from tests.compare import assert_same_rows
+
+    out = bronze.quarantine_aging(spark, data_dir)
+    assert_same_rows(out.where("layer = 'silver'"), duck.execute(bronze.QUARANTINE_AGING_SILVER_SQL).fetchall())
+    bad = [m for m in messages if _decode(m["value"]) is None]
+    got = out.where("layer = 'bronze'").collect()
+    assert sum(r.row_count for r in got) == len(bad)
+    assert min(r.oldest_ingest_date for r in got) == min(m["ingest_date"] for m in bad)
