@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyforge import presets
 from tallyforge.operators.parallelism import spread_small_input
@@ -38,17 +37,6 @@ BRONZE_TABLE = "bronze_transactions"
 BRONZE_QUARANTINE = "bronze_transactions_quarantine"
 LOAD_METRICS = "load_metrics"
 
-METRICS_SCHEMA = T.StructType(
-    [
-        T.StructField("layer", T.StringType()),
-        T.StructField("dataset", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("metric_name", T.StringType()),
-        T.StructField("metric_value", T.DoubleType()),
-        T.StructField("dimensions", T.MapType(T.StringType(), T.StringType())),
-    ]
-)
-
 
 def transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_input(read_table(spark, data_dir, presets.MESSAGES))

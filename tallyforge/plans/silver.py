@@ -41,11 +41,6 @@ PAYLOAD_COLUMNS = [
 # Canonical Silver input columns: the payload plus the region drift field.
 CANONICAL_COLUMNS = PAYLOAD_COLUMNS + ["merchant_region"]
 
-# Fields that arrived later in the feed and are carried through unchanged.
-PASS_THROUGH_COLUMNS = ["merchant_region", "risk_model_version"]
-
-LOAD_COLUMNS = ["run_id", "bronze_ingest_date", "bronze_ingested_at_utc", "source_file"]
-
 SILVER_COLUMNS = [
     "transaction_id",
     "customer_id",

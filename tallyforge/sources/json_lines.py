@@ -20,7 +20,7 @@ CORRUPT_COLUMN = "_corrupt_record"
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 _PROBE = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
 
-# The declared transaction record: required text fields, then optional ones.
+# The declared transaction record: its required fields, then every field in record order.
 CONTRACT_REQUIRED = [
     "transaction_id",
     "customer_id",
@@ -32,7 +32,6 @@ CONTRACT_REQUIRED = [
     "event_ts",
     "status",
 ]
-CONTRACT_OPTIONAL_TEXT = ["event_timezone", "payment_channel"]
 CONTRACT_ORDER = [
     "transaction_id",
     "customer_id",
