@@ -171,12 +171,23 @@ def profile_metrics(table: DataFrame, group_cols: Sequence[str], key_columns: Se
     return grouped.select(*group_cols, F.inline(F.array(*entries)))
 
 
-def metric_drift(baseline: DataFrame, current: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Metrics present on both sides whose absolute change exceeds ``tolerance`` (strictly)."""
+def metric_drift(
+    baseline: DataFrame, current: DataFrame, tolerance: float = 0.1, per_metric: dict[str, float] | None = None
+) -> DataFrame:
+    """Metrics present on both sides whose absolute change exceeds their tolerance (strictly).
+
+    One absolute ``tolerance`` applies to every metric unless ``per_metric``
+    names its own (useful for counts, where any absolute tolerance on a
+    ratio scale would flag every change).
+    """
     b = baseline.select("metric_name", F.col("metric_value").alias("baseline_value"))
     c = current.select("metric_name", F.col("metric_value").alias("current_value"))
+    limit = F.lit(float(tolerance))
+    if per_metric:
+        pairs = [x for k, v in per_metric.items() for x in (F.lit(k), F.lit(float(v)))]
+        limit = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("metric_name")), limit)
     return (
         b.join(c, "metric_name", "inner")
         .withColumn("delta", F.col("current_value") - F.col("baseline_value"))
-        .where(F.abs(F.col("delta")) > F.lit(tolerance))
+        .where(F.abs(F.col("delta")) > limit)
     )

@@ -173,3 +173,15 @@ def test_asof_join_against_brute_force(spark):
         cands = [(at, d) for c, at, d in logins if c == cust and cust is not None and ts is not None and at <= ts]
         want[tid] = max(cands) if cands else None
     assert got == want
+
+
+def test_metric_drift_with_per_metric_tolerance(spark):
+    from tallyforge.operators.quality import metric_drift
+
+    base = spark.createDataFrame([("row_count", 100.0), ("a_null_ratio", 0.30), ("b_null_ratio", 0.1), ("gone", 1.0)], "metric_name string, metric_value double")
+    cur = spark.createDataFrame([("row_count", 130.0), ("a_null_ratio", 0.45), ("b_null_ratio", 0.2), ("new", 1.0)], "metric_name string, metric_value double")
+    # One absolute tolerance: row_count and a drift; b moves by exactly the tolerance, which is not drift.
+    default = {r.metric_name for r in metric_drift(base, cur, 0.1).collect()}
+    assert {"row_count", "a_null_ratio"} <= default and "gone" not in default and "new" not in default
+    tuned = {r.metric_name: r.delta for r in metric_drift(base, cur, 0.1, {"row_count": 50.0}).collect()}
+    assert "row_count" not in tuned and abs(tuned["a_null_ratio"] - 0.15) < 1e-9
