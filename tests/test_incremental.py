@@ -77,3 +77,18 @@ def test_pipeline_metrics_match_silver_load_metrics(spark, data_dir):
     recorded = incremental.pipeline_metrics(spark, data_dir)
     expected = load_metrics(spark, data_dir).where("layer = 'silver'")
     assert_same_rows(recorded, expected.collect())
+
+
+def test_quarantine_replay_twice_adds_nothing(spark, data_dir):
+    std = presets.standardized_transactions(spark, data_dir)
+    repaired = incremental.repaired_quarantine_rows(std).drop("delivery_rank")
+    lake = incremental.TransactionLake.fresh(spark)
+    lake.apply(presets.bronze_transactions(spark, data_dir), 0)
+    def rank():
+        return F.col("original_rank")
+
+    lake.apply(repaired, 1, rank)
+    once = lake.silver().select("transaction_id", "amount", "run_id").collect()
+    lake.apply(repaired, 2, rank)
+    assert_same_rows(lake.silver().select("transaction_id", "amount", "run_id"), once)
+    assert_same_rows(lake.mart("daily_customer_metrics"), incremental.daily_customer_metrics_of(lake.silver()).collect())
