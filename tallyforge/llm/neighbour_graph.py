@@ -22,16 +22,16 @@ QUERY_EVERY = 50
 #: Neighbours kept for each vector.
 NEIGHBOURS = 20
 #: Random orders that the first graph comes from, and the vectors compared in each of their blocks.
-ORDERS = 3
-BLOCK = 1024
+ORDERS = 8
+BLOCK = 2048
 SIGNS = 8
 #: Neighbours of one vector that are compared at once; more are split at random, anew in each turn.
 MEETING = 64
 #: The graph is ready when a turn replaces less than this part of it.
-SETTLED = 0.01
-TURNS = 12
+SETTLED = 0.05
+TURNS = 8
 #: Nearest vectors known to a query while it walks the graph.
-BEAM = 96
+BEAM = 128
 
 _EDGES = "node long, near long, cosine float"
 
