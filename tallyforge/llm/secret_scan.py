@@ -160,7 +160,12 @@ def labelled_findings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     place = F.xxhash64("doc_id", F.lit(SEED))
     texts = docs.select("doc_id", "text").filter(F.length("text") < 50_000)
     likely = F.col("text").contains("=") | F.col("text").contains(":") | F.col("text").contains("AKIA")
-    chosen = texts.filter(likely).orderBy(place).limit(LIKELY).union(texts.filter(~likely).orderBy(place).limit(OTHERS))
+    texts = texts.select("text", place.alias("place"), likely.alias("likely"))
+    last = {}  # the place of the last chosen document of either sort; only places are sorted, not texts
+    for sort, rows in ((True, LIKELY), (False, OTHERS)):
+        first = texts.filter(F.col("likely") == sort).select("place").orderBy("place").limit(rows)
+        last[sort] = F.lit(first.agg(F.max("place")).first()[0]).cast("long")
+    chosen = texts.filter(F.col("place") <= F.when(F.col("likely"), last[True]).otherwise(last[False]))
     rows = chosen.select("text").mapInArrow(run, "view binary, secret boolean").distinct().sort("view", "secret").toArrow()
     views = np.frombuffer(b"".join(rows.column("view").to_pylist()), dtype=np.uint8).reshape(-1, SEEN)
     return views, rows.column("secret").to_numpy().astype(bool)
