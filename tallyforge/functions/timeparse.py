@@ -18,9 +18,15 @@ ZONE_ALIASES = {
 # optional fraction of up to 6 digits, optionally followed by 'Z' or +HH:MM / -HH:MM.
 EVENT_TS_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
+# Region ids of the time zone database that have no slash. Other labels without one are offsets or ambiguous abbreviations.
+PLAIN_REGIONS = (
+    "CET CST6CDT Cuba EET EST5EDT Egypt Eire GB GB-Eire GMT GMT0 Greenwich Hongkong Iceland Iran Israel Jamaica Japan Kwajalein "
+    "Libya MET MST7MDT NZ NZ-CHAT Navajo PRC PST8PDT Poland Portugal ROK Singapore Turkey UCT UTC Universal W-SU WET Zulu"
+).split()
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -67,6 +73,7 @@ def event_time_utc(raw_ts: Column, raw_zone: Column | None = None) -> Column:
         F.lit(0).cast("decimal(8,6)")
     )
     zone = zone_name(raw_zone) if raw_zone is not None else F.lit("UTC")
+    zone = F.when(zone.contains("/") | zone.isin(PLAIN_REGIONS), zone)
     effective_zone = F.when(offset == F.lit("Z"), F.lit("UTC")).when(offset != F.lit(""), offset).otherwise(zone)
     instant = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), hours, minutes, seconds, effective_zone)
     # make_timestamp rolls a 60th second into the next minute; such a time does not exist.

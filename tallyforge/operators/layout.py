@@ -13,17 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def compact(df: DataFrame, out_path: str, partition_by: Sequence[str], max_records_per_file: int = 5_000_000) -> None:
+def compact(
+    df: DataFrame, out_path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = (), max_records_per_file: int = 5_000_000
+) -> None:
     """Rewrite ``df`` partitioned by ``partition_by`` into few, large files per partition.
 
     ``rebalance`` on the partition columns sends each partition's rows to
     as few writers as AQE's advisory size allows (splitting an oversized
     partition, merging tiny ones), so a partition gets one or a few files
     instead of one per input task; ``maxRecordsPerFile`` caps file size.
+    Each file is sorted by ``cluster_by``: the sort follows the one exchange.
     """
+    rows = df.hint("rebalance", *partition_by)
+    if cluster_by:
+        rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("errorifexists")
+        rows.write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*partition_by)
         .parquet(out_path)
@@ -38,14 +43,16 @@ def file_counts(spark: SparkSession, path: str, partition_col: str | None = None
     return files.agg(F.count_distinct("file_path").alias("file_count"))
 
 
-def _range_bucket(df: DataFrame, col: str, buckets: int, name: str) -> DataFrame:
-    """Order-preserving bucket id of ``col`` in ``[0, buckets)``, balanced by sampling.
+def _range_bucket(df: DataFrame, col: str, buckets: int) -> Column:
+    """Order-preserving bucket of ``col`` in ``[0, buckets)``, balanced over the rows.
 
-    ``repartitionByRange`` samples the column to choose balanced range
-    boundaries; right after that exchange a row's partition id is its
-    range bucket.
+    Only this one column is range-partitioned to find the boundaries, at
+    most ``buckets`` values; the rows themselves stay where they are.
     """
-    return df.repartitionByRange(buckets, F.col(col)).withColumn(name, F.spark_partition_id())
+    ranged = df.select(col).where(F.col(col).isNotNull()).repartitionByRange(buckets, col)
+    lowest = ranged.groupBy(F.spark_partition_id()).agg(F.min(col).alias("low")).collect()
+    bounds = sorted({r.low for r in lowest})[1:]
+    return reduce(lambda a, b: a + b, [F.when(F.col(col) >= F.lit(x), 1).otherwise(0) for x in bounds], F.lit(0))
 
 
 def interleave_bits(columns: Sequence[Column], bits: int) -> Column:
@@ -59,22 +66,17 @@ def interleave_bits(columns: Sequence[Column], bits: int) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), terms)
 
 
-def zorder(df: DataFrame, columns: Sequence[str], files: int, bits: int = 6) -> DataFrame:
+def zorder(df: DataFrame, columns: Sequence[str], files: int | None = None, bits: int = 6) -> DataFrame:
     """Cluster rows so that each output partition covers narrow ranges of every column.
 
     Each column is mapped to a balanced range bucket (``2**bits`` buckets),
     the bucket ids are bit-interleaved into a Z-value so no column
-    dominates, and the rows are range-partitioned and sorted on it.
+    dominates, and one exchange range-partitions and sorts the rows on it.
+    Without ``files`` the output is cut by size.
     """
-    buckets = 1 << bits
-    out = df
-    names = []
-    for i, c in enumerate(columns):
-        name = f"__z{i}"
-        out = _range_bucket(out, c, buckets, name)
-        names.append(name)
-    out = out.withColumn("__zvalue", interleave_bits([F.col(n) for n in names], bits))
-    return out.repartitionByRange(files, "__zvalue").sortWithinPartitions("__zvalue").drop("__zvalue", *names)
+    zvalue = interleave_bits([_range_bucket(df, c, 1 << bits) for c in columns], bits)
+    ranged = df.withColumn("__zvalue", zvalue).repartitionByRange(*([files] if files else []), "__zvalue", *columns)
+    return ranged.sortWithinPartitions("__zvalue", *columns).drop("__zvalue")
 
 
 def file_ranges(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -67,22 +67,15 @@ def evaluate_rules(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return one_row.select(F.inline(F.array(*entries))).withColumn("passed", F.col("failed_count") == F.lit(0))
 
 
-def rules_from_table(expectations: DataFrame, max_rules: int = 10_000) -> list[Rule]:
+def rules_from_table(expectations: DataFrame) -> list[Rule]:
     """Read a rule table into :class:`Rule` objects.
 
-    The rule table is configuration, bounded in size; it is brought to the
-    driver only to build the aggregate expressions, and a table larger than
-    ``max_rules`` is refused rather than collected.
+    Rules are configuration: they come to the driver because the aggregate
+    expressions are built from them.
     """
-    rows = (
-        expectations.select(
-            "rule_id", "suite", "rule_order", "expectation_type", "column_name", "allowed_values", "severity"
-        )
-        .limit(max_rules + 1)
-        .collect()
-    )
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table has more than {max_rules} rules")
+    rows = expectations.select(
+        "rule_id", "suite", "rule_order", "expectation_type", "column_name", "allowed_values", "severity"
+    ).collect()
     rows.sort(key=lambda r: (r.suite, r.rule_order, r.rule_id))
     return [
         Rule(r.rule_id, r.suite, r.expectation_type, r.column_name, r.severity, tuple(r.allowed_values or ()))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge import presets
-from tallyforge.operators.parallelism import spread_small_input
 from tallyforge.plans.silver import CANONICAL_COLUMNS, STANDARDIZED_SQL, standardize_transactions
 from tallyforge.sinks.lake import Lake
 from tallyforge.sources.json_lines import (
@@ -39,7 +38,7 @@ LOAD_METRICS = "load_metrics"
 
 
 def transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, presets.MESSAGES))
+    return read_table(spark, data_dir, presets.MESSAGES)
 
 
 def decoded_messages(messages: DataFrame, keep: Sequence[str] = ("msg_offset",)) -> DataFrame:

@@ -18,9 +18,7 @@ BLOOM_COLUMNS = ["transaction_id", "account_id"]
 
 def compact_table(df: DataFrame, out_path: str, partition_col: str, cluster_by: str | None = None) -> DataFrame:
     """Compact ``df`` into ``out_path`` (optionally sorted by ``cluster_by`` inside each partition)."""
-    if cluster_by:
-        df = df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, cluster_by)
-    layout.compact(df, out_path, [partition_col])
+    layout.compact(df, out_path, [partition_col], [cluster_by] if cluster_by else [])
     return df.sparkSession.read.schema(df.schema).parquet(out_path)
 
 
@@ -59,8 +57,7 @@ def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_id", "customer_id", "account_id", "amount", "status", "event_date", "risk_score"
     )
     out = f"{shared_root(spark, 'zorder')}/silver"
-    files = max(spark.sparkContext.defaultParallelism, 1)
-    layout.zorder(silver, CLUSTER_COLUMNS, files).write.mode("errorifexists").parquet(out)
+    layout.zorder(silver, CLUSTER_COLUMNS).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -19,7 +19,6 @@ from tallyforge.functions.money import parse_amount
 from tallyforge.functions.text import blank, cleaned_transaction_columns
 from tallyforge.functions.timeparse import event_date_of, event_time_utc
 from tallyforge.operators.latest import latest_per_key
-from tallyforge.operators.parallelism import spread_small_input
 from tallyforge.operators.rules import Rule, first_failing_rule
 
 # The delivered transaction payload, in table order.
@@ -105,7 +104,7 @@ def standardize_transactions(
     ``is_late_arrival``, ``delivery_rank`` (built by ``rank``, Bronze
     ranking by default) and ``quarantine_reason`` (NULL for valid rows).
     """
-    df = conform_columns(spread_small_input(bronze), CANONICAL_COLUMNS + ["risk_model_version"])
+    df = conform_columns(bronze, CANONICAL_COLUMNS + ["risk_model_version"])
     raw = F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS]).alias("raw_payload")
     ts = event_time_utc(F.col("event_ts"), F.col("event_timezone"))
     df = df.select(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyforge.operators.latest import latest_per_key
+from tallyforge.sinks.schema_file import declare, declared
 
 BATCH = "batch_id"
 
@@ -52,6 +53,7 @@ class BatchLog:
             .partitionBy(*cols)
             .parquet(self.root)
         )
+        declare(self.spark, self.root, out.schema, [c for c in self.partition_by if c not in self.partition_types])
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -61,6 +63,9 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """All batches; partition values are read as their declared types (text by default)."""
+        schema = declared(self.spark, self.root)
+        if schema:
+            return self.spark.read.schema(schema).parquet(self.root)
         inferred = self.spark.read.option("mergeSchema", "true").parquet(self.root).schema
         fields = []
         for f in inferred.fields:

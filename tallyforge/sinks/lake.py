@@ -18,6 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyforge.sinks.schema_file import declare, declared
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, the shared folder for lake tables and lineage cuts.
@@ -80,6 +82,7 @@ class Lake:
         """Append rows; new columns are simply written, old files read NULL for them."""
         self.partitions[table] = tuple(partition_by)
         _balanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
+        declare(self.spark, self.path(table), df.schema, partition_by)
 
     def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Write a complete new version of a keyed table to a fresh folder and switch to it.
@@ -90,10 +93,14 @@ class Lake:
         self.partitions[table] = tuple(partition_by)
         self.versions[table] = self.versions.get(table, -1) + 1
         _balanced(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path(table))
+        declare(self.spark, self.path(table), df.schema, partition_by)
 
     def read(self, table: str) -> DataFrame:
-        """Read a table with merged schema; partition columns keep their text values."""
+        """Read a table with its declared schema; partition columns keep their text values."""
         path = self.path(table)
+        schema = declared(self.spark, path)
+        if schema:
+            return self.spark.read.schema(schema).parquet(path)
         parts = self.partitions.get(table, ())
         reader = self.spark.read.option("mergeSchema", "true")
         if not parts:

@@ -41,7 +41,7 @@ def feed_ends(pages: DataFrame) -> DataFrame:
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row per element of ``data`` on the kept pages: feed, page, position and record fields."""
-    unique = pages.dropDuplicates(["feed", "page"])
+    unique = pages.where(F.col("page") >= F.lit(1)).dropDuplicates(["feed", "page"])
     kept = unique.join(feed_ends(unique), "feed").where(F.col("page") < F.col("end_page"))
     data = F.from_json(F.col("body"), PAGE_SCHEMA)["data"]
     return kept.select("feed", "page", F.posexplode(data).alias("position", "record")).select(
@@ -52,7 +52,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the page flattening, used by the tests.
 FLATTENED_PAGES_SQL = """
 WITH p AS (
-  SELECT feed, page, any_value(body) AS body FROM api_pages GROUP BY feed, page
+  SELECT feed, page, any_value(body) AS body FROM api_pages WHERE page >= 1 GROUP BY feed, page
 ), j AS (
   SELECT feed, page,
     CASE WHEN json_valid(body) AND json_type(json_extract(body, '$.data')) = 'ARRAY'

@@ -1,10 +1,9 @@
 """JSON-lines payloads: object detection, field discovery, decoding and contracts.
 
-Every message is parsed by ``from_json`` inside the JVM. A value counts as a
-JSON object only when the parser accepts it *and* the trimmed text starts
-with ``{`` and ends with ``}``; the second test rejects text after a
-complete object, which the parser alone would ignore. Non-objects keep
-their raw text in ``_corrupt_record`` and never block the good lines.
+Every message is parsed once, by ``from_json`` inside the JVM, into a map
+from field name to text; all columns are looked up in that map. Values that
+are not exactly one JSON object keep their raw text in ``_corrupt_record``
+and never block the good lines.
 """
 
 from __future__ import annotations
@@ -13,12 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-_PROBE = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+_OBJECT = "__object"
 
 # The declared transaction record: its required fields, then every field in record order.
 CONTRACT_REQUIRED = [
@@ -48,29 +45,30 @@ CONTRACT_ORDER = [
 ]
 
 
+def json_object(value: Column) -> Column:
+    """The fields of ``value`` as text by name; NULL unless it is exactly one JSON object.
+
+    The parser ignores what follows the first complete value. Inside square
+    brackets the text must therefore be their only element, and text that could
+    close the bracket itself must also be the only member of an object.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>")
+    only = F.element_at(F.transform(F.array(listed), lambda found: F.when(F.size(found) == F.lit(1), found[0])), 1)
+    member = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "map<string,map<string,string>>")
+    return F.when(~value.contains("]") | (F.size(member) == F.lit(1)), only)
+
+
 def is_json_object(value: Column) -> Column:
     """True when ``value`` is exactly one JSON object (never NULL)."""
-    probe = F.from_json(value, _PROBE, _PERMISSIVE)
-    text = F.trim(value)
-    ok = probe.isNotNull() & probe[CORRUPT_COLUMN].isNull() & text.startswith("{") & text.endswith("}")
-    return F.coalesce(ok, F.lit(False))
+    return json_object(value).isNotNull()
 
 
-def discovered_fields(messages: DataFrame, value_col: str = "value", max_fields: int = 10_000) -> list[str]:
+def discovered_fields(messages: DataFrame, value_col: str = "value") -> list[str]:
     """Top-level field names seen in any object value, found by a distributed distinct.
 
-    Only the distinct names (the schema, not the data) reach the driver; a
-    feed with more than ``max_fields`` names is refused.
+    Only the distinct names (the schema, not the data) reach the driver.
     """
-    names = (
-        messages.where(is_json_object(F.col(value_col)))
-        .select(F.explode(F.json_object_keys(F.col(value_col))).alias("field"))
-        .distinct()
-        .limit(max_fields + 1)
-        .collect()
-    )
-    if len(names) > max_fields:
-        raise ValueError(f"more than {max_fields} distinct top-level fields")
+    names = messages.select(F.explode(F.map_keys(json_object(F.col(value_col)))).alias("field")).distinct().collect()
     return [r.field for r in names]
 
 
@@ -80,24 +78,19 @@ def ordered_fields(found: Sequence[str], preferred: Sequence[str]) -> list[str]:
     return first + sorted(f for f in found if f not in preferred)
 
 
-def text_schema(fields: Sequence[str]) -> T.StructType:
-    """Every field as text: strings unquoted, numbers as their shortest decimal text, objects as JSON."""
-    return T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
-
-
 def parse_objects(messages: DataFrame, fields: Sequence[str], value_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """One row per message: ``keep`` columns, each field as text, and ``_corrupt_record``.
 
-    Fields are NULL and ``_corrupt_record`` holds the raw value when the
-    value is not exactly one JSON object.
+    Strings are unquoted, numbers their decimal text and objects JSON. Fields
+    are NULL and ``_corrupt_record`` holds the raw value when the value is not
+    exactly one JSON object. The parse has a projection of its own, so it runs
+    once for all fields.
     """
-    value = F.col(value_col)
-    parsed = F.from_json(value, text_schema(fields), _PERMISSIVE)
-    obj = is_json_object(value)
-    return messages.select(
+    parsed = messages.withColumn(_OBJECT, json_object(F.col(value_col)))
+    return parsed.select(
         *[F.col(c) for c in keep],
-        *[F.when(obj, parsed[f]).alias(f) for f in fields],
-        F.when(~obj, value).alias(CORRUPT_COLUMN),
+        *[F.try_element_at(_OBJECT, F.lit(f)).alias(f) for f in fields],
+        F.when(F.col(_OBJECT).isNull(), F.col(value_col)).alias(CORRUPT_COLUMN),
     )
 
 
@@ -109,17 +102,15 @@ def decode_contract(messages: DataFrame, value_col: str = "value", keep: Sequenc
     ``missing_required`` lists absent or null required fields in contract
     order, and is NULL for values that are not one JSON object.
     """
-    value = F.col(value_col)
-    parsed = F.from_json(value, text_schema(CONTRACT_ORDER), _PERMISSIVE)
-    obj = is_json_object(value)
-    fields = {f: F.when(obj, parsed[f]) for f in CONTRACT_ORDER}
-    fields["risk_score"] = F.when(obj, parsed["risk_score"].try_cast("double"))
-    missing = F.array_compact(F.array(*[F.when(parsed[f].isNull(), F.lit(f)) for f in CONTRACT_REQUIRED]))
-    return messages.select(
+    parsed = messages.withColumn(_OBJECT, json_object(F.col(value_col)))
+    fields = {f: F.try_element_at(_OBJECT, F.lit(f)) for f in CONTRACT_ORDER}
+    missing = F.array_compact(F.array(*[F.when(fields[f].isNull(), F.lit(f)) for f in CONTRACT_REQUIRED]))
+    fields["risk_score"] = fields["risk_score"].try_cast("double")
+    return parsed.select(
         *[F.col(c) for c in keep],
         *[fields[f].alias(f) for f in CONTRACT_ORDER],
-        F.when(obj, missing).alias("missing_required"),
-        obj.alias("is_object"),
+        F.when(F.col(_OBJECT).isNotNull(), missing).alias("missing_required"),
+        F.col(_OBJECT).isNotNull().alias("is_object"),
     )
 
 
@@ -137,8 +128,7 @@ def new_fields_per_run(
     loop over runs.
     """
     keys = (
-        messages.where(is_json_object(F.col(value_col)))
-        .select(run_col, id_col, F.explode(F.array_distinct(F.json_object_keys(F.col(value_col)))).alias("field_name"))
+        messages.select(run_col, id_col, F.explode(F.array_distinct(F.map_keys(json_object(F.col(value_col))))).alias("field_name"))
         .where(~F.col("field_name").isin(*known_columns))
     )
     per_run = keys.groupBy(run_col, "field_name").agg(F.count(F.lit(1)).alias("row_count"))
