@@ -20,18 +20,18 @@ from tallyforge.llm.vectors import embeddings, usable_vectors
 BEST = 5
 QUERY_EVERY = 50
 #: Neighbours kept for each vector.
-NEIGHBOURS = 20
+NEIGHBOURS = 40
 #: Random orders that the first graph comes from, and the vectors compared in each of their blocks.
 ORDERS = 8
 BLOCK = 2048
 SIGNS = 8
 #: Neighbours of one vector that are compared at once; more are split at random, anew in each turn.
-MEETING = 64
+MEETING = 96
 #: The graph is ready when a turn replaces less than this part of it.
-SETTLED = 0.05
+SETTLED = 0.03
 TURNS = 8
-#: Nearest vectors known to a query while it walks the graph.
-BEAM = 128
+#: Nearest vectors known to a query while it walks the graph; a well-connected graph needs few.
+BEAM = 16
 
 _EDGES = "node long, near long, cosine float"
 
