@@ -78,15 +78,16 @@ def enrich_with_customers(silver: DataFrame, customers: DataFrame) -> DataFrame:
     larger ones are sort-merge joined, and AQE splits the hot customer's
     partition on the transaction side.
     """
-    cust = customers.select(
-        "customer_id", F.col("segment").alias("customer_segment"), F.col("country_code").alias("country_code")
-    )
-    return silver.join(cust, "customer_id", "left").select(*ENRICHED_COLUMNS)
+    return silver.join(customer_attributes(customers), "customer_id", "left").select(*ENRICHED_COLUMNS)
+
+
+def customer_attributes(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", F.col("segment").alias("customer_segment"), "country_code")
 
 
-def daily_revenue(enriched: DataFrame) -> DataFrame:
+def daily_revenue(silver: DataFrame) -> DataFrame:
     return (
-        enriched.groupBy("event_date", "merchant_category")
+        silver.groupBy("event_date", "merchant_category")
         .agg(
             F.count(F.lit(1)).alias("transaction_count"),
             F.sum("amount").cast(MONEY_SUM_TYPE).alias("gross_revenue"),
@@ -124,18 +125,22 @@ def fraud_signals(flags: DataFrame) -> DataFrame:
     )
 
 
-def customer_dimension(enriched: DataFrame) -> DataFrame:
-    return enriched.select("customer_id", "customer_segment", "country_code").distinct()
+def customer_dimension(silver: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per transacting customer; ids are made distinct first, so the join never sees single transactions."""
+    ids = silver.select("customer_id").distinct()
+    return ids.join(customer_attributes(customers), "customer_id", "left").select("customer_id", "customer_segment", "country_code")
 
 
 def account_dimension(silver: DataFrame) -> DataFrame:
     return silver.select("account_id", "customer_id").distinct()
 
 
+def known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_customers(standardize_customers(customer_feed(spark, data_dir)))
+
+
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = presets.silver_transactions(spark, data_dir)
-    customers = current_customers(standardize_customers(customer_feed(spark, data_dir)))
-    return enrich_with_customers(silver, customers)
+    return enrich_with_customers(presets.silver_transactions(spark, data_dir), known_customers(spark, data_dir))
 
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +170,7 @@ def customer_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per merchant category with its surrogate key."""
-    return daily_revenue(enriched_transactions(spark, data_dir))
+    return daily_revenue(presets.silver_transactions(spark, data_dir))
 
 
 def fct_fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +180,7 @@ def fct_fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customer, segment and country among customers who transacted."""
-    return customer_dimension(enriched_transactions(spark, data_dir))
+    return customer_dimension(presets.silver_transactions(spark, data_dir), known_customers(spark, data_dir))
 
 
 def dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +213,11 @@ def build_marts(silver: DataFrame, customers: DataFrame, feed: DataFrame, events
             "int_risk_flags": flag_risk(silver),
         }
         facts = {
-            "fct_daily_revenue": (daily_revenue(views["int_customer_transactions"]), "revenue_sk"),
+            "fct_daily_revenue": (daily_revenue(silver), "revenue_sk"),
             "fct_fraud_signals": (fraud_signals(views["int_risk_flags"]), "fraud_signal_sk"),
         }
         dims = {
-            "dim_customers": customer_dimension(views["int_customer_transactions"]),
+            "dim_customers": customer_dimension(silver, customers),
             "dim_accounts": account_dimension(silver),
         }
         for name, (df, key) in facts.items():
