@@ -6,17 +6,17 @@ a batch of Bronze rows:
 
 1. standardizes and validates them; rejects go to the Silver quarantine;
 2. keeps the newest valid delivery per transaction id within the batch;
-3. finds the touched event dates: the new rows' dates plus the dates the
-   same transactions held in Silver before the batch (a correction that
-   moves a row to another date or key empties its old group);
-4. appends the winners to the Silver log (the newest version of a key wins,
-   so a replayed older batch never overwrites newer data);
-5. recomputes every mart for the touched dates only, from current Silver,
-   and records which dates the batch recomputed.
+3. appends those that are not older than the stored row to the Silver log,
+   partitioned by event date. A correction that moves a transaction to
+   another date also leaves a ``superseded`` mark on the old date;
+4. recomputes every mart for the event dates the batch wrote to. Rows and
+   marks of a date lie in its own partitions, so a mart reads only those.
 
 Because every touched date is rebuilt whole from the current Silver, the
 marts always equal a full rebuild over the final Silver, and re-applying a
-batch rewrites the same files.
+batch rewrites the same files. One scan of the log's ids, dates and ranks per
+batch grows with history; :meth:`TransactionLake.compacted` shortens it and
+should run once the log holds several times as many rows as Silver.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from tallyforge import presets
 from tallyforge.operators.latest import latest_per_key
 from tallyforge.operators.merge import guarded_upsert, upsert as merge_rows
+from tallyforge.operators.months import ingest_months, rows_of_month
 from tallyforge.plans.bronze import load_bronze, transaction_messages
 from tallyforge.plans.gold import account_risk_metrics_of, daily_customer_metrics_of
 from tallyforge.plans.marts import flag_risk, fraud_signals
@@ -45,7 +46,7 @@ from tallyforge.plans.silver import (
     standardize_transactions,
 )
 from tallyforge.sinks.batch_log import BATCH, BatchLog, current_by_date, current_versions
-from tallyforge.sinks.lake import Lake, checkpoint_dir, shared_root
+from tallyforge.sinks.lake import Lake, shared_root
 
 Mart = Callable[[DataFrame], DataFrame]
 
@@ -54,6 +55,15 @@ GOLD_MARTS: dict[str, Mart] = {
     "account_risk_metrics": account_risk_metrics_of,
 }
 
+# What ``TransactionLake.apply`` calls the number of rows written to each Gold mart.
+ROW_COUNTS = {"daily_customer_metrics": "customer_rows", "account_risk_metrics": "account_rows"}
+
+# Log column: the transaction left this event date for another one.
+SUPERSEDED = "superseded"
+
+# The run that repaired rejects are promoted under.
+REPROCESS_RUN = "manual-reprocess"
+
 FRAUD_MART: dict[str, Mart] = {"fct_fraud_signals": lambda silver: fraud_signals(flag_risk(silver))}
 
 
@@ -68,14 +78,16 @@ class TransactionLake:
         as_of: dt.date = presets.AS_OF,
         late_days: int = presets.LATE_DAYS,
     ):
-        checkpoint_dir(spark)  # lineage cuts of each batch go to the shared checkpoint folder
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.late_days = late_days
         self.marts = dict(GOLD_MARTS if marts is None else marts)
-        self.silver_log = BatchLog(spark, f"{root}/silver/transactions_clean", ["silver_ingest_date"])
+        self.silver_log = BatchLog(
+            spark, f"{root}/silver/transactions_clean", ["silver_ingest_date", "event_date"], {"event_date": T.DateType()}
+        )
         self.quarantine_log = BatchLog(spark, f"{root}/ops/transactions_clean_quarantine")
+        self.drain_log = BatchLog(spark, f"{root}/ops/quarantine_drains")
         self.touched_log = BatchLog(spark, f"{root}/gold/touched_dates")
         self.metrics_log = BatchLog(spark, f"{root}/ops/pipeline_metrics")
         self.mart_logs = {
@@ -89,42 +101,42 @@ class TransactionLake:
 
     # ------------------------------------------------------------ state
 
-    def silver(self, upto: int | None = None) -> DataFrame | None:
-        """Silver as of batch ``upto`` (all batches by default): newest version per transaction id.
+    def _log(self, upto: int | None) -> DataFrame:
+        """The Silver log as of batch ``upto`` (all batches by default).
 
         Reading "as of" a batch makes every batch deterministic: replaying
         batch N after later ones sees the same prior state as its first
         run, so it rewrites exactly the same files.
         """
-        if not self.silver_log.exists():
-            return None
         log = self.silver_log.read()
-        if upto is not None:
-            log = log.where(F.col(BATCH) <= F.lit(upto))
-        return current_versions(log, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH)
-
-    def silver_for_ids(self, ids: DataFrame, upto: int) -> DataFrame | None:
-        """Current rows (as of batch ``upto``) of the transaction ids in ``ids`` only.
+        return log if upto is None else log.where(F.col(BATCH) <= F.lit(upto))
 
-        The log is semi-joined down to those ids before the newest-version
-        window, so the shuffle and sort cover the ids a batch touches, not
-        the whole table.
-        """
+    def silver(self, upto: int | None = None) -> DataFrame | None:
+        """Silver as of batch ``upto``: newest version per transaction id."""
         if not self.silver_log.exists():
             return None
-        log = self.silver_log.read().where(F.col(BATCH) <= F.lit(upto))
-        wanted = log.join(ids, "transaction_id", "left_semi")
-        return current_versions(wanted, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH)
+        rows = self._log(upto).where(~F.col(SUPERSEDED))
+        return current_versions(rows, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH, SUPERSEDED)
+
+    def silver_on_dates(self, dates: list[dt.date], upto: int | None = None) -> DataFrame:
+        """Silver rows of the given event dates, read from those dates' partitions only."""
+        rows = self._log(upto).where(F.col("event_date").isin(dates))
+        newest = current_versions(rows, ["event_date", "transaction_id"], [F.col("delivery_rank")])
+        return newest.where(~F.col(SUPERSEDED)).drop(BATCH, SUPERSEDED)
 
-    def silver_for_dates(self, dates: DataFrame, upto: int) -> DataFrame:
-        """Current rows (as of batch ``upto``) whose event date is in ``dates``.
+    def quarantine(self, upto: int | None = None) -> DataFrame:
+        """Rejected deliveries still waiting for repair, as of batch ``upto``.
 
-        A transaction's newest row may lie on another date, so candidates are
-        the ids with any logged row on those dates; only they are ranked.
+        A drain writes whatever it could not promote as its own batch, so the current rejects are those of the
+        last drain and of the batches after it.
         """
-        log = self.silver_log.read().where(F.col(BATCH) <= F.lit(upto))
-        ids = log.join(dates, "event_date", "left_semi").select("transaction_id").distinct()
-        return self.silver_for_ids(ids, upto).join(dates, "event_date", "left_semi")
+        rows = self.quarantine_log.read()
+        drains = self.drain_log.read() if self.drain_log.exists() else None
+        if upto is not None:
+            rows = rows.where(F.col(BATCH) <= F.lit(upto))
+            drains = drains.where(F.col(BATCH) <= F.lit(upto)) if drains is not None else None
+        last = drains.agg(F.max(BATCH)).first()[0] if drains is not None else None
+        return (rows if last is None else rows.where(F.col(BATCH) >= F.lit(last))).drop(BATCH)
 
     def mart(self, name: str) -> DataFrame:
         """Current rows of a mart, columns in the order its builder produces them."""
@@ -138,12 +150,14 @@ class TransactionLake:
 
         Silver holds one row per transaction and every mart its current rows,
         all as batch ``batch_id``; later batches continue from there, so reads
-        scan the compacted base instead of every historical batch. The old
-        folders are left untouched (quarantine and metrics history stay there).
+        scan the compacted base instead of every historical batch. Rejects that
+        wait for repair move along; the old folders are left untouched, and the
+        metrics history stays there.
         ``batch_id`` must be at least the last applied batch.
         """
         new = TransactionLake(self.spark, root or shared_root(self.spark, "pipeline"), self.marts, self.as_of, self.late_days)
-        new.silver_log.write(self.silver(), batch_id)
+        new.silver_log.write(self.silver().withColumn(SUPERSEDED, F.lit(False)), batch_id)
+        new.quarantine_log.write(self.quarantine(), batch_id)
         for name in self.marts:
             new.mart_logs[name].write(self.mart(name), batch_id)
         new.touched_log.write(self.touched_log.read().select("event_date").distinct(), batch_id)
@@ -151,105 +165,136 @@ class TransactionLake:
 
     # ------------------------------------------------------------ apply
 
-    def apply(self, bronze: DataFrame, batch_id: int, rank: Callable[[], Column] | None = None) -> DataFrame:
-        """Apply one batch of Bronze rows; returns per-run Silver rows written and quarantined."""
-        std = standardize_transactions(bronze, self.as_of, self.late_days, rank).persist()
-        try:
-            return self._apply(std, batch_id)
-        finally:
-            std.unpersist()
+    def apply(self, bronze: DataFrame, batch_id: int, rank: Callable[[], Column] | None = None) -> dict[str, int]:
+        """Apply one batch of Bronze rows; returns how many rows each mart got, by the names in ``ROW_COUNTS``."""
+        return self._apply(standardize_transactions(bronze, self.as_of, self.late_days, rank), batch_id)
 
-    def _apply(self, std: DataFrame, batch_id: int) -> DataFrame:
-        winners = latest_valid(std)
-        before = self.silver_for_ids(winners.select("transaction_id"), batch_id - 1)
-        touched = winners.select("event_date")
-        if before is not None:
-            touched = touched.unionByName(before.select("event_date"))
-        # Materialize the touched dates (one row per date) before this batch's
-        # log partition is rewritten: a replayed batch replaces files that the
-        # lazy plan of ``before`` would otherwise still point at.
-        touched = touched.distinct().checkpoint(eager=True)
-
-        stamp = F.current_timestamp()
-        rows = winners.withColumn("silver_updated_at_utc", stamp).select(
-            *SILVER_COLUMNS, "delivery_rank", F.to_date(stamp).cast("string").alias("silver_ingest_date")
+    def drain_quarantine(self, repair: Callable[[DataFrame], DataFrame], batch_id: int) -> dict[str, int]:
+        """Repair the stored rejects and validate them again, as batch ``batch_id``.
+
+        Rows that now pass compete for Silver with the rank of their original delivery, so a repair never changes
+        which copy of a transaction is newest; their run is ``manual-reprocess``. They leave the quarantine, the
+        others stay there as they were delivered. Draining again without new rejects changes nothing.
+        """
+        waiting = self.quarantine(batch_id - 1).drop("quarantine_reason", "quarantined_at_utc")
+        repaired = repair(waiting.withColumnRenamed("delivery_rank", "original_rank"))
+        std = standardize_transactions(repaired, self.as_of, self.late_days, lambda: F.col("original_rank"))
+        passed = F.col("quarantine_reason").isNull()
+        written = self._apply(std.withColumn("run_id", F.when(passed, F.lit(REPROCESS_RUN)).otherwise(F.col("run_id"))), batch_id)
+        self.drain_log.write(self.spark.range(1).select(F.current_timestamp().alias("drained_at_utc")), batch_id)
+        return written
+
+    def _changes(self, winners: DataFrame, batch_id: int) -> DataFrame:
+        """The log rows of a batch: winners not older than the stored row, and marks on the dates they left."""
+        if not self.silver_log.exists():
+            return winners.withColumn(SUPERSEDED, F.lit(False))
+        log = self._log(batch_id - 1).where(~F.col(SUPERSEDED)).select("transaction_id", "event_date", "delivery_rank", BATCH)
+        same_ids = log.join(winners.select("transaction_id"), "transaction_id", "left_semi")
+        stored = current_versions(same_ids, ["transaction_id"], [F.col("delivery_rank")]).select(
+            "transaction_id", F.col("event_date").alias("stored_date"), F.col("delivery_rank").alias("stored_rank")
         )
-        self.silver_log.write(rows, batch_id)
-        rejects = rejected_rows(std).select(
-            F.col("raw_payload.*"),
-            "run_id",
-            "bronze_ingest_date",
-            "source_file",
-            "quarantine_reason",
-            stamp.alias("quarantined_at_utc"),
+        newer = F.col("stored_rank").isNull() | (F.col("delivery_rank") >= F.col("stored_rank"))
+        moved = F.col("stored_date") != F.col("event_date")
+        marks = F.when(moved, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+        return (
+            winners.join(stored, "transaction_id", "left")
+            .where(newer)
+            .withColumn(SUPERSEDED, F.explode(marks))
+            .withColumn("event_date", F.when(F.col(SUPERSEDED), F.col("stored_date")).otherwise(F.col("event_date")))
         )
-        self.quarantine_log.write(rejects, batch_id)
 
-        # Current Silver rows of the touched dates, shared by every mart of the batch.
-        fresh = self.silver_for_dates(touched, batch_id).persist()
+    def _apply(self, std: DataFrame, batch_id: int) -> dict[str, int]:
+        std = std.persist()
+        try:
+            stamp = F.current_timestamp()
+            changes = self._changes(latest_valid(std), batch_id).withColumn("silver_updated_at_utc", stamp)
+            self.silver_log.write(
+                changes.select(*SILVER_COLUMNS, "delivery_rank", SUPERSEDED, F.to_date(stamp).cast("string").alias("silver_ingest_date")),
+                batch_id,
+            )
+            rejects = rejected_rows(std).select(
+                F.col("delivery_rank.payload.*"),
+                "merchant_region",
+                "risk_model_version",
+                "run_id",
+                "bronze_ingest_date",
+                "bronze_ingested_at_utc",
+                "source_file",
+                "delivery_rank",
+                "quarantine_reason",
+                stamp.alias("quarantined_at_utc"),
+            )
+            self.quarantine_log.write(rejects, batch_id)
+            rows_written = self._refresh_marts(batch_id) if self.marts else {}
+            self.metrics_log.write(self._metrics(std, rows_written), batch_id)
+        finally:
+            std.unpersist()
+        return {ROW_COUNTS.get(name, name): rows for name, rows in rows_written.items()}
+
+    def _refresh_marts(self, batch_id: int) -> dict[str, int]:
+        """Recompute every mart on the event dates that the batch wrote to; returns the rows written per mart."""
+        touched = self.silver_log.read().where(F.col(BATCH) == F.lit(batch_id)).select("event_date").distinct()
+        dates = [row.event_date for row in touched.collect()]  # calendar dates, read from the partition names
+        fresh = self.silver_on_dates(dates, batch_id).persist()
         try:
             for name, build in self.marts.items():
                 self.mart_logs[name].write(build(fresh), batch_id)
         finally:
             fresh.unpersist()
         self.touched_log.write(touched, batch_id)
+        return {name: log.read().where(F.col(BATCH) == F.lit(batch_id)).count() for name, log in self.mart_logs.items()}
 
+    def _metrics(self, std: DataFrame, mart_rows: dict[str, int]) -> DataFrame:
+        """Silver rows written and quarantined per run; mart rows written under the batch's last run."""
+        valid = F.col("quarantine_reason").isNull()
         counts = std.groupBy("run_id").agg(
-            F.count_distinct(F.when(F.col("quarantine_reason").isNull(), F.col("transaction_id"))).alias(
-                "rows_written"
-            ),
-            F.count_if(F.col("quarantine_reason").isNotNull()).alias("quarantined_rows"),
+            F.count_distinct(F.when(valid, F.col("transaction_id"))).alias("rows_written"),
+            F.count_if(~valid).alias("quarantined_rows"),
         )
-        self.metrics_log.write(
-            counts.select(
-                F.lit("silver").alias("layer"),
-                F.lit("transactions_clean").alias("dataset"),
-                "run_id",
-                F.inline(
-                    F.array(
-                        F.struct(F.lit("rows_written").alias("metric_name"), F.col("rows_written").cast("double").alias("metric_value")),
-                        F.struct(F.lit("quarantined_rows").alias("metric_name"), F.col("quarantined_rows").cast("double").alias("metric_value")),
-                    )
-                ),
-                F.create_map().cast("map<string,string>").alias("dimensions"),
-            ).where((F.col("metric_name") == F.lit("rows_written")) | (F.col("metric_value") > F.lit(0))),
-            batch_id,
-        )
-        return counts
-
-
-def monthly_batches(bronze: DataFrame, date_col: str = "bronze_ingest_date") -> list[str]:
-    """The distinct ingest months, in order: one batch of runs each.
 
-    Only the month labels (one per calendar month) reach the driver.
-    """
-    months = bronze.select(F.substring(F.col(date_col), 1, 7).alias("m")).distinct().orderBy("m").collect()
-    return [r.m for r in months]
+        def metric(layer: str, dataset: str, name: str, value: Column) -> Column:
+            return F.struct(
+                F.lit(layer).alias("layer"),
+                F.lit(dataset).alias("dataset"),
+                F.lit(name).alias("metric_name"),
+                value.cast("double").alias("metric_value"),
+            )
+
+        silver = [metric("silver", "transactions_clean", name, F.col(name)) for name in ("rows_written", "quarantined_rows")]
+        metrics = counts.select("run_id", F.inline(F.array(*silver))).where("metric_name = 'rows_written' OR metric_value > 0")
+        if mart_rows:
+            gold = [metric("gold", name, "rows_written", F.lit(rows)) for name, rows in mart_rows.items()]
+            last_run = std.agg(F.max("run_id").alias("run_id")).where(F.col("run_id").isNotNull())
+            metrics = metrics.unionByName(last_run.select("run_id", F.inline(F.array(*gold))))
+        return metrics.select(
+            "layer", "dataset", "run_id", "metric_name", "metric_value", F.create_map().cast("map<string,string>").alias("dimensions")
+        )
 
 
 def replay_by_month(spark: SparkSession, data_dir: str, marts: dict[str, Mart]) -> TransactionLake:
     """Apply the Bronze history month by month, in run order, to a fresh lake."""
     bronze = presets.bronze_transactions(spark, data_dir)
     lake = TransactionLake.fresh(spark, marts)
-    for i, month in enumerate(monthly_batches(bronze)):
-        lake.apply(bronze.where(F.substring("bronze_ingest_date", 1, 7) == F.lit(month)), i)
+    for i, month in enumerate(ingest_months(bronze)):
+        lake.apply(rows_of_month(bronze, month), i)
     return lake
 
 
 def touched_dates_per_run(std: DataFrame) -> DataFrame:
     """For each run (in run order): the winners' dates and the dates those ids held before the run.
 
-    The Silver row a transaction held before run R is the winner of the
-    latest earlier run that carried it, found with ``lag`` over that id's
-    per-run winners: no loop over runs, and each window holds one id.
+    The Silver row a transaction held before run R is its newest delivery of
+    all earlier runs, which an out-of-order delivery may not have displaced:
+    a running maximum by rank over that id's per-run winners.
     """
     per_run = latest_per_key(
         std.where(F.col("quarantine_reason").isNull()).select("run_id", "transaction_id", "event_date", "delivery_rank"),
         ["run_id", "transaction_id"],
         [F.col("delivery_rank")],
     )
-    prev = F.lag("event_date").over(Window.partitionBy("transaction_id").orderBy("run_id"))
-    with_prev = per_run.withColumn("prev_date", prev)
+    earlier = Window.partitionBy("transaction_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.max(F.struct("delivery_rank", "event_date")).over(earlier)
+    with_prev = per_run.withColumn("prev_date", held["event_date"])
     return (
         with_prev.select("run_id", "event_date")
         .unionByName(with_prev.where(F.col("prev_date").isNotNull()).select("run_id", F.col("prev_date").alias("event_date")))
@@ -360,75 +405,16 @@ def repair_amount_signs(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("amount", fixed)
 
 
-def replayed_quarantine(std: DataFrame, as_of: dt.date, late_days: int) -> DataFrame:
-    """Silver rows won by repaired quarantine rows (run ``manual-reprocess``)."""
-    rejected = std.where(F.col("quarantine_reason").isNotNull())
-    originals = rejected.select(
-        F.col("raw_payload.*"),
-        "merchant_region",
-        "risk_model_version",
-        "run_id",
-        "bronze_ingest_date",
-        "bronze_ingested_at_utc",
-        "source_file",
-        F.col("delivery_rank").alias("original_rank"),
-    )
-    repaired = standardize_transactions(repair_amount_signs(originals), as_of, late_days, lambda: F.col("original_rank"))
-    candidates = (
-        std.where(F.col("quarantine_reason").isNull())
-        .withColumn("repaired", F.lit(False))
-        .unionByName(
-            repaired.where(F.col("quarantine_reason").isNull()).drop("original_rank").withColumn("repaired", F.lit(True)),
-            allowMissingColumns=True,
-        )
-    )
-    winners = latest_per_key(candidates, ["transaction_id"], [F.col("delivery_rank")])
-    return winners.where("repaired").select(
-        "transaction_id",
-        "customer_id",
-        "account_id",
-        "amount",
-        "status",
-        "event_date",
-        "is_late_arrival",
-        F.lit("manual-reprocess").alias("run_id"),
-    )
-
-
-def repaired_quarantine_rows(std: DataFrame) -> DataFrame:
-    """Quarantined rows as Bronze rows with the repair applied, run ``manual-reprocess``.
-
-    Each keeps the delivery rank of its original delivery, so the repair
-    never changes which copy of a transaction is newest.
-    """
-    rejected = std.where(F.col("quarantine_reason").isNotNull())
-    originals = rejected.select(
-        F.col("raw_payload.*"),
-        "merchant_region",
-        "risk_model_version",
-        F.lit("manual-reprocess").alias("run_id"),
-        "bronze_ingest_date",
-        "bronze_ingested_at_utc",
-        "source_file",
-        F.col("delivery_rank").alias("original_rank"),
-    )
-    return repair_amount_signs(originals)
-
-
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-promote repaired quarantined transactions into Silver; unrepairable rows stay quarantined.
 
-    The Bronze history is applied as batch 0; the repaired quarantine is
-    applied as batch 1 with each row's original delivery rank. Rows that
-    still fail land in the quarantine again, Gold is recomputed on the
-    touched dates, and replaying batch 1 rewrites the same files.
+    The Bronze history is applied as batch 0 and its stored rejects are drained as batch 1, which also recomputes
+    Gold on the touched dates.
     """
     lake = TransactionLake.fresh(spark)
-    bronze = presets.bronze_transactions(spark, data_dir)
-    lake.apply(bronze, 0)
-    std = presets.standardized_transactions(spark, data_dir)
-    lake.apply(repaired_quarantine_rows(std).drop("delivery_rank"), 1, lambda: F.col("original_rank"))
-    return lake.silver().where(F.col("run_id") == F.lit("manual-reprocess")).select(
+    lake.apply(presets.bronze_transactions(spark, data_dir), 0)
+    lake.drain_quarantine(repair_amount_signs, 1)
+    return lake.silver().where(F.col("run_id") == F.lit(REPROCESS_RUN)).select(
         "transaction_id", "customer_id", "account_id", "amount", "status", "event_date", "is_late_arrival", "run_id"
     )
 
@@ -471,13 +457,19 @@ UPSERT_SQL = "SELECT " + ", ".join(UPSERT_COLUMNS) + " FROM (" + _SILVER_SQL + "
 
 RUN_REPLAY_SQL = "SELECT " + ", ".join(REPLAY_COLUMNS) + " FROM (" + _SILVER_SQL + ") s"
 
-AFFECTED_DATES_SQL = (
-    "WITH w AS (SELECT run_id, c_transaction_id AS tid, c_event_date AS d, row_number() OVER ("
-    "PARTITION BY run_id, c_transaction_id ORDER BY bronze_ingested_at_utc DESC NULLS LAST, source_file DESC NULLS LAST, "
+_NEWEST_FIRST_SQL = (
+    "bronze_ingested_at_utc DESC NULLS LAST, source_file DESC NULLS LAST, "
     "transaction_id DESC NULLS LAST, customer_id DESC NULLS LAST, account_id DESC NULLS LAST, amount DESC NULLS LAST, "
     "currency DESC NULLS LAST, merchant_name DESC NULLS LAST, merchant_category DESC NULLS LAST, event_ts DESC NULLS LAST, "
     "event_timezone DESC NULLS LAST, status DESC NULLS LAST, payment_channel DESC NULLS LAST, risk_score DESC NULLS LAST"
-    ") AS rn FROM (" + _STANDARDIZED_SQL + ") s WHERE quarantine_reason IS NULL), "
-    "p AS (SELECT run_id, tid, d, lag(d) OVER (PARTITION BY tid ORDER BY run_id) AS prev FROM w WHERE rn = 1) "
+)
+
+AFFECTED_DATES_SQL = (
+    "WITH w AS (SELECT run_id, c_transaction_id AS tid, c_event_date AS d, "
+    f"row_number() OVER (PARTITION BY run_id, c_transaction_id ORDER BY {_NEWEST_FIRST_SQL}) AS rn, "
+    f"row_number() OVER (PARTITION BY c_transaction_id ORDER BY {_NEWEST_FIRST_SQL}) AS place "
+    "FROM (" + _STANDARDIZED_SQL + ") s WHERE quarantine_reason IS NULL), "
+    "p AS (SELECT run_id, tid, d, arg_min(d, place) OVER (PARTITION BY tid ORDER BY run_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM w WHERE rn = 1) "
     "SELECT run_id, d AS event_date FROM p UNION SELECT run_id, prev FROM p WHERE prev IS NOT NULL"
 )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tallyforge import presets
 from tallyforge.plans import gold, incremental, marts
-from tallyforge.plans.silver import SILVER_COLUMNS
+from tallyforge.plans.silver import SILVER_COLUMNS, latest_valid, standardize_transactions
 
 
 def test_gold_refresh_equals_full_rebuild(spark, duck, data_dir):
@@ -49,11 +51,22 @@ def test_moved_rows_empty_their_old_dates(spark, data_dir):
     assert_same_rows(lake.mart("account_risk_metrics"), full.collect())
 
 
-def test_quarantine_replay_job_matches_direct_rule(spark, data_dir):
-    std = presets.standardized_transactions(spark, data_dir)
-    direct = incremental.replayed_quarantine(std, presets.AS_OF, presets.LATE_DAYS)
+def repaired_winners(std):
+    """Transactions whose newest delivery, repaired ones included, is a repaired reject: the rule in one pass."""
+    rejected = std.where("quarantine_reason IS NOT NULL").select(
+        "raw_payload.*", "merchant_region", "risk_model_version", "bronze_ingest_date", F.col("delivery_rank").alias("rank")
+    )
+    repaired = standardize_transactions(
+        incremental.repair_amount_signs(rejected), presets.AS_OF, presets.LATE_DAYS, lambda: F.col("rank")
+    ).withColumn("run_id", F.lit("manual-reprocess"))
+    both = std.unionByName(repaired, allowMissingColumns=True)
+    return latest_valid(both).where("run_id = 'manual-reprocess'")
+
+
+def test_quarantine_replay_promotes_repaired_newest_deliveries(spark, data_dir):
     job = incremental.quarantine_replay(spark, data_dir)
-    assert_same_rows(job, direct.collect())
+    expected = repaired_winners(presets.standardized_transactions(spark, data_dir)).select(*job.columns)
+    assert_same_rows(job, expected.collect())
     assert job.count() > 0
 
 
@@ -79,16 +92,73 @@ def test_pipeline_metrics_match_silver_load_metrics(spark, data_dir):
     assert_same_rows(recorded, expected.collect())
 
 
-def test_quarantine_replay_twice_adds_nothing(spark, data_dir):
-    std = presets.standardized_transactions(spark, data_dir)
-    repaired = incremental.repaired_quarantine_rows(std).drop("delivery_rank")
+def test_draining_the_quarantine_twice_changes_nothing(spark, data_dir):
+    lake = incremental.TransactionLake.fresh(spark)
+    lake.apply(presets.bronze_transactions(spark, data_dir), 0)
+    before = lake.quarantine().count()
+    lake.drain_quarantine(incremental.repair_amount_signs, 1)
+    silver = lake.silver().select("transaction_id", "amount", "run_id").collect()
+    left = lake.quarantine().drop("quarantined_at_utc").collect()
+    assert 0 < len(left) < before
+    assert lake.drain_quarantine(incremental.repair_amount_signs, 2) == {"customer_rows": 0, "account_rows": 0}
+    assert_same_rows(lake.silver().select("transaction_id", "amount", "run_id"), silver)
+    assert_same_rows(lake.quarantine().drop("quarantined_at_utc"), left)
+    assert_same_rows(lake.mart("daily_customer_metrics"), gold.daily_customer_metrics_of(lake.silver()).collect())
+
+
+def delivery(run: int, transaction: str, day: int, delivered: int) -> dict:
+    """A made-up transaction row, delivered on a day of January by the given run."""
+    return {
+        "transaction_id": transaction,
+        "customer_id": "c1",
+        "account_id": "a1",
+        "amount": "10.00",
+        "event_ts": f"2026-01-{day:02d}T10:00:00Z",
+        "run_id": f"run-{run}",
+        "bronze_ingest_date": f"2026-01-{delivered:02d}",
+        "bronze_ingested_at_utc": dt.datetime(2026, 1, delivered),
+        "source_file": "f",
+    }
+
+
+def bronze_rows(spark, like, rows):
+    return spark.createDataFrame([tuple(row.get(c) for c in like.columns) for row in rows], like.schema)
+
+
+def test_marts_follow_a_row_that_moves_there_and_back(spark, data_dir):
+    like = presets.bronze_transactions(spark, data_dir)
     lake = incremental.TransactionLake.fresh(spark)
+
+    def days():
+        return [(r.event_date.day, r.transaction_count) for r in lake.mart("daily_customer_metrics").orderBy("event_date").collect()]
+
+    one = lake.apply(bronze_rows(spark, like, [delivery(1, "t", 3, 10), delivery(1, "u", 3, 10)]), 0)
+    assert one == {"customer_rows": 1, "account_rows": 1} and days() == [(3, 2)]
+    two = lake.apply(bronze_rows(spark, like, [delivery(2, "t", 5, 20)]), 1)
+    assert two == {"customer_rows": 2, "account_rows": 2} and days() == [(3, 1), (5, 1)]
+    stale = lake.apply(bronze_rows(spark, like, [delivery(3, "t", 7, 15)]), 2)
+    assert stale == {"customer_rows": 0, "account_rows": 0} and days() == [(3, 1), (5, 1)]
+    lake.apply(bronze_rows(spark, like, [delivery(4, "t", 3, 25)]), 3)
+    assert days() == [(3, 2)]
+    recorded = lake.metrics_log.read().where("layer = 'gold' AND dataset = 'daily_customer_metrics'").orderBy("run_id")
+    assert [(r.run_id, r.metric_value) for r in recorded.collect()] == [("run-1", 1.0), ("run-2", 2.0), ("run-3", 0.0), ("run-4", 1.0)]
+
+
+def test_marts_read_only_the_partitions_of_their_dates(spark, data_dir):
+    lake = incremental.TransactionLake.fresh(spark, marts={})
     lake.apply(presets.bronze_transactions(spark, data_dir), 0)
-    def rank():
-        return F.col("original_rank")
-
-    lake.apply(repaired, 1, rank)
-    once = lake.silver().select("transaction_id", "amount", "run_id").collect()
-    lake.apply(repaired, 2, rank)
-    assert_same_rows(lake.silver().select("transaction_id", "amount", "run_id"), once)
-    assert_same_rows(lake.mart("daily_customer_metrics"), incremental.daily_customer_metrics_of(lake.silver()).collect())
+    rows = lake.silver_on_dates([dt.date(2026, 2, 1)])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in plan.split("PartitionFilters: [")[1].split("], ")[0]
+    expected = lake.silver().where("event_date = DATE'2026-02-01'")
+    assert_same_rows(rows.select("transaction_id"), expected.select("transaction_id").collect())
+
+
+def test_affected_dates_after_an_out_of_order_delivery(spark, data_dir):
+    """Run 2 delivers an older copy, so Silver still holds run 1's date when run 3 arrives."""
+    like = presets.bronze_transactions(spark, data_dir)
+    rows = bronze_rows(spark, like, [delivery(1, "t", 3, 20), delivery(2, "t", 5, 10), delivery(3, "t", 7, 25)])
+    dates = incremental.touched_dates_per_run(standardize_transactions(rows, presets.AS_OF, presets.LATE_DAYS))
+    assert sorted((r.run_id, r.event_date.day) for r in dates.collect()) == [
+        ("run-1", 3), ("run-2", 3), ("run-2", 5), ("run-3", 3), ("run-3", 7)
+    ]
