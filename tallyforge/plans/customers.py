@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tallyforge import presets
 from tallyforge.functions.text import blank
 from tallyforge.operators.latest import latest_per_key
+from tallyforge.operators.months import ingest_months, rows_of_month
 from tallyforge.operators.rules import first_failing_rule
+from tallyforge.sinks.batch_log import BATCH, BatchLog
+from tallyforge.sinks.feed_table import FeedTable
+from tallyforge.sinks.lake import shared_root
 from tallyforge.sources.tables import read_table
 
 CUSTOMER_COLUMNS = [
@@ -64,12 +68,19 @@ def segment_history(std: DataFrame) -> DataFrame:
     per customer and ingest instant, so its size is bounded by the number of
     load runs, not by the feed's volume.
     """
-    valid = std.where(F.col("quarantine_reason").isNull())
-    per_instant = latest_per_key(
+    return _history_of(_last_per_instant(std.where(F.col("quarantine_reason").isNull())))
+
+
+def _last_per_instant(valid: DataFrame) -> DataFrame:
+    """Of a customer's versions that share one ingest instant, the last."""
+    return latest_per_key(
         valid.select("customer_id", "bronze_ingested_at_utc", "source_file", "record_id", "segment", "country_code"),
         ["customer_id", "bronze_ingested_at_utc"],
         [F.col("source_file"), F.col("record_id")],
     )
+
+
+def _history_of(per_instant: DataFrame) -> DataFrame:
     w = Window.partitionBy("customer_id").orderBy("bronze_ingested_at_utc")
     prev = F.lag(F.struct("segment", "country_code")).over(w)
     starts = per_instant.withColumn("__prev", prev).where(
@@ -84,42 +95,28 @@ def segment_history(std: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_segment_history(snapshot: DataFrame, batch_std: DataFrame) -> DataFrame:
-    """Fold a batch of customer records into an existing segment history.
+class SegmentSnapshot:
+    """The segment history as a stored table, continued batch by batch.
 
-    Customers absent from the batch keep their rows untouched. For the
-    others, the existing history rows (each the first version of a
-    segment/country run) and the batch's versions are replayed together:
-    a changed attribute closes the open row and opens a new one, an
-    unchanged one extends it. Replaying the start rows is enough because
-    versions that changed nothing never start a row.
+    The versions behind it are stored too. A batch replays all versions of the customers it mentions, so one that
+    arrives late gives the same history as a one-pass build; other customers' rows are neither read again nor
+    rewritten.
     """
-    valid = batch_std.where(F.col("quarantine_reason").isNull())
-    affected = valid.select("customer_id").distinct()
-    kept = snapshot.join(affected, "customer_id", "left_anti")
-    prior = snapshot.join(affected, "customer_id", "left_semi").select(
-        "customer_id",
-        F.col("valid_from").alias("bronze_ingested_at_utc"),
-        F.lit(None).cast("string").alias("source_file"),
-        F.lit(None).cast("string").alias("record_id"),
-        F.col("customer_segment").alias("segment"),
-        "country_code",
-        F.lit(None).cast("string").alias("quarantine_reason"),
-    )
-    versions = valid.select(
-        "customer_id", "bronze_ingested_at_utc", "source_file", "record_id", "segment", "country_code", "quarantine_reason"
-    )
-    return kept.unionByName(segment_history(prior.unionByName(versions)))
-
 
-def ingest_months(df: DataFrame) -> list[str]:
-    """Distinct ingest months in order (one label per calendar month reaches the driver)."""
-    rows = df.select(F.substring("bronze_ingest_date", 1, 7).alias("m")).distinct().orderBy("m").collect()
-    return [r.m for r in rows]
+    def __init__(self, spark: SparkSession, root: str):
+        self.versions = BatchLog(spark, f"{root}/customer_versions")
+        self.history = BatchLog(spark, f"{root}/customers_snapshot")
 
+    def merge(self, std: DataFrame, batch_id: int) -> None:
+        self.versions.write(_last_per_instant(std.where(F.col("quarantine_reason").isNull())), batch_id)
+        mentioned = self.versions.batch(batch_id).select("customer_id").distinct()
+        known = self.versions.read().where(F.col(BATCH) <= F.lit(batch_id)).join(mentioned, "customer_id", "left_semi")
+        self.history.write(_history_of(_last_per_instant(known)), batch_id)
 
-def _month(df: DataFrame, month: str) -> DataFrame:
-    return df.where(F.substring("bronze_ingest_date", 1, 7) == F.lit(month))
+    def current(self) -> DataFrame:
+        """Each customer's history as of the last batch that mentioned them."""
+        newest = F.rank().over(Window.partitionBy("customer_id").orderBy(F.desc(BATCH)))
+        return self.history.read().withColumn("__newest", newest).where("__newest = 1").drop("__newest", BATCH)
 
 
 def api_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,50 +130,30 @@ def customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, presets.CUSTOMER_FEED)
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical customers, upserted month by month by customer id; rejects quarantined.
+def customer_table(spark: SparkSession, root: str) -> FeedTable:
+    """The stored table of canonical customers under ``root``."""
+    return FeedTable(spark, root, "customer_id", ["bronze_ingested_at_utc", "source_file", "record_id"], CUSTOMER_COLUMNS)
 
-    Each month's newest valid record per customer is merged under a version
-    guard (a stored row is replaced only by a record that is not older), so
-    the table equals a one-pass build and replaying a month changes nothing.
-    """
-    from tallyforge.operators.merge import guarded_upsert
-    from tallyforge.sinks.lake import Lake
 
+def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical customers, upserted month by month by customer id; rejects quarantined."""
     std = standardize_customers(customer_feed(spark, data_dir))
-    lake = Lake.fresh(spark, "customers")
-    version = [F.col("bronze_ingested_at_utc"), F.col("source_file"), F.col("record_id")]
-    columns = CUSTOMER_COLUMNS + ["source_file"]
+    table = customer_table(spark, shared_root(spark, "customers"))
     for i, month in enumerate(ingest_months(std)):
-        batch = _month(std, month)
-        winners = latest_per_key(batch.where(F.col("quarantine_reason").isNull()), ["customer_id"], customer_version_order())
-        current = lake.read("silver_customers") if i else winners.select(*columns).limit(0)
-        lake.replace(guarded_upsert(current, winners.select(*columns), ["customer_id"], version), "silver_customers")
-        rejects = batch.where(F.col("quarantine_reason").isNotNull()).select(
-            "customer_id", "record_id", "run_id", "quarantine_reason", F.current_timestamp().alias("quarantined_at_utc")
-        )
-        lake.append(rejects, "silver_customers_quarantine")
-    return lake.read("silver_customers").select(*CUSTOMER_COLUMNS)
+        table.merge(rows_of_month(std, month), i, ["customer_id", "record_id", "run_id"])
+    return table.current()
 
 
 def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment and country history, maintained month by month in a snapshot table.
 
-    Every month closes the open rows of customers whose segment or country
-    changed and inserts their new rows; the snapshot is written as a new
-    version each month and always equals the history built in one pass.
+    Every month closes the open rows of customers whose segment or country changed and adds their new rows.
     """
-    from tallyforge.sinks.lake import Lake
-
     std = standardize_customers(customer_feed(spark, data_dir))
-    lake = Lake.fresh(spark, "snapshot")
+    snapshot = SegmentSnapshot(spark, shared_root(spark, "snapshot"))
     for i, month in enumerate(ingest_months(std)):
-        batch = _month(std, month)
-        merged = merge_segment_history(lake.read("customers_snapshot"), batch) if i else segment_history(batch)
-        lake.replace(merged, "customers_snapshot")
-    return lake.read("customers_snapshot").select(
-        "customer_id", "customer_segment", "country_code", "valid_from", "valid_to", "is_current"
-    )
+        snapshot.merge(rows_of_month(std, month), i)
+    return snapshot.current().select("customer_id", "customer_segment", "country_code", "valid_from", "valid_to", "is_current")
 
 
 # Reference SQL (DuckDB dialect) for the customer rules, used by the tests.

@@ -9,8 +9,11 @@ from tallyforge import presets
 from tallyforge.functions.text import blank
 from tallyforge.functions.timeparse import event_date_of, event_time_utc
 from tallyforge.operators.latest import latest_per_key
+from tallyforge.operators.months import ingest_months, rows_of_month
 from tallyforge.operators.rules import first_failing_rule
 from tallyforge.plans.silver import event_time_sql
+from tallyforge.sinks.feed_table import FeedTable
+from tallyforge.sinks.lake import shared_root
 from tallyforge.sources.tables import read_table
 
 EVENT_COLUMNS = ["event_id", "event_name", "customer_id", "device_id", "event_ts_utc", "event_date", "run_id"]
@@ -53,31 +56,18 @@ def device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, presets.DEVICE_EVENTS)
 
 
-def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical device events, upserted month by month by event id; rejects quarantined.
+def event_table(spark: SparkSession, root: str) -> FeedTable:
+    """The stored table of canonical device events under ``root``."""
+    return FeedTable(spark, root, "event_id", ["bronze_ingested_at_utc", "source_file", "raw_payload"], EVENT_COLUMNS)
 
-    Re-sent events replace the stored row only when they are not older, so
-    the table equals a one-pass build whatever the order of the months.
-    """
-    from tallyforge.operators.merge import guarded_upsert
-    from tallyforge.plans.customers import ingest_months
-    from tallyforge.sinks.lake import Lake
 
+def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical device events, upserted month by month by event id; rejects quarantined."""
     std = standardize_events(device_events(spark, data_dir))
-    lake = Lake.fresh(spark, "events")
-    version = [F.col("bronze_ingested_at_utc"), F.col("source_file"), F.col("raw_payload")]
-    columns = EVENT_COLUMNS + ["bronze_ingested_at_utc", "source_file", "raw_payload"]
+    table = event_table(spark, shared_root(spark, "events"))
     for i, month in enumerate(ingest_months(std)):
-        batch = std.where(F.substring("bronze_ingest_date", 1, 7) == F.lit(month))
-        valid = batch.where(F.col("quarantine_reason").isNull())
-        winners = latest_per_key(valid, ["event_id"], version).select(*columns)
-        current = lake.read("silver_events") if i else winners.limit(0)
-        lake.replace(guarded_upsert(current, winners, ["event_id"], version), "silver_events")
-        rejects = batch.where(F.col("quarantine_reason").isNotNull()).select(
-            "event_id", "run_id", "quarantine_reason", F.current_timestamp().alias("quarantined_at_utc")
-        )
-        lake.append(rejects, "silver_events_quarantine")
-    return lake.read("silver_events").select(*EVENT_COLUMNS)
+        table.merge(rows_of_month(std, month), i, ["event_id", "run_id"])
+    return table.current()
 
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:

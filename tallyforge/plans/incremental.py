@@ -7,10 +7,13 @@ a batch of Bronze rows:
 1. standardizes and validates them; rejects go to the Silver quarantine;
 2. keeps the newest valid delivery per transaction id within the batch;
 3. appends those that are not older than the stored row to the Silver log,
-   partitioned by event date. A correction that moves a transaction to
-   another date also leaves a ``superseded`` mark on the old date;
+   partitioned by event month and sorted by event date. A correction that
+   moves a transaction to another date also leaves a ``superseded`` mark on
+   the old date;
 4. recomputes every mart for the event dates the batch wrote to. Rows and
-   marks of a date lie in its own partitions, so a mart reads only those.
+   marks of a date lie in its month's partitions, so a mart reads only those,
+   and the order within the files lets the scan skip the month's other dates.
+   (Partitions by day would leave a small file per day and batch.)
 
 Because every touched date is rebuilt whole from the current Silver, the
 marts always equal a full rebuild over the final Silver, and re-applying a
@@ -67,6 +70,11 @@ REPROCESS_RUN = "manual-reprocess"
 FRAUD_MART: dict[str, Mart] = {"fct_fraud_signals": lambda silver: fraud_signals(flag_risk(silver))}
 
 
+def event_month() -> Column:
+    """The month of ``event_date`` as text, ``yyyy-MM``."""
+    return F.substring(F.col("event_date").cast("string"), 1, 7)
+
+
 class TransactionLake:
     """Silver, quarantine and marts of the transaction pipeline under one root folder."""
 
@@ -84,7 +92,7 @@ class TransactionLake:
         self.late_days = late_days
         self.marts = dict(GOLD_MARTS if marts is None else marts)
         self.silver_log = BatchLog(
-            spark, f"{root}/silver/transactions_clean", ["silver_ingest_date", "event_date"], {"event_date": T.DateType()}
+            spark, f"{root}/silver/transactions_clean", ["silver_ingest_date", "event_month"], sort_by=["event_date"]
         )
         self.quarantine_log = BatchLog(spark, f"{root}/ops/transactions_clean_quarantine")
         self.drain_log = BatchLog(spark, f"{root}/ops/quarantine_drains")
@@ -116,13 +124,15 @@ class TransactionLake:
         if not self.silver_log.exists():
             return None
         rows = self._log(upto).where(~F.col(SUPERSEDED))
-        return current_versions(rows, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH, SUPERSEDED)
+        return current_versions(rows, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH, SUPERSEDED, "event_month")
 
-    def silver_on_dates(self, dates: list[dt.date], upto: int | None = None) -> DataFrame:
-        """Silver rows of the given event dates, read from those dates' partitions only."""
-        rows = self._log(upto).where(F.col("event_date").isin(dates))
+    def silver_on_dates(self, dates: list[str], upto: int | None = None) -> DataFrame:
+        """Silver rows of the given event dates (``yyyy-MM-dd``), read from the partitions of their months only."""
+        months = sorted({date[:7] for date in dates})
+        on_dates = F.col("event_date").isin([F.to_date(F.lit(date)) for date in dates])
+        rows = self._log(upto).where(F.col("event_month").isin(months) & on_dates)
         newest = current_versions(rows, ["event_date", "transaction_id"], [F.col("delivery_rank")])
-        return newest.where(~F.col(SUPERSEDED)).drop(BATCH, SUPERSEDED)
+        return newest.where(~F.col(SUPERSEDED)).drop(BATCH, SUPERSEDED, "event_month")
 
     def quarantine(self, upto: int | None = None) -> DataFrame:
         """Rejected deliveries still waiting for repair, as of batch ``upto``.
@@ -156,7 +166,7 @@ class TransactionLake:
         ``batch_id`` must be at least the last applied batch.
         """
         new = TransactionLake(self.spark, root or shared_root(self.spark, "pipeline"), self.marts, self.as_of, self.late_days)
-        new.silver_log.write(self.silver().withColumn(SUPERSEDED, F.lit(False)), batch_id)
+        new.silver_log.write(self.silver().withColumns({SUPERSEDED: F.lit(False), "event_month": event_month()}), batch_id)
         new.quarantine_log.write(self.quarantine(), batch_id)
         for name in self.marts:
             new.mart_logs[name].write(self.mart(name), batch_id)
@@ -209,7 +219,13 @@ class TransactionLake:
             stamp = F.current_timestamp()
             changes = self._changes(latest_valid(std), batch_id).withColumn("silver_updated_at_utc", stamp)
             self.silver_log.write(
-                changes.select(*SILVER_COLUMNS, "delivery_rank", SUPERSEDED, F.to_date(stamp).cast("string").alias("silver_ingest_date")),
+                changes.select(
+                    *SILVER_COLUMNS,
+                    "delivery_rank",
+                    SUPERSEDED,
+                    F.to_date(stamp).cast("string").alias("silver_ingest_date"),
+                    event_month().alias("event_month"),
+                ),
                 batch_id,
             )
             rejects = rejected_rows(std).select(
@@ -233,8 +249,8 @@ class TransactionLake:
 
     def _refresh_marts(self, batch_id: int) -> dict[str, int]:
         """Recompute every mart on the event dates that the batch wrote to; returns the rows written per mart."""
-        touched = self.silver_log.read().where(F.col(BATCH) == F.lit(batch_id)).select("event_date").distinct()
-        dates = [row.event_date for row in touched.collect()]  # calendar dates, read from the partition names
+        touched = self.silver_log.batch(batch_id).select("event_date").distinct()
+        dates = [row.date for row in touched.select(F.col("event_date").cast("string").alias("date")).collect()]
         fresh = self.silver_on_dates(dates, batch_id).persist()
         try:
             for name, build in self.marts.items():
@@ -242,7 +258,7 @@ class TransactionLake:
         finally:
             fresh.unpersist()
         self.touched_log.write(touched, batch_id)
-        return {name: log.read().where(F.col(BATCH) == F.lit(batch_id)).count() for name, log in self.mart_logs.items()}
+        return {name: log.batch(batch_id).count() for name, log in self.mart_logs.items()}
 
     def _metrics(self, std: DataFrame, mart_rows: dict[str, int]) -> DataFrame:
         """Silver rows written and quarantined per run; mart rows written under the batch's last run."""

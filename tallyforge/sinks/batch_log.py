@@ -36,18 +36,21 @@ class BatchLog:
         root: str,
         partition_by: Sequence[str] = (),
         partition_types: dict[str, T.DataType] | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = root
         self.partition_by = tuple(partition_by)
         self.partition_types = dict(partition_types or {})
+        self.sort_by = tuple(sort_by)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write (or rewrite, on retry) the rows of one batch."""
         out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         cols = [BATCH, *self.partition_by]
+        gathered = out.hint("rebalance", *cols)
         (
-            out.hint("rebalance", *cols)
+            (gathered.sortWithinPartitions(*cols, *self.sort_by) if self.sort_by else gathered)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)
@@ -56,11 +59,22 @@ class BatchLog:
         declare(self.spark, self.root, out.schema, [c for c in self.partition_by if c not in self.partition_types])
 
     def exists(self) -> bool:
+        return self._has(self.root)
+
+    def _has(self, folder: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.root)
+        jpath = jvm.org.apache.hadoop.fs.Path(folder)
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(jpath))
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; only its own folder is listed."""
+        folder = f"{self.root}/{BATCH}={batch_id}"
+        schema = declared(self.spark, self.root)
+        if not schema or not self._has(folder):  # a batch without rows has no folder
+            return self.read().where(F.col(BATCH) == F.lit(batch_id))
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(folder)
+
     def read(self) -> DataFrame:
         """All batches; partition values are read as their declared types (text by default)."""
         schema = declared(self.spark, self.root)

@@ -147,9 +147,10 @@ def test_marts_follow_a_row_that_moves_there_and_back(spark, data_dir):
 def test_marts_read_only_the_partitions_of_their_dates(spark, data_dir):
     lake = incremental.TransactionLake.fresh(spark, marts={})
     lake.apply(presets.bronze_transactions(spark, data_dir), 0)
-    rows = lake.silver_on_dates([dt.date(2026, 2, 1)])
+    rows = lake.silver_on_dates(["2026-02-01"])
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "event_date" in plan.split("PartitionFilters: [")[1].split("], ")[0]
+    assert "event_month" in plan.split("PartitionFilters: [")[1].split("], ")[0]
+    assert "event_date" in plan.split("PushedFilters: [")[1].split("], ")[0]
     expected = lake.silver().where("event_date = DATE'2026-02-01'")
     assert_same_rows(rows.select("transaction_id"), expected.select("transaction_id").collect())
 
