@@ -1,7 +1,7 @@
 """Transaction messages -> the append-only Bronze table, with quarantine and load metrics.
 
-The load lands raw lines by ingest date and run, reads them back (so every
-row knows the file it came from), decodes JSON objects into text columns,
+The load lands raw lines by ingest date and run, gives every row the file
+its line went to, decodes JSON objects into text columns,
 appends them to Bronze with new fields as new columns, and quarantines
 everything that is not one JSON object. Good and bad lines come from one
 parse and never block each other.
@@ -26,7 +26,7 @@ from tallyforge.sources.json_lines import (
     ordered_fields,
     parse_objects,
 )
-from tallyforge.sources.landing import attach_landed_files, land_lines, read_landed
+from tallyforge.sources.landing import attach_landed_files, land_lines
 from tallyforge.sources.tables import read_table
 
 # Payload fields in their preferred column order; fields never seen before follow, sorted.
@@ -93,11 +93,10 @@ def to_bronze_rows(decoded_landed: DataFrame) -> DataFrame:
 
 
 def land_and_decode(messages: DataFrame, lake: Lake) -> DataFrame:
-    """Land the raw lines, read them back, and decode each with the file it was read from."""
+    """Land the raw lines, and decode each message with the file its line went to."""
     landing = lake.path("raw/transactions")
     land_lines(messages, landing)
-    landed = read_landed(messages.sparkSession, landing)
-    with_files = attach_landed_files(messages.select("msg_offset", "ingest_date", "run_id", "value"), landed)
+    with_files = attach_landed_files(messages.select("msg_offset", "ingest_date", "run_id", "value"), landing)
     fields = ordered_fields(discovered_fields(messages), PREFERRED_FIELDS)
     return parse_objects(with_files, fields, keep=["msg_offset", "ingest_date", "run_id", "source_file"])
 
@@ -178,18 +177,15 @@ def load_bronze(messages: DataFrame, lake: Lake, known_columns: Sequence[str]) -
     written = lake.read(BRONZE_TABLE)
     stored_quarantine = lake.read(BRONZE_QUARANTINE)
     new_fields = new_fields_per_run(messages, known_columns)
-    per_run = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_written"))
-    per_run = per_run.unionByName(
-        messages.select("run_id").distinct().join(per_run, "run_id", "left_anti").withColumn("rows_written", F.lit(0).cast("long"))
-    )
-    lake.append(bronze_metrics(per_run, stored_quarantine, new_fields, "transactions"), LOAD_METRICS)
     w = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_written"))
     q = stored_quarantine.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    return w.join(q, "run_id", "full").select(
+    per_run = w.join(q, "run_id", "full").select(
         "run_id",
         F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
         F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"),
     )
+    lake.append(bronze_metrics(per_run, stored_quarantine, new_fields, "transactions"), LOAD_METRICS)
+    return per_run
 
 
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
