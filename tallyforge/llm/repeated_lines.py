@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.staging import documents, stored
 
-#: Shorter lines (headings, list marks, closing brackets) recur by nature and stay.
-LEAST_WORDS = 5
 #: Sentences inside a longer line count together with their neighbours until they have so many bytes; shorter ones recur by nature.
 LEAST_BYTES = 32
 #: The end of a sentence with the white space after it; scripts without spaces need none.
@@ -26,8 +24,11 @@ _CUTS = "array<struct<start:int,end:int,first_doc_id:long>>"
 def passages(line: str) -> Iterator[tuple[int, int, str]]:
     """The shortest runs of whole sentences with ``LEAST_BYTES`` from and up to each sentence, as start, end and normalised text.
 
-    Any longer run of sentences that stands elsewhere too is covered by such runs. A line without them is one run.
+    Any longer run of sentences that stands elsewhere too is covered by such runs. A line without them is one run. Lines without any
+    letter (list marks, closing brackets, rules) recur by nature and give none.
     """
+    if not any(map(str.isalpha, line)):
+        return
     ends = [end for match in SENTENCE_END.finditer(line) if (end := match.end()) < len(line)] + [len(line)]
     starts = [0, *ends[:-1]]
     parts = [" ".join(line[start:end].lower().split()) for start, end in zip(starts, ends)]
@@ -45,25 +46,21 @@ def passages(line: str) -> Iterator[tuple[int, int, str]]:
         yield starts[first], ends[last], " ".join(parts[first : last + 1])
 
 
-def _lines(least_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(0, batch.num_rows, 512):
-                rows = []
-                part = batch.slice(row, 512)
-                for doc_id, key, text in zip(*(part.column(i).to_pylist() for i in range(3))):
-                    at = 0
-                    for line in (text or "").split("\n"):
-                        if len(line.split()) >= least_words:
-                            for start, end, words in passages(line):
-                                digest = hashlib.blake2b(words.encode("utf-8", "replace"), digest_size=16).digest()
-                                rows.append((doc_id, key, at + start, at + end, digest))
-                        at += len(line) + 1
-                columns = list(zip(*rows)) or [()] * 5
-                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "text_key", "start", "end", "digest"])
-
-    return run
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(0, batch.num_rows, 512):
+            rows = []
+            part = batch.slice(row, 512)
+            for doc_id, key, text in zip(*(part.column(i).to_pylist() for i in range(3))):
+                at = 0
+                for line in (text or "").split("\n"):
+                    for start, end, words in passages(line):
+                        digest = hashlib.blake2b(words.encode("utf-8", "replace"), digest_size=16).digest()
+                        rows.append((doc_id, key, at + start, at + end, digest))
+                    at += len(line) + 1
+            columns = list(zip(*rows)) or [()] * 5
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "text_key", "start", "end", "digest"])
 
 
 def _without(text: str, cuts: list[dict]) -> tuple[str, list[dict]]:
@@ -96,19 +93,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), texts, removed], ["doc_id", "text", "removed"])
 
 
-def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keep the first occurrence of every line and of every passage of whole sentences, and remove the others.
 
     They are equal if their lower-cased words are. The first occurrence is the one with the smallest
     doc_id, then the smallest offset, so a line that repeats within one document stays once. A passage may start and end
-    inside longer lines; it has ``LEAST_BYTES`` or more. Lines of fewer than
-    ``least_words`` words stay. Returns one row per row of ``docs``: ``doc_id``, ``text`` (null becomes empty),
+    inside longer lines; it has ``LEAST_BYTES`` or more. Lines count at any length, but those without
+    letters stay. Returns one row per row of ``docs``: ``doc_id``, ``text`` (null becomes empty),
     ``removed`` (per removed piece its start and end in the original text, in code points, and the document
     that keeps it; in order and without overlaps, empty if none). Rows repeated whole count as one document. Other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    units = stored(texts.select("doc_id", "text_key", "text").mapInArrow(_lines(least_words), _UNITS), "lines")
+    units = stored(texts.select("doc_id", "text_key", "text").mapInArrow(_lines, _UNITS), "lines")
     repeated = (
         units.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "text_key", "start")).alias("first"), F.count("*").alias("times"))
