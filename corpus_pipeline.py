@@ -18,16 +18,26 @@ from tallyforge.llm.staging import documents, stored
 from tallyforge.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of doc_id and text, since ids can be null or stand for several texts."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    scores = quality_scores(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scores.filter("predicted = 0").select("doc_id"), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    scores = quality_scores(keyed, read_table(spark, sf_dir, "labels"), carry=["row_key"])
+    return keyed.join(scores.filter("predicted = 0").select("row_key"), "row_key", "left_anti").drop("row_key")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates; everything else without a double stays."""
-    classes = similar_documents(docs)
-    return docs.join(classes.filter("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """The document with the smallest doc_id of each group of near duplicates, null ids last; everything else without a double stays."""
+    keyed = _keyed(docs)
+    classes = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "class_id")
+    members = keyed.select("row_key", "doc_id").distinct().join(classes.distinct(), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = members.groupBy("class_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

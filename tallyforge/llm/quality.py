@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,7 +74,8 @@ def text_statistics(text: str | None) -> np.ndarray:
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [text_statistics(text.as_py()) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "statistics"])
+        columns = [batch.column(0), pa.array(rows, pa.list_(pa.float64())), *batch.columns[2:]]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "statistics", *batch.schema.names[2:]])
 
 
 @dataclass(frozen=True)
@@ -151,16 +152,18 @@ def fit(labelled: DataFrame) -> QualityModel | None:
     return QualityModel(blank.mean, blank.scale, weights, steps)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, carry: Sequence[str] = ()) -> DataFrame:
     """Score every document's quality: ``doc_id, held_out, score, predicted``.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; null rows don't count). The third of all documents whose ``crc32(doc_id)`` leaves 1 when
     divided by 3 is held out: its labels are never learned from. About ``labelled`` of the others fit the model, chosen by a hash of doc_id. Only
     statistics of the whole text enter a score. Null texts count as empty, repeated rows are scored each, and without labels of both kinds every score is 0.5.
+    The columns in ``carry`` come along with each row.
     """
     third = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    statistics = stored(texts.mapInArrow(_statistics, "doc_id long, statistics array<double>"), "text-statistics")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
+    carried = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in carry)
+    statistics = stored(texts.mapInArrow(_statistics, f"doc_id long, statistics array<double>{carried}"), "text-statistics")
     known = labels.filter("quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("good")).filter(~third)
     share = min(1.0, labelled / max(1, known.count()))
     place = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1_000_000))
@@ -171,10 +174,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED)
         for batch in batches:
             if batch.num_rows:
                 scores = model.score(_matrix(batch)) if model else np.full(batch.num_rows, 0.5)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+                columns = [batch.column(0), pa.array(scores), *batch.columns[2:]]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", *batch.schema.names[2:]])
 
-    scores = statistics.mapInArrow(scored, "doc_id long, score double")
-    return scores.select("doc_id", third.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scores = statistics.mapInArrow(scored, f"doc_id long, score double{carried}")
+    return scores.select("doc_id", third.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *carry)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
