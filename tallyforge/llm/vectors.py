@@ -22,3 +22,15 @@ def usable_vectors(df: DataFrame) -> DataFrame:
     """``vec_id, vector`` (doubles) of the finite vectors; of rows that repeat an id the smallest vector stays."""
     rows = df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     return rows.filter(F.col("vec_id").isNotNull() & finite("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def common_width(vectors: DataFrame) -> int:
+    """The number of components that most vectors of a ``vector`` column have, the larger one on a tie; 0 without rows."""
+    widths = vectors.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"))
+    most = widths.orderBy(F.desc("n"), F.desc("width")).first()
+    return most["width"] if most else 0
+
+
+def within(vector: str | Column, size: float) -> Column:
+    """Whether all components of a finite vector are smaller than ``size``, signs aside."""
+    return F.forall(vector, lambda x: F.abs(x) < F.lit(size))
