@@ -30,8 +30,12 @@ MEETING = 96
 #: The graph is ready when a turn replaces less than this part of it.
 SETTLED = 0.03
 TURNS = 8
-#: Nearest vectors known to a query while it walks the graph; a well-connected graph needs few.
+#: Nearest vectors known to a query while it walks the graph. They double until the walk finds ``RECALL`` of the true neighbours of ``TRIED``
+#: queries, measured on the table itself.
 BEAM = 16
+LARGEST_BEAM = 1024
+RECALL = 0.95
+TRIED = 200
 
 _EDGES = "node long, near long, cosine float"
 
@@ -181,18 +185,35 @@ def _cosines(pairs: DataFrame) -> DataFrame:
     return pairs.select("query_id", "vec_id", "asked", "vector").mapInArrow(run, "query_id long, vec_id long, score double")
 
 
-def nearest_neighbours(df: DataFrame, query_every: int = QUERY_EVERY, best: int = BEST) -> DataFrame:
-    """For each vector whose id ``query_every`` divides, about its ``best`` nearest others by cosine.
+def _truly_nearest(asked: DataFrame, vectors: DataFrame, best: int) -> DataFrame:
+    """``query_id``, how many nearest others it has and the ``least`` cosine of them, by comparing a few queries with every vector."""
+    rows = asked.collect()
+    ids = np.array([r["query_id"] for r in rows], dtype=np.int64)
+    units = [np.array(r["asked"]) / np.linalg.norm(r["asked"]) for r in rows]
 
-    A query starts at its own place in the graph and keeps looking at the neighbours of the nearest vectors it
-    knows until none of them is new. Returns ``query_id, rank, vec_id, score``, ties to the smaller vec_id.
-    Vectors that are null, empty, zero or hold null or non-finite components take no part, and vectors meet only
-    those of their own dimension. Of rows that repeat an id the smallest vector counts. Other columns are not read.
-    """
-    vectors = stored(usable_vectors(df).filter(F.exists("vector", lambda x: x != 0)), "vectors")
-    graph = neighbour_graph(vectors)
-    roads = stored(graph.select("node", "near").union(graph.select("near", "node")).distinct(), "roads")
-    asked = vectors.filter(F.col("vec_id") % query_every == 0).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, sizes = list_column(pa.Table.from_batches([batch]), "vector")
+            ends, own = np.cumsum(sizes), batch.column("vec_id").to_numpy()
+            for width in np.unique(sizes):
+                part = np.flatnonzero(sizes == width)
+                queries = np.flatnonzero([len(u) == width for u in units])
+                if not len(queries):
+                    continue
+                matrix = values[(ends[part] - width)[:, None] + np.arange(width)]
+                cosine = np.stack([units[q] for q in queries]) @ (matrix / np.linalg.norm(matrix, axis=1)[:, None]).T
+                cosine[ids[queries][:, None] == own[part][None, :]] = -2
+                top = np.argsort(-cosine, axis=1, kind="stable")[:, :best]
+                found = pa.array(np.repeat(ids[queries], top.shape[1])), pa.array(own[part][top].ravel()), pa.array(np.take_along_axis(cosine, top, 1).ravel())
+                yield pa.RecordBatch.from_arrays(list(found), ["query_id", "vec_id", "score"])
+
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = vectors.select("vec_id", "vector").mapInArrow(run, "query_id long, vec_id long, score double").filter("score > -2")
+    return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best).groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least"))
+
+
+def _walked(asked: DataFrame, vectors: DataFrame, roads: DataFrame, beam: int, best: int) -> DataFrame:
+    """``query_id, rank, vec_id, score`` of the nearest others that each query meets on its way through the graph."""
     known = asked.select("query_id", F.col("query_id").alias("vec_id"), F.lit(2.0).alias("score"), F.lit(False).alias("visited"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     while True:
@@ -200,13 +221,42 @@ def nearest_neighbours(df: DataFrame, query_every: int = QUERY_EVERY, best: int
         met = known.filter(~F.col("visited")).join(roads, F.col("vec_id") == F.col("node")).select("query_id", F.col("near").alias("vec_id")).distinct()
         fresh = met.join(seen, ["query_id", "vec_id"], "left_anti").join(vectors, "vec_id").join(asked, "query_id")
         pool = known.withColumn("visited", F.lit(True)).union(_cosines(fresh).withColumn("visited", F.lit(False)))
-        known = stored(pool.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= BEAM + 1).drop("rank"), "beam")
+        known = stored(pool.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= beam + 1).drop("rank"), "beam")
         if known.filter(~F.col("visited")).isEmpty():
             break
     others = known.filter("query_id <> vec_id").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
     return others.select("query_id", "rank", "vec_id", "score")
 
 
+def sufficient_beam(asked: DataFrame, vectors: DataFrame, roads: DataFrame, best: int, recall: float) -> int:
+    """The smallest beam, doubled from ``BEAM``, that finds ``recall`` of the true neighbours of ``TRIED`` queries; at most ``LARGEST_BEAM``."""
+    tried = stored(asked.orderBy(F.xxhash64("query_id"), "query_id").limit(TRIED), "tried-queries")
+    truth = stored(_truly_nearest(tried, vectors, best), "true-neighbours")
+    wanted, beam = truth.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], BEAM
+    while beam < LARGEST_BEAM:
+        found = _walked(tried, vectors, roads, beam, best).join(truth, "query_id").filter(F.col("score") >= F.col("least") - 1e-9)
+        if found.count() >= recall * wanted:
+            break
+        beam *= 2
+    return beam
+
+
+def nearest_neighbours(df: DataFrame, query_every: int = QUERY_EVERY, best: int = BEST, recall: float = RECALL) -> DataFrame:
+    """For each vector whose id ``query_every`` divides, about its ``best`` nearest others by cosine.
+
+    A query starts at its own place in the graph and keeps looking at the neighbours of the nearest vectors it
+    knows until none of them is new; how many it keeps in sight follows from ``recall``, measured on some of the queries.
+    Returns ``query_id, rank, vec_id, score``, ties to the smaller vec_id.
+    Vectors that are null, empty, zero or hold null or non-finite components take no part, and vectors meet only
+    those of their own dimension. Of rows that repeat an id the smallest vector counts. Other columns are not read.
+    """
+    vectors = stored(usable_vectors(df).filter(F.exists("vector", lambda x: x != 0)), "vectors")
+    graph = neighbour_graph(vectors)
+    roads = stored(graph.select("node", "near").union(graph.select("near", "node")).distinct(), "roads")
+    asked = vectors.filter(F.col("vec_id") % query_every == 0).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
+    return _walked(asked, vectors, roads, sufficient_beam(asked, vectors, roads, best, recall), best)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings found for every fiftieth one, over the whole table."""
     return nearest_neighbours(embeddings(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -27,6 +28,9 @@ SEPARATOR = 50256
 #: Splits text into words, numbers and signs before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space from this length on is encoded piece by piece, since the split pattern can't take in runs of a million signs.
+_ENDLESS = re.compile(r"\s{100000}")
+
 _SCHEMA = "capacity int, used int, doc_ids array<long>, starts array<long>, lengths array<int>, tokens array<int>"
 
 
@@ -38,6 +42,12 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encoded(text: str, vocabulary: tiktoken.Encoding) -> np.ndarray:
+    """The tokens of a text of any length."""
+    cuts = [0, *(run.end() for run in _ENDLESS.finditer(text)), len(text)]
+    return np.concatenate([vocabulary.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])]).astype(np.int32)
+
+
 def best_fit(lengths: np.ndarray, capacities: Sequence[int]) -> list[tuple[int, list[int]]]:
     """Bins (capacity, items) for items no longer than the largest capacity.
 
@@ -105,11 +115,11 @@ def packed_sequences(
             yield pa.RecordBatch.from_arrays(columns, ["capacity", "used", "doc_ids", "starts", "lengths", "tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(path).encode_to_numpy
+        vocabulary = encoding(path)
         pieces, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = np.append(encode(text.as_py() or "", disallowed_special=()).astype(np.int32), np.array(end, dtype=np.int32))
+                tokens = np.append(encoded(text.as_py() or "", vocabulary), np.array(end, dtype=np.int32))
                 for start in range(0, len(tokens), largest):
                     pieces.append((doc_id, start, tokens[start : start + largest]))
                 held += len(tokens)

@@ -156,11 +156,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     """Score every document's quality: ``doc_id, held_out, score, predicted``.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; null rows don't count). The third of all documents whose ``crc32(doc_id)`` leaves 1 when
-    divided by 3 is held out: its labels are never learned from. About ``labelled`` of the others fit the model, chosen by a hash of doc_id. Only
+    divided by 3 is held out: its labels are never learned from. Documents without an id belong to the rest. About ``labelled`` of the others fit the model, chosen by a hash of doc_id. Only
     statistics of the whole text enter a score. Null texts count as empty, repeated rows are scored each, and without labels of both kinds every score is 0.5.
     The columns in ``carry`` come along with each row.
     """
-    third = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    third = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
     carried = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in carry)
     statistics = stored(texts.mapInArrow(_statistics, f"doc_id long, statistics array<double>{carried}"), "text-statistics")

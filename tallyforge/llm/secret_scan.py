@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.llm.staging import documents
+from tallyforge.llm.staging import documents, stored
 
 #: Kinds of findings, in the order in which they are listed at one place. ``model`` is the network's.
 KINDS = ("assign", "access", "hex", "model")
@@ -30,11 +30,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 BEFORE, SEEN, STEP = 16, 56, 40
 CLASSES = " abcdefghijklmnopqrstuvwxyz0123456789+/_=-:\"'.\n"
 FILTERS, REACH = 16, 5
-#: Documents that the network is trained on: so many with signs that an assignment or key needs, and so many others.
-LIKELY, OTHERS = 3000, 1000
+#: Documents that the network learns from: so many with signs that an assignment or key needs, and so many others.
+LIKELY, OTHERS = 20_000, 20_000
+#: Views of either label that it is trained on at most.
+LABELLED = 20_000
 RECALL = 0.99
-#: Least calibrated probability for a finding, whatever threshold the recall allows.
-SURE = 0.9
 SEED = 29
 
 _CODE = np.full(0x110000, len(CLASSES) + 1, dtype=np.uint8)
@@ -124,11 +124,11 @@ def _trained(views: np.ndarray, secret: np.ndarray, turns: int = 12, rate: float
 
 
 def fit(views: np.ndarray, secret: np.ndarray, recall: float = RECALL) -> SecretModel | None:
-    """Train on three quarters of the labelled views; the rest calibrates probabilities and sets the threshold.
+    """Train on half of the labelled views; the rest calibrates probabilities and sets the threshold.
 
-    The threshold is the highest that still finds ``recall`` of the held-back secrets, but at least ``SURE``. None if one label is missing.
+    The threshold is the highest that still finds ``recall`` of the held-back secrets. None if one label is missing.
     """
-    held = np.random.default_rng(SEED).random(len(views)) < 0.25
+    held = np.random.default_rng(SEED).random(len(views)) < 0.5
     if any(not (secret & part).any() or not (~secret & part).any() for part in (held, ~held)):
         return None
     model = _trained(views[~held], secret[~held])
@@ -140,12 +140,16 @@ def fit(views: np.ndarray, secret: np.ndarray, recall: float = RECALL) -> Secret
         slope, offset = max(0.01, slope - 0.05 * float((error * logits).mean())), offset - 0.05 * float(error.mean())
     model.slope, model.offset = slope, offset
     found = np.sort(model.probability(views[held])[truth > 0])
-    model.threshold = max(SURE, float(found[int((1 - recall) * len(found))]))
+    model.threshold = float(found[int((1 - recall) * len(found))])
     return model
 
 
 def labelled_findings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Views of the candidates in up to ``LIKELY + OTHERS`` documents, and whether a pattern found each of them."""
+    """Views of the candidates in ``LIKELY + OTHERS`` whole documents, and whether a pattern found each of them.
+
+    The documents and up to ``LABELLED`` different views of either label are chosen by hashes, so neither long texts nor many copies of
+    one decide how much comes to the driver.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,34 +161,39 @@ def labelled_findings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 secret = [any(s < spans[o][1] and spans[o][0] < e for s, e, _ in known) for o in owners]
                 yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in views], pa.binary()), pa.array(secret, pa.bool_())], ["view", "secret"])
 
-    place = F.xxhash64("doc_id", F.lit(SEED))
-    texts = docs.select("doc_id", "text").filter(F.length("text") < 50_000)
+    place = F.xxhash64("doc_id", "text", F.lit(SEED))
     likely = F.col("text").contains("=") | F.col("text").contains(":") | F.col("text").contains("AKIA")
-    texts = texts.select("text", place.alias("place"), likely.alias("likely"))
+    texts = docs.select("text", place.alias("place"), likely.alias("likely"))
     last = {}  # the place of the last chosen document of either sort; only places are sorted, not texts
     for sort, rows in ((True, LIKELY), (False, OTHERS)):
         first = texts.filter(F.col("likely") == sort).select("place").orderBy("place").limit(rows)
         last[sort] = F.lit(first.agg(F.max("place")).first()[0]).cast("long")
     chosen = texts.filter(F.col("place") <= F.when(F.col("likely"), last[True]).otherwise(last[False]))
-    rows = chosen.select("text").mapInArrow(run, "view binary, secret boolean").distinct().sort("view", "secret").toArrow()
+    found = stored(chosen.select("text").mapInArrow(run, "view binary, secret boolean").distinct(), "labelled-views")
+    either = [found.filter(F.col("secret") == label).orderBy(F.xxhash64("view"), "view").limit(LABELLED) for label in (True, False)]
+    rows = either[0].union(either[1]).toArrow()
     views = np.frombuffer(b"".join(rows.column("view").to_pylist()), dtype=np.uint8).reshape(-1, SEEN)
     return views, rows.column("secret").to_numpy().astype(bool)
 
 
 def findings_in(texts: list[str], model: SecretModel | None) -> list[list[tuple[int, int, int]]]:
-    """Each text's findings as (start, end, kind), in order; the network judges the tokens that no pattern finds."""
+    """Each text's findings as (start, end, kind), in order.
+
+    The network judges every long token; what it finds counts unless it lies within a pattern's finding.
+    """
     found = [pattern_findings(text) for text in texts]
     looked, spans = [], []
     for row, text in enumerate(texts if model else ()):
-        tokens = [s for s in (m.span() for m in CANDIDATE.finditer(text)) if not any(a < s[1] and s[0] < b for a, b, _ in found[row])]
+        tokens = [m.span() for m in CANDIDATE.finditer(text)]
         if tokens:
             views, owners = windows(text, tokens)
             looked.append(views)
             spans += [(row, *tokens[o], 3) for o in owners]
     if looked:
         sure = model.probability(np.concatenate(looked)) >= model.threshold
-        for row, *finding in dict.fromkeys(spans[i] for i in np.flatnonzero(sure)):
-            found[row].append(tuple(finding))
+        for row, start, end, kind in dict.fromkeys(spans[i] for i in np.flatnonzero(sure)):
+            if not any(a <= start and end <= b for a, b, _ in found[row]):
+                found[row].append((start, end, kind))
     return [sorted(f, key=lambda x: (x[0], x[2])) for f in found]
 
 
@@ -197,8 +206,8 @@ def trained_on(docs: DataFrame) -> SecretModel | None:
 def secret_findings(docs: DataFrame) -> DataFrame:
     """Every document's secrets: ``doc_id`` and ``findings``, an array of (start, end, kind) in code points.
 
-    Patterns find assignments to names like ``password``, access keys and long hexadecimal numbers. The network then judges every other token of 16
-    or more characters in the whole text. Null texts count as empty; rows that repeat a doc_id are read each; other columns are not read.
+    Patterns find assignments to names like ``password``, access keys and long hexadecimal numbers. The network judges every token of 16
+    or more characters in the whole text, also where a pattern matched only a part of it. Null texts count as empty; rows that repeat a doc_id are read each, null ids included; other columns are not read.
     """
     model = trained_on(docs)
 

@@ -46,7 +46,7 @@ def _set_key(shingles: np.ndarray, text: str) -> bytes:
 
 
 def _summaries(docs: DataFrame, width: int, size: int) -> DataFrame:
-    """doc_id, a 128-bit key equal for equal shingle sets, and the MinHash tokens (null without words)."""
+    """doc_id, whether it stands for a missing one, a 128-bit key equal for equal shingle sets, and the MinHash tokens (null without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,10 +57,11 @@ def _summaries(docs: DataFrame, width: int, size: int) -> DataFrame:
                 keys.append(_set_key(found, text))
                 tokens.append(signatures(found, size).view(np.int64) if found.size else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))], ["doc_id", "set_key", "tokens"]
+                [batch.column(0), batch.column(2), pa.array(keys, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))],
+                ["doc_id", "unnamed", "set_key", "tokens"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, set_key binary, tokens array<long>")
+    return docs.select("doc_id", "text", "unnamed").mapInArrow(run, "doc_id long, unnamed boolean, set_key binary, tokens array<long>")
 
 
 def _buckets(tokens: DataFrame, runs: int) -> DataFrame:
@@ -184,8 +185,13 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, width: in
     Returns one row per row of ``docs``: ``doc_id``, ``class_id`` (smallest doc_id that links reach),
     ``links`` (other texts linked to this one, copies of a text counted once) and ``copies`` (rows with
     an equal shingle set, this one included). Null texts count as empty. Texts without words link only to
-    exact copies. Repeated doc_ids keep a row each. Other columns of ``docs`` are not read.
+    exact copies. Repeated doc_ids keep a row each. Documents without an id are compared like others, and a class of such documents alone
+    is named by a number from 2**62 on that follows from a text. Other columns of ``docs`` are not read.
     """
+    given = F.col("doc_id").cast("long")
+    docs = docs.select(
+        F.coalesce(given, F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)).alias("doc_id"), F.col("text").cast("string"), given.isNull().alias("unnamed")
+    )
     runs = runs_for(recall, similarity)
     found = stored(_summaries(docs, width, runs * SAMPLED * DEPTH), "summaries")
     texts = stored(
@@ -196,7 +202,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, width: in
     )
     where = _buckets(texts.filter("tokens IS NOT NULL").select("text_id", "tokens"), runs)
     where = where.groupBy("text_id").agg(F.collect_list(F.struct("bucket", "size")).alias("where"))
-    candidates = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
+    candidates = docs.select("doc_id", "text").join(
         texts.select("doc_id", "text_id", "set_key").join(where, "text_id"), "doc_id"
     )
     blocks = F.ceil(F.col("at.size") / F.lit(BLOCK)).cast("long")
@@ -227,7 +233,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, width: in
         .join(groups.join(named, "component"), "text_id", "left")
         .select("set_key", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "copies")
     )
-    return found.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "class_id", "links", "copies")
+    own = found.select(F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "set_key")
+    return own.join(classes, "set_key").select("doc_id", "class_id", "links", "copies")
 
 
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,9 @@ def mixed_sources(
     ``weights`` (``source``, ``weight``) gives the shares; sources without a positive weight get no rows. Without it a
     source of n documents weighs n to the power ``temperature``. ``rows`` is the expected size of the mix, by default that
     of ``docs``. A document's number of copies inverts the Poisson distribution with its source's mean repetition rate at a
-    point that ``seed`` and doc_id decide, so a rerun gives the same rows. Returns the columns of ``docs``; a null source is a
-    source of its own, and repeated rows are repeated alike.
+    point that ``seed``, doc_id and text decide, so a rerun gives the same rows, and documents without an id or with a shared one are
+    drawn each on their own. Returns the columns of ``docs``; a null source is a source of its own, and rows equal in id and text are
+    repeated alike.
     """
     sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
     if weights is None:
@@ -61,12 +62,12 @@ def mixed_sources(
     times = F.aggregate(
         F.sequence(F.lit(1), F.col("draws")),
         F.lit(0),
-        lambda total, i: total + F.size(F.filter("steps", lambda s: s <= _uniform(F.lit(seed), F.col("row.doc_id"), i))),
+        lambda total, i: total + F.size(F.filter("steps", lambda s: s <= _uniform(F.lit(seed), F.col("key"), i))),
     )
-    whole_rows = docs.select(F.struct("*").alias("row"))  # one column, so that names can't clash
-    copies = whole_rows.join(plan, F.col("row.source").eqNullSafe(F.col("source"))).select("row", times.alias("times")).filter("times > 0")
-    copies = copies.select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-    ordered = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), F.col("row.doc_id"), F.col("copy")))
+    whole_rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))  # one column, so that names can't clash
+    copies = whole_rows.join(plan, F.col("row.source").eqNullSafe(F.col("source"))).select("row", "key", times.alias("times")).filter("times > 0")
+    copies = copies.select("row", "key", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+    ordered = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), F.col("key"), F.col("copy")))
     return ordered.repartition("place").sortWithinPartitions("place").select("row.*")
 
 
