@@ -17,27 +17,29 @@ from tallyforge.llm.source_mix import mixed_sources
 from tallyforge.llm.staging import documents, stored
 from tallyforge.sources.tables import read_table
 
+#: Column that names a row by its doc_id and text while a stage decides on it; ids can be null or stand for several texts.
+KEY = "corpus_row_key"
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` of doc_id and text, since ids can be null or stand for several texts."""
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
+    return docs.withColumn(KEY, F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     keyed = _keyed(docs)
-    scores = quality_scores(keyed, read_table(spark, sf_dir, "labels"), carry=["row_key"])
-    return keyed.join(scores.filter("predicted = 0").select("row_key"), "row_key", "left_anti").drop("row_key")
+    scores = quality_scores(keyed, read_table(spark, sf_dir, "labels"), carry=[KEY])
+    return keyed.join(scores.filter("predicted = 0").select(KEY), KEY, "left_anti").drop(KEY)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates, null ids last; everything else without a double stays."""
     keyed = _keyed(docs)
-    classes = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "class_id")
-    members = keyed.select("row_key", "doc_id").distinct().join(classes.distinct(), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = members.groupBy("class_id").agg(first.alias("first")).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    classes = similar_documents(keyed.select(F.col(KEY).alias("doc_id"), "text")).select(F.col("doc_id").alias(KEY), "class_id")
+    members = keyed.select(KEY, "doc_id").distinct().join(classes.distinct(), KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY))
+    kept = members.groupBy("class_id").agg(first.alias("first")).select(F.col("first")[KEY].alias(KEY))
+    return keyed.join(kept, KEY, "left_semi").dropDuplicates([KEY]).drop(KEY)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
