@@ -44,6 +44,10 @@ for _c in range(65, 91):
     _CODE[_c] = len(CLASSES) + 2 + _c - 65
 #: Twice the classes: within the candidate and around it; and one for places outside the text.
 WIDE = 2 * (len(CLASSES) + 28) + 1
+#: The same view in capital letters.
+_CAPITALS = np.arange(WIDE, dtype=np.uint8)
+for _first in (0, (WIDE - 1) // 2):
+    _CAPITALS[_first + 1 : _first + 27] = _first + len(CLASSES) + 2 + np.arange(26)
 
 
 def pattern_findings(text: str) -> list[tuple[int, int, int]]:
@@ -126,8 +130,11 @@ def _trained(views: np.ndarray, secret: np.ndarray, turns: int = 12, rate: float
 def fit(views: np.ndarray, secret: np.ndarray, recall: float = RECALL) -> SecretModel | None:
     """Train on half of the labelled views; the rest calibrates probabilities and sets the threshold.
 
-    The threshold is the highest that still finds ``recall`` of the held-back secrets. None if one label is missing.
+    The threshold must find ``recall`` of the held-back secrets. It lies halfway between the last of those and the tokens below them, so that
+    secrets a little unlike the known ones are found too. Tokens that are no secrets count in capital letters as well, which few texts have.
+    None if one label is missing.
     """
+    views, secret = np.concatenate([views, _CAPITALS[views[~secret]]]), np.r_[secret, np.zeros((~secret).sum(), dtype=bool)]
     held = np.random.default_rng(SEED).random(len(views)) < 0.5
     if any(not (secret & part).any() or not (~secret & part).any() for part in (held, ~held)):
         return None
@@ -139,8 +146,10 @@ def fit(views: np.ndarray, secret: np.ndarray, recall: float = RECALL) -> Secret
         error = (1 / (1 + np.exp(-np.clip(slope * logits + offset, -50, 50))) - (0.01 + 0.98 * truth)) * weight
         slope, offset = max(0.01, slope - 0.05 * float((error * logits).mean())), offset - 0.05 * float(error.mean())
     model.slope, model.offset = slope, offset
-    found = np.sort(model.probability(views[held])[truth > 0])
-    model.threshold = float(found[int((1 - recall) * len(found))])
+    likely = model.probability(views[held])
+    found = np.sort(likely[truth > 0])
+    least = float(found[int((1 - recall) * len(found))])
+    model.threshold = (least + float(likely[(truth == 0) & (likely < least)].max(initial=0.0))) / 2
     return model
 
 
