@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from tallyforge import presets
 from tallyforge.operators.latest import latest_per_key
 from tallyforge.operators.merge import guarded_upsert, upsert as merge_rows
-from tallyforge.operators.months import ingest_months, rows_of_month
+from tallyforge.operators.versions import current_rows, groups_after_builds
 from tallyforge.plans.bronze import load_bronze, transaction_messages
 from tallyforge.plans.gold import account_risk_metrics_of, daily_customer_metrics_of
 from tallyforge.plans.marts import flag_risk, fraud_signals
@@ -61,6 +61,9 @@ GOLD_MARTS: dict[str, Mart] = {
 # What ``TransactionLake.apply`` calls the number of rows written to each Gold mart.
 ROW_COUNTS = {"daily_customer_metrics": "customer_rows", "account_risk_metrics": "account_rows"}
 
+# Each mart holds one row for every event date and value of this column.
+MART_KEYS = {"daily_customer_metrics": "customer_id", "account_risk_metrics": "account_id", "fct_fraud_signals": "account_id"}
+
 # Log column: the transaction left this event date for another one.
 SUPERSEDED = "superseded"
 
@@ -98,6 +101,7 @@ class TransactionLake:
         self.drain_log = BatchLog(spark, f"{root}/ops/quarantine_drains")
         self.touched_log = BatchLog(spark, f"{root}/gold/touched_dates")
         self.metrics_log = BatchLog(spark, f"{root}/ops/pipeline_metrics")
+        self.results_log = BatchLog(spark, f"{root}/ops/build_results")
         self.mart_logs = {
             name: BatchLog(spark, f"{root}/gold/{name}", ["event_date"], {"event_date": T.DateType()})
             for name in self.marts
@@ -175,9 +179,19 @@ class TransactionLake:
 
     # ------------------------------------------------------------ apply
 
-    def apply(self, bronze: DataFrame, batch_id: int, rank: Callable[[], Column] | None = None) -> dict[str, int]:
-        """Apply one batch of Bronze rows; returns how many rows each mart got, by the names in ``ROW_COUNTS``."""
-        return self._apply(standardize_transactions(bronze, self.as_of, self.late_days, rank), batch_id)
+    def apply(
+        self, bronze: DataFrame, batch_id: int, rank: Callable[[], Column] | None = None, build: str = "run_id"
+    ) -> dict[str, int]:
+        """Apply one batch of Bronze rows; returns how many rows each mart got, by the names in ``ROW_COUNTS``.
+
+        A batch may hold many builds, told apart by the column ``build``: runs or days. :meth:`build_results` then says what each of them
+        would have written to the marts if they had been applied one after another.
+        """
+        return self.apply_standardized(standardize_transactions(bronze, self.as_of, self.late_days, rank), batch_id, build)
+
+    def build_results(self) -> DataFrame:
+        """Per batch and ``build``: the event dates it ``touched``, and the rows of each mart on them once it was done."""
+        return self.results_log.read()
 
     def drain_quarantine(self, repair: Callable[[DataFrame], DataFrame], batch_id: int) -> dict[str, int]:
         """Repair the stored rejects and validate them again, as batch ``batch_id``.
@@ -190,19 +204,24 @@ class TransactionLake:
         repaired = repair(waiting.withColumnRenamed("delivery_rank", "original_rank"))
         std = standardize_transactions(repaired, self.as_of, self.late_days, lambda: F.col("original_rank"))
         passed = F.col("quarantine_reason").isNull()
-        written = self._apply(std.withColumn("run_id", F.when(passed, F.lit(REPROCESS_RUN)).otherwise(F.col("run_id"))), batch_id)
+        written = self.apply_standardized(std.withColumn("run_id", F.when(passed, F.lit(REPROCESS_RUN)).otherwise(F.col("run_id"))), batch_id)
         self.drain_log.write(self.spark.range(1).select(F.current_timestamp().alias("drained_at_utc")), batch_id)
         return written
 
-    def _changes(self, winners: DataFrame, batch_id: int) -> DataFrame:
-        """The log rows of a batch: winners not older than the stored row, and marks on the dates they left."""
+    def _held(self, winners: DataFrame, batch_id: int) -> DataFrame | None:
+        """Date and rank of the stored rows that share their id with a winner; None before the first batch."""
         if not self.silver_log.exists():
-            return winners.withColumn(SUPERSEDED, F.lit(False))
+            return None
         log = self._log(batch_id - 1).where(~F.col(SUPERSEDED)).select("transaction_id", "event_date", "delivery_rank", BATCH)
         same_ids = log.join(winners.select("transaction_id"), "transaction_id", "left_semi")
-        stored = current_versions(same_ids, ["transaction_id"], [F.col("delivery_rank")]).select(
+        return current_versions(same_ids, ["transaction_id"], [F.col("delivery_rank")]).select(
             "transaction_id", F.col("event_date").alias("stored_date"), F.col("delivery_rank").alias("stored_rank")
-        )
+        ).persist()
+
+    def _changes(self, winners: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """The log rows of a batch: winners not older than the stored row, and marks on the dates they left."""
+        if stored is None:
+            return winners.withColumn(SUPERSEDED, F.lit(False))
         newer = F.col("stored_rank").isNull() | (F.col("delivery_rank") >= F.col("stored_rank"))
         moved = F.col("stored_date") != F.col("event_date")
         marks = F.when(moved, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
@@ -213,11 +232,14 @@ class TransactionLake:
             .withColumn("event_date", F.when(F.col(SUPERSEDED), F.col("stored_date")).otherwise(F.col("event_date")))
         )
 
-    def _apply(self, std: DataFrame, batch_id: int) -> dict[str, int]:
+    def apply_standardized(self, std: DataFrame, batch_id: int, build: str = "run_id") -> dict[str, int]:
+        """:meth:`apply` for rows that :func:`standardize_transactions` has cleaned and validated."""
         std = std.persist()
+        winners = latest_valid(std)
+        held = self._held(winners, batch_id)
         try:
             stamp = F.current_timestamp()
-            changes = self._changes(latest_valid(std), batch_id).withColumn("silver_updated_at_utc", stamp)
+            changes = self._changes(winners, held).withColumn("silver_updated_at_utc", stamp)
             self.silver_log.write(
                 changes.select(
                     *SILVER_COLUMNS,
@@ -242,9 +264,13 @@ class TransactionLake:
             )
             self.quarantine_log.write(rejects, batch_id)
             rows_written = self._refresh_marts(batch_id) if self.marts else {}
-            self.metrics_log.write(self._metrics(std, rows_written), batch_id)
+            if self.marts:
+                self.results_log.write(self._build_results(std, held, batch_id, build), batch_id)
+            self.metrics_log.write(self._metrics(std, batch_id), batch_id)
         finally:
             std.unpersist()
+            if held is not None:
+                held.unpersist()
         return {ROW_COUNTS.get(name, name): rows for name, rows in rows_written.items()}
 
     def _refresh_marts(self, batch_id: int) -> dict[str, int]:
@@ -253,15 +279,29 @@ class TransactionLake:
         dates = [row.date for row in touched.select(F.col("event_date").cast("string").alias("date")).collect()]
         fresh = self.silver_on_dates(dates, batch_id).persist()
         try:
-            for name, build in self.marts.items():
-                self.mart_logs[name].write(build(fresh), batch_id)
+            written = {name: self.mart_logs[name].write(build(fresh), batch_id) for name, build in self.marts.items()}
         finally:
             fresh.unpersist()
         self.touched_log.write(touched, batch_id)
-        return {name: log.batch(batch_id).count() for name, log in self.mart_logs.items()}
+        return written
 
-    def _metrics(self, std: DataFrame, mart_rows: dict[str, int]) -> DataFrame:
-        """Silver rows written and quarantined per run; mart rows written under the batch's last run."""
+    def _build_results(self, std: DataFrame, held: DataFrame | None, batch_id: int, build: str) -> DataFrame:
+        """What each build of the batch wrote, from the periods in which its rows and the stored ones were current."""
+        keys = {name: MART_KEYS[name] for name in self.marts if name in MART_KEYS}
+        columns = ["transaction_id", "event_date", "delivery_rank", *dict.fromkeys(keys.values())]
+        rows = std.where(F.col("quarantine_reason").isNull()).select(F.col(build).alias("__build"), *columns)
+        stored = None
+        if held is not None:
+            dates = rows.select("event_date").union(held.select("stored_date")).distinct()
+            stored = self.silver_on_dates([str(row.event_date) for row in dates.collect()], batch_id - 1)
+        current = current_rows(rows, ["transaction_id"], "delivery_rank", "__build", stored)
+        results = groups_after_builds(current, ["transaction_id"], "event_date", keys)
+        builds = std.select(F.col(build).cast("string").alias("every")).distinct()
+        counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("touched", *keys)]
+        return builds.join(results, F.col("every").eqNullSafe(F.col("build")), "left").select(F.col("every").alias("build"), *counts)
+
+    def _metrics(self, std: DataFrame, batch_id: int) -> DataFrame:
+        """Silver rows written and quarantined per run; mart rows written per build."""
         valid = F.col("quarantine_reason").isNull()
         counts = std.groupBy("run_id").agg(
             F.count_distinct(F.when(valid, F.col("transaction_id"))).alias("rows_written"),
@@ -278,21 +318,26 @@ class TransactionLake:
 
         silver = [metric("silver", "transactions_clean", name, F.col(name)) for name in ("rows_written", "quarantined_rows")]
         metrics = counts.select("run_id", F.inline(F.array(*silver))).where("metric_name = 'rows_written' OR metric_value > 0")
-        if mart_rows:
-            gold = [metric("gold", name, "rows_written", F.lit(rows)) for name, rows in mart_rows.items()]
-            last_run = std.agg(F.max("run_id").alias("run_id")).where(F.col("run_id").isNotNull())
-            metrics = metrics.unionByName(last_run.select("run_id", F.inline(F.array(*gold))))
+        gold = [metric("gold", name, "rows_written", F.col(name)) for name in self.marts if name in MART_KEYS]
+        if gold:
+            results = self.results_log.batch(batch_id)
+            metrics = metrics.unionByName(results.select(F.col("build").alias("run_id"), F.inline(F.array(*gold))))
         return metrics.select(
             "layer", "dataset", "run_id", "metric_name", "metric_value", F.create_map().cast("map<string,string>").alias("dimensions")
         )
 
 
-def replay_by_month(spark: SparkSession, data_dir: str, marts: dict[str, Mart]) -> TransactionLake:
-    """Apply the Bronze history month by month, in run order, to a fresh lake."""
+# Ingest dates from here on reach a lake that holds the earlier ones.
+REFRESH_FROM = "2026-03-01"
+
+
+def refreshed_lake(spark: SparkSession, data_dir: str, marts: dict[str, Mart], since: str = REFRESH_FROM) -> TransactionLake:
+    """A lake of the runs before ``since``, refreshed with all later runs; what each run wrote is in its build results."""
     bronze = presets.bronze_transactions(spark, data_dir)
+    later = F.coalesce(F.col("bronze_ingest_date") >= F.lit(since), F.lit(True))
     lake = TransactionLake.fresh(spark, marts)
-    for i, month in enumerate(ingest_months(bronze)):
-        lake.apply(rows_of_month(bronze, month), i)
+    lake.apply(bronze.where(~later), 0)
+    lake.apply(bronze.where(later), 1)
     return lake
 
 
@@ -339,17 +384,32 @@ def pipeline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold customer metrics maintained batch by batch, recomputing only touched dates."""
-    lake = replay_by_month(spark, data_dir, GOLD_MARTS)
+    """Gold customer metrics kept up to date with new runs, recomputing only touched dates."""
+    lake = refreshed_lake(spark, data_dir, GOLD_MARTS)
     return lake.mart("daily_customer_metrics")
 
 
 def incremental_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud-signal mart maintained batch by batch; it always equals a full rebuild."""
-    lake = replay_by_month(spark, data_dir, FRAUD_MART)
+    """The fraud-signal mart kept up to date with new runs; it always equals a full rebuild."""
+    lake = refreshed_lake(spark, data_dir, FRAUD_MART)
     return lake.mart("fct_fraud_signals")
 
 
+def gold_build_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest date of the Bronze history: the event dates that its build touched, and the Gold rows it wrote.
+
+    All builds are applied as one batch. Their results are those of builds one by one, since Silver's versions tell which row was current
+    after each of them.
+    """
+    lake = TransactionLake.fresh(spark)
+    lake.apply(presets.bronze_transactions(spark, data_dir), 0, build="bronze_ingest_date")
+    return lake.build_results().select(
+        F.col("build").alias("bronze_ingest_date"),
+        F.col("touched").alias("touched_dates"),
+        *[F.col(mart).alias(name) for mart, name in ROW_COUNTS.items()],
+    )
+
+
 def affected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the event dates whose Gold rows it can change, old dates of moved rows included."""
     return touched_dates_per_run(presets.standardized_transactions(spark, data_dir))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,19 +44,22 @@ class BatchLog:
         self.partition_types = dict(partition_types or {})
         self.sort_by = tuple(sort_by)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite, on retry) the rows of one batch."""
+    def write(self, df: DataFrame, batch_id: int) -> int:
+        """Write (or rewrite, on retry) the rows of one batch; returns their number, counted while they are written."""
         out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         cols = [BATCH, *self.partition_by]
         gathered = out.hint("rebalance", *cols)
+        written = Observation()
         (
             (gathered.sortWithinPartitions(*cols, *self.sort_by) if self.sort_by else gathered)
+            .observe(written, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)
             .parquet(self.root)
         )
         declare(self.spark, self.root, out.schema, [c for c in self.partition_by if c not in self.partition_types])
+        return written.get["rows"]
 
     def exists(self) -> bool:
         return self._has(self.root)
