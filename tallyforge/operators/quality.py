@@ -67,6 +67,17 @@ def evaluate_rules(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return one_row.select(F.inline(F.array(*entries))).withColumn("passed", F.col("failed_count") == F.lit(0))
 
 
+def failures_by_severity(table: DataFrame, rules: Sequence[Rule], by: str) -> DataFrame:
+    """Per value of ``by``: the rows checked, and how many rules of each severity failed within them, from one scan."""
+    aggs = [failed_count(r).alias(f"r{i}") for i, r in enumerate(rules)]
+    counts = table.groupBy(by).agg(F.count(F.lit(1)).alias("checked_rows"), *aggs)
+
+    def failures(severity: str) -> Column:
+        return sum(((F.col(f"r{i}") > 0).cast("long") for i, r in enumerate(rules) if r.severity == severity), F.lit(0).cast("long"))
+
+    return counts.select(by, "checked_rows", *[failures(s).alias(f"{s}_failures") for s in ("blocker", "warn", "info")])
+
+
 def rules_from_table(expectations: DataFrame) -> list[Rule]:
     """Read a rule table into :class:`Rule` objects.
 

@@ -21,11 +21,14 @@ def _in_order(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy(SINCE)
 
 
-def current_rows(rows: DataFrame, keys: Sequence[str], rank: str, build: str, stored: DataFrame | None = None) -> DataFrame:
+def current_rows(
+    rows: DataFrame, keys: Sequence[str], rank: str, build: str, stored: DataFrame | None = None, equal_replaces: bool = True
+) -> DataFrame:
     """The rows that become current in some build, with ``SINCE``; builds follow each other in the order of ``build``.
 
     A build's greatest row by ``rank`` becomes current if it isn't below the one that its key has by then. ``stored`` holds the current rows
-    before the first build, one for each key. A window sees one row for each key and build.
+    before the first build, one for each key. A row of the same rank counts as a new delivery unless ``equal_replaces`` is false. A window sees
+    one row for each key and build.
     """
     newest = latest_per_key(rows, [build, *keys], [F.col(rank)])
     newest = newest.withColumn(SINCE, F.struct(F.lit(1).alias("later"), F.col(build).cast("string").alias("build"))).drop(build)
@@ -33,7 +36,8 @@ def current_rows(rows: DataFrame, keys: Sequence[str], rank: str, build: str, st
         before = F.struct(F.lit(0).alias("later"), F.lit(None).cast("string").alias("build"))
         newest = newest.unionByName(stored.select(*[c for c in newest.columns if c != SINCE]).withColumn(SINCE, before))
     held = F.max(rank).over(_in_order(keys).rowsBetween(Window.unboundedPreceding, -1))
-    return newest.withColumn("__held", held).where(F.col("__held").isNull() | (F.col(rank) >= F.col("__held"))).drop("__held")
+    above = F.col(rank) >= F.col("__held") if equal_replaces else F.col(rank) > F.col("__held")
+    return newest.withColumn("__held", held).where(F.col("__held").isNull() | above).drop("__held")
 
 
 def groups_after_builds(current: DataFrame, keys: Sequence[str], area: str, groups: dict[str, str]) -> DataFrame:
@@ -66,7 +70,7 @@ def groups_after_builds(current: DataFrame, keys: Sequence[str], area: str, grou
 
 
 def merge_counts(rows: DataFrame, keys: Sequence[str], rank: str, build: str, stored: DataFrame | None = None) -> DataFrame:
-    """Per build how many keys it ``inserted`` and how many stored rows it ``updated``, even by equal values."""
+    """Per build how many keys it ``inserted`` and how many stored rows it ``updated`` by later ones, even if their values are equal."""
     before = F.lag(F.lit(1)).over(_in_order(keys))
-    current = current_rows(rows, keys, rank, build, stored).select(SINCE, before.isNull().alias("new")).where(f"{SINCE}.later = 1")
+    current = current_rows(rows, keys, rank, build, stored, equal_replaces=False).select(SINCE, before.isNull().alias("new")).where(f"{SINCE}.later = 1")
     return current.groupBy(F.col(f"{SINCE}.build").alias("build")).agg(F.count_if("new").alias("inserted"), F.count_if(~F.col("new")).alias("updated"))

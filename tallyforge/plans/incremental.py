@@ -50,6 +50,8 @@ from tallyforge.plans.silver import (
 )
 from tallyforge.sinks.batch_log import BATCH, BatchLog, current_by_date, current_versions
 from tallyforge.sinks.lake import Lake, shared_root
+from tallyforge.sinks.quarantine import Quarantine
+from tallyforge.sinks.schema_file import declare
 
 Mart = Callable[[DataFrame], DataFrame]
 
@@ -73,6 +75,12 @@ REPROCESS_RUN = "manual-reprocess"
 FRAUD_MART: dict[str, Mart] = {"fct_fraud_signals": lambda silver: fraud_signals(flag_risk(silver))}
 
 
+def content_digest(df: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes: equal for equal multisets of rows, in any order."""
+    row = F.xxhash64(*[part for c in df.columns for part in (F.col(c), F.col(c).isNull())]).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row)).first())
+
+
 def event_month() -> Column:
     """The month of ``event_date`` as text, ``yyyy-MM``."""
     return F.substring(F.col("event_date").cast("string"), 1, 7)
@@ -97,8 +105,9 @@ class TransactionLake:
         self.silver_log = BatchLog(
             spark, f"{root}/silver/transactions_clean", ["silver_ingest_date", "event_month"], sort_by=["event_date"]
         )
-        self.quarantine_log = BatchLog(spark, f"{root}/ops/transactions_clean_quarantine")
-        self.drain_log = BatchLog(spark, f"{root}/ops/quarantine_drains")
+        self.rejects = Quarantine(spark, f"{root}/ops/transactions_clean_quarantine")
+        self.unreadable = Quarantine(spark, f"{root}/ops/transactions_quarantine", ["run_id"])
+        self.added_columns: list[str] = []
         self.touched_log = BatchLog(spark, f"{root}/gold/touched_dates")
         self.metrics_log = BatchLog(spark, f"{root}/ops/pipeline_metrics")
         self.results_log = BatchLog(spark, f"{root}/ops/build_results")
@@ -139,23 +148,14 @@ class TransactionLake:
         return newest.where(~F.col(SUPERSEDED)).drop(BATCH, SUPERSEDED, "event_month")
 
     def quarantine(self, upto: int | None = None) -> DataFrame:
-        """Rejected deliveries still waiting for repair, as of batch ``upto``.
+        """Rejected deliveries still waiting for repair, as of batch ``upto``."""
+        return self.rejects.waiting(upto)
 
-        A drain writes whatever it could not promote as its own batch, so the current rejects are those of the
-        last drain and of the batches after it.
-        """
-        rows = self.quarantine_log.read()
-        drains = self.drain_log.read() if self.drain_log.exists() else None
+    def mart(self, name: str, upto: int | None = None) -> DataFrame:
+        """Rows of a mart as of batch ``upto`` (all batches by default), columns in the order its builder produces them."""
+        rows, touched = self.mart_logs[name].read(), self.touched_log.read()
         if upto is not None:
-            rows = rows.where(F.col(BATCH) <= F.lit(upto))
-            drains = drains.where(F.col(BATCH) <= F.lit(upto)) if drains is not None else None
-        last = drains.agg(F.max(BATCH)).first()[0] if drains is not None else None
-        return (rows if last is None else rows.where(F.col(BATCH) >= F.lit(last))).drop(BATCH)
-
-    def mart(self, name: str) -> DataFrame:
-        """Current rows of a mart, columns in the order its builder produces them."""
-        rows = self.mart_logs[name].read()
-        touched = self.touched_log.read()
+            rows, touched = (log.where(F.col(BATCH) <= F.lit(upto)) for log in (rows, touched))
         columns = self.marts[name](self.silver().limit(0)).columns
         return current_by_date(rows, touched, "event_date").select(*columns)
 
@@ -167,14 +167,18 @@ class TransactionLake:
         scan the compacted base instead of every historical batch. Rejects that
         wait for repair move along; the old folders are left untouched, and the
         metrics history stays there.
-        ``batch_id`` must be at least the last applied batch.
+        ``batch_id`` must be at least the last applied batch. A table that reads differently from its new log is an error.
         """
         new = TransactionLake(self.spark, root or shared_root(self.spark, "pipeline"), self.marts, self.as_of, self.late_days)
         new.silver_log.write(self.silver().withColumns({SUPERSEDED: F.lit(False), "event_month": event_month()}), batch_id)
-        new.quarantine_log.write(self.quarantine(), batch_id)
+        new.added_columns = list(self.added_columns)
+        new.rejects.write(self.quarantine(), batch_id)
         for name in self.marts:
             new.mart_logs[name].write(self.mart(name), batch_id)
         new.touched_log.write(self.touched_log.read().select("event_date").distinct(), batch_id)
+        for name, old, fresh in (("silver", self.silver(), new.silver()), *((name, self.mart(name), new.mart(name)) for name in self.marts)):
+            if content_digest(old) != content_digest(fresh.select(*old.columns)):
+                raise RuntimeError(f"{name} changed while its log was rebased; the old lake is untouched")
         return new
 
     # ------------------------------------------------------------ apply
@@ -193,21 +197,68 @@ class TransactionLake:
         """Per batch and ``build``: the event dates it ``touched``, and the rows of each mart on them once it was done."""
         return self.results_log.read()
 
-    def drain_quarantine(self, repair: Callable[[DataFrame], DataFrame], batch_id: int) -> dict[str, int]:
+    def add_column(self, name: str) -> None:
+        """Give Silver one more text column from now on; stored rows read NULL there until their runs are restated."""
+        self.added_columns.append(name)
+        declare(self.spark, self.silver_log.root, T.StructType([T.StructField(name, T.StringType())]))
+
+    def restate(self, bronze: DataFrame, batch_id: int, rank: Callable[[], Column] | None = None) -> dict[str, int]:
+        """Apply runs again that the lake already holds, to fill columns that were added since.
+
+        A run's rows replace only themselves, since their rank is the same. Its rejects are waiting already and aren't written twice.
+        """
+        std = standardize_transactions(bronze, self.as_of, self.late_days, rank)
+        return self.apply_standardized(std.where(F.col("quarantine_reason").isNull()), batch_id)
+
+    def drain_quarantine(
+        self, repair: Callable[[DataFrame], DataFrame], batch_id: int, lines: DataFrame | None = None
+    ) -> dict[str, int]:
         """Repair the stored rejects and validate them again, as batch ``batch_id``.
 
         Rows that now pass compete for Silver with the rank of their original delivery, so a repair never changes
         which copy of a transaction is newest; their run is ``manual-reprocess``. They leave the quarantine, the
-        others stay there as they were delivered. Draining again without new rejects changes nothing.
+        others stay there as they were delivered, under their first reason. Draining again without new rejects changes nothing.
+        ``lines`` are valid rows from messages that could not be read before, with their ``original_rank`` and ``origin``: layer, run and reason.
         """
-        waiting = self.quarantine(batch_id - 1).drop("quarantine_reason", "quarantined_at_utc")
-        repaired = repair(waiting.withColumnRenamed("delivery_rank", "original_rank"))
-        std = standardize_transactions(repaired, self.as_of, self.late_days, lambda: F.col("original_rank"))
+        waiting = self.quarantine(batch_id - 1).drop("quarantined_at_utc").withColumnRenamed("delivery_rank", "original_rank")
+        origin = F.struct(F.lit("silver").alias("layer"), "run_id", "quarantine_reason")
+        waiting = waiting.withColumn("origin", origin).drop("quarantine_reason")
+        if lines is not None:
+            waiting = waiting.unionByName(lines, allowMissingColumns=True)
+        std = standardize_transactions(repair(waiting), self.as_of, self.late_days, lambda: F.col("original_rank"))
         passed = F.col("quarantine_reason").isNull()
-        written = self.apply_standardized(std.withColumn("run_id", F.when(passed, F.lit(REPROCESS_RUN)).otherwise(F.col("run_id"))), batch_id)
-        self.drain_log.write(self.spark.range(1).select(F.current_timestamp().alias("drained_at_utc")), batch_id)
+        std = std.withColumn("run_id", F.when(passed, F.lit(REPROCESS_RUN)).otherwise(F.col("run_id")))
+        std = std.withColumn("quarantine_reason", F.when(~passed, F.col("origin.quarantine_reason"))).persist()
+        try:
+            written = self.apply_standardized(std, batch_id)
+            self.rejects.drained(self._drain_account(std, batch_id), batch_id)
+        finally:
+            std.unpersist()
         return written
 
+    def _drain_account(self, std: DataFrame, batch_id: int) -> DataFrame:
+        """Per origin of the drained rejects: how many there were, and how many are now in Silver, beaten by another delivery, or left."""
+        promoted = self.silver_log.batch(batch_id).where(~F.col(SUPERSEDED)).select("transaction_id", F.col("delivery_rank").alias("stored_rank"))
+        passed = std.where("quarantine_reason IS NULL").select("transaction_id", "delivery_rank", "origin")
+        same = passed.join(promoted, "transaction_id").where(F.col("delivery_rank") == F.col("stored_rank"))
+        one_each = same.groupBy("transaction_id").agg(F.min("origin").alias("origin"))  # of identical records one is in Silver
+        counts = std.groupBy("origin").agg(F.count(F.lit(1)).alias("stored_rows"), F.count("quarantine_reason").alias("remaining_rows"))
+        counts = counts.select(F.struct("*").alias("all")).join(
+            one_each.groupBy("origin").agg(F.count(F.lit(1)).alias("promoted")), F.col("all.origin").eqNullSafe(F.col("origin")), "left"
+        )
+        promoted_rows = F.coalesce("promoted", F.lit(0))
+        return counts.select(
+            "all.origin.*",
+            "all.stored_rows",
+            promoted_rows.alias("promoted_rows"),
+            (F.col("all.stored_rows") - F.col("all.remaining_rows") - promoted_rows).alias("superseded_rows"),
+            "all.remaining_rows",
+        )
+
+    def last_drain(self) -> DataFrame:
+        """The account of the last drain by ``layer``, ``run_id`` and ``quarantine_reason`` of the rejects."""
+        return self.rejects.last_account()
+
     def _held(self, winners: DataFrame, batch_id: int) -> DataFrame | None:
         """Date and rank of the stored rows that share their id with a winner; None before the first batch."""
         if not self.silver_log.exists():
@@ -240,12 +291,14 @@ class TransactionLake:
         try:
             stamp = F.current_timestamp()
             changes = self._changes(winners, held).withColumn("silver_updated_at_utc", stamp)
+            added = [F.col(c) if c in std.columns else F.lit(None).cast("string").alias(c) for c in self.added_columns]
             self.silver_log.write(
                 changes.select(
                     *SILVER_COLUMNS,
+                    *added,
                     "delivery_rank",
                     SUPERSEDED,
-                    F.to_date(stamp).cast("string").alias("silver_ingest_date"),
+                    self._ingest_date(batch_id).alias("silver_ingest_date"),
                     event_month().alias("event_month"),
                 ),
                 batch_id,
@@ -262,7 +315,7 @@ class TransactionLake:
                 "quarantine_reason",
                 stamp.alias("quarantined_at_utc"),
             )
-            self.quarantine_log.write(rejects, batch_id)
+            self.rejects.write(rejects, batch_id)
             rows_written = self._refresh_marts(batch_id) if self.marts else {}
             if self.marts:
                 self.results_log.write(self._build_results(std, held, batch_id, build), batch_id)
@@ -273,6 +326,11 @@ class TransactionLake:
                 held.unpersist()
         return {ROW_COUNTS.get(name, name): rows for name, rows in rows_written.items()}
 
+    def _ingest_date(self, batch_id: int) -> Column:
+        """Today, or the day of a batch's first attempt: a retry after midnight must rewrite the same partitions."""
+        before = self.silver_log.batch(batch_id).agg(F.min("silver_ingest_date")).first()[0] if self.silver_log.has_batch(batch_id) else None
+        return F.lit(before) if before else F.current_date().cast("string")
+
     def _refresh_marts(self, batch_id: int) -> dict[str, int]:
         """Recompute every mart on the event dates that the batch wrote to; returns the rows written per mart."""
         touched = self.silver_log.batch(batch_id).select("event_date").distinct()
@@ -395,6 +453,35 @@ def incremental_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.mart("fct_fraud_signals")
 
 
+def silver_log_compaction(spark: SparkSession, data_dir: str, since: str = REFRESH_FROM) -> DataFrame:
+    """Rows and amounts per table and event date, read from rebased logs and again after the later runs were applied to them."""
+    bronze = presets.bronze_transactions(spark, data_dir)
+    lake = TransactionLake.fresh(spark)
+    lake.apply(bronze.where(F.col("bronze_ingest_date") < since), 0)
+    rebased = lake.compacted(0)
+    before = _rows_and_amounts(rebased, 0)
+    rebased.apply(bronze.where(F.col("bronze_ingest_date") >= since), 1)
+    sides = [df.withColumn("side", F.lit(side)) for df, side in ((before, "compacted"), (_rows_and_amounts(rebased, 1), "final"))]
+    value = lambda column, side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col(column))), F.lit(0))
+    return sides[0].union(sides[1]).groupBy("table_name", "event_date").agg(
+        *[value(c, side).cast(t).alias(f"{side}_{c}") for side in ("compacted", "final") for c, t in (("rows", "long"), ("amount", "decimal(38,2)"))]
+    )
+
+
+def _rows_and_amounts(lake: TransactionLake, upto: int) -> DataFrame:
+    """``table_name, event_date, rows, amount`` of Silver and both Gold tables as of batch ``upto``."""
+    tables = {
+        "silver_transactions": (lake.silver(upto), "amount"),
+        "daily_customer_metrics": (lake.mart("daily_customer_metrics", upto), "gross_amount"),
+        "account_risk_metrics": (lake.mart("account_risk_metrics", upto), "chargeback_amount"),
+    }
+    parts = [
+        df.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).cast("decimal(38,2)").alias("amount")).select(F.lit(name).alias("table_name"), "*")
+        for name, (df, amount) in tables.items()
+    ]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def gold_build_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest date of the Bronze history: the event dates that its build touched, and the Gold rows it wrote.
 

@@ -70,11 +70,15 @@ class BatchLog:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(jpath))
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch has written rows; one without rows has no folder."""
+        return self._has(f"{self.root}/{BATCH}={batch_id}")
+
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; only its own folder is listed."""
         folder = f"{self.root}/{BATCH}={batch_id}"
         schema = declared(self.spark, self.root)
-        if not schema or not self._has(folder):  # a batch without rows has no folder
+        if not schema or not self.has_batch(batch_id):
             return self.read().where(F.col(BATCH) == F.lit(batch_id))
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(folder)
 

@@ -46,6 +46,11 @@ def data_dir() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return os.path.join(_data_root(), "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(_data_root(), "odd")
