@@ -35,6 +35,32 @@ def compact(
     )
 
 
+def partition_files(spark: SparkSession, root: str, partition_col: str) -> DataFrame:
+    """Each partition of a stored table with its number of files and their mean size, from the list of files alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(root)
+    name = F.url_decode(F.replace(F.regexp_extract("path", f"/{partition_col}=([^/]+)/", 1), F.lit("+"), F.lit("%2B")))
+    return files.groupBy(name.alias(partition_col)).agg(F.count(F.lit(1)).alias("files"), F.avg("length").alias("mean_bytes"))
+
+
+def compact_small_files(
+    spark: SparkSession, root: str, out_path: str, partition_col: str, small_bytes: int = 64 << 20, least_files: int = 4
+) -> DataFrame:
+    """Rewrite only the partitions that have ``least_files`` or more files of less than ``small_bytes`` on average.
+
+    The rewritten partitions go to ``out_path`` and ``root`` stays as it is. Returns each rewritten partition with its files before and after;
+    a reader takes these partitions from ``out_path`` and all others from ``root``.
+    """
+    files = partition_files(spark, root, partition_col)
+    crowded = files.where((F.col("files") >= least_files) & (F.col("mean_bytes") < small_bytes)).select(partition_col, F.col("files").alias("files_before"))
+    names = [row[0] for row in crowded.select(partition_col).collect()]  # one name for each partition to rewrite
+    table = spark.read.option("spark.sql.sources.partitionColumnTypeInference.enabled", "false").parquet(root)
+    compact(table.where(F.col(partition_col).cast("string").isin(names)), out_path, [partition_col])
+    if not names:
+        return crowded.withColumn("files_after", F.lit(0).cast("long"))
+    after = partition_files(spark, out_path, partition_col).select(partition_col, F.col("files").alias("files_after"))
+    return crowded.join(after, partition_col)
+
+
 def file_counts(spark: SparkSession, path: str, partition_col: str | None = None) -> DataFrame:
     """Number of data files (per partition when ``partition_col`` is given), from file metadata."""
     files = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file_path"), *([partition_col] if partition_col else []))
@@ -43,16 +69,34 @@ def file_counts(spark: SparkSession, path: str, partition_col: str | None = None
     return files.agg(F.count_distinct("file_path").alias("file_count"))
 
 
-def _range_bucket(df: DataFrame, col: str, buckets: int) -> Column:
-    """Order-preserving bucket of ``col`` in ``[0, buckets)``, balanced over the rows.
+#: Rows that range boundaries are taken from.
+SAMPLED = 20_000
+
+
+def range_bounds(df: DataFrame, columns: Sequence[str], buckets: int, sampled: int = SAMPLED) -> dict[str, list]:
+    """Values that cut each column into up to ``buckets`` ranges of about as many rows, from one pass for all columns.
 
-    Only this one column is range-partitioned to find the boundaries, at
-    most ``buckets`` values; the rows themselves stay where they are.
+    Every task keeps its rows with the smallest random numbers, and the smallest of all are an even sample of the table. Only these
+    ``sampled`` rows reach the driver, however large the table is.
     """
-    ranged = df.select(col).where(F.col(col).isNotNull()).repartitionByRange(buckets, col)
-    lowest = ranged.groupBy(F.spark_partition_id()).agg(F.min(col).alias("low")).collect()
-    bounds = sorted({r.low for r in lowest})[1:]
-    return reduce(lambda a, b: a + b, [F.when(F.col(col) >= F.lit(x), 1).otherwise(0) for x in bounds], F.lit(0))
+    rows = df.select(*columns).orderBy(F.rand(7)).limit(sampled).collect()
+    bounds = {}
+    for c in columns:
+        values = sorted(row[c] for row in rows if row[c] is not None)
+        bounds[c] = sorted({values[i * len(values) // buckets] for i in range(1, buckets)}) if values else []
+    return bounds
+
+
+def _range_of(column: Column, bounds: Sequence) -> Column:
+    """The number of ``bounds`` that are not above ``column``, found by halving; 0 for NULL."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(column >= F.lit(bounds[middle]), search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(bounds))
 
 
 def interleave_bits(columns: Sequence[Column], bits: int) -> Column:
@@ -72,9 +116,10 @@ def zorder(df: DataFrame, columns: Sequence[str], files: int | None = None, bits
     Each column is mapped to a balanced range bucket (``2**bits`` buckets),
     the bucket ids are bit-interleaved into a Z-value so no column
     dominates, and one exchange range-partitions and sorts the rows on it.
-    Without ``files`` the output is cut by size.
+    Without ``files`` the output is cut by size. ``df`` is read three times, so it should be a stored table.
     """
-    zvalue = interleave_bits([_range_bucket(df, c, 1 << bits) for c in columns], bits)
+    bounds = range_bounds(df, columns, 1 << bits)
+    zvalue = interleave_bits([_range_of(F.col(c), bounds[c]) for c in columns], bits)
     ranged = df.withColumn("__zvalue", zvalue).repartitionByRange(*([files] if files else []), "__zvalue", *columns)
     return ranged.sortWithinPartitions("__zvalue", *columns).drop("__zvalue")
 
@@ -87,6 +132,10 @@ def file_ranges(spark: SparkSession, path: str, columns: Sequence[str]) -> DataF
     return spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file_path")).agg(*aggs)
 
 
+#: Bytes of a filter for some seven million keys, more than a row group of text keys holds.
+LARGEST_FILTER = 8 << 20
+
+
 def write_with_bloom_filters(
     df: DataFrame, out_path: str, columns: Sequence[str], fpp: float = 0.01, files: int | None = None
 ) -> None:
@@ -94,17 +143,17 @@ def write_with_bloom_filters(
 
     Parquet writes a bloom filter only for columns that are not dictionary
     encoded, so dictionary encoding is switched off for exactly these
-    columns. Filters are sized from a HyperLogLog estimate of the distinct
-    keys (one extra aggregate), so they stay small and keep ``fpp``.
+    columns. While a row group is written, filters of several sizes fill up
+    side by side, and the smallest that keeps ``fpp`` for the keys of that
+    row group is stored.
     """
-    estimates = df.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
     writer = df.repartition(files) if files else df
-    w = writer.write.mode("errorifexists")
+    w = writer.write.mode("errorifexists").option("parquet.bloom.filter.max.bytes", str(LARGEST_FILTER))
+    w = w.option("parquet.bloom.filter.adaptive.enabled", "true")
     for c in columns:
-        ndv = max(int(estimates[c] or 1), 1)
         w = (
             w.option(f"parquet.bloom.filter.enabled#{c}", "true")
-            .option(f"parquet.bloom.filter.expected.ndv#{c}", str(ndv))
+            .option(f"parquet.bloom.filter.candidates.number#{c}", "12")
             .option(f"parquet.bloom.filter.fpp#{c}", str(fpp))
             .option(f"parquet.enable.dictionary#{c}", "false")
         )

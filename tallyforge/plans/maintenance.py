@@ -10,7 +10,8 @@ from tallyforge.operators import layout
 from tallyforge.plans.customers import customer_feed
 from tallyforge.plans.events import device_events
 from tallyforge.plans.silver import SILVER_SQL
-from tallyforge.sinks.lake import shared_root
+from tallyforge.sinks.lake import Lake, shared_root
+from tallyforge.sinks.schema_file import declare
 
 CLUSTER_COLUMNS = ["customer_id", "event_date"]
 BLOOM_COLUMNS = ["transaction_id", "account_id"]
@@ -46,8 +47,10 @@ def compaction_report(spark: SparkSession, before: DataFrame, out_path: str, tab
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze table read back from a compacted copy partitioned by ingest date."""
     bronze = presets.bronze_transactions(spark, data_dir)
-    out = f"{shared_root(spark, 'compact')}/{presets.TRANSACTIONS}"
+    lake = Lake.fresh(spark, "compact")
+    out = lake.path(presets.TRANSACTIONS)
     copy = compact_table(bronze, out, "bronze_ingest_date")
+    lake.append(compaction_report(spark, bronze, out, presets.TRANSACTIONS, "bronze_ingest_date"), "compaction_report")
     return copy.select(*bronze.columns)
 
 
@@ -56,14 +59,17 @@ def zorder_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = presets.silver_transactions(spark, data_dir).select(
         "transaction_id", "customer_id", "account_id", "amount", "status", "event_date", "risk_score"
     )
-    out = f"{shared_root(spark, 'zorder')}/silver"
-    layout.zorder(silver, CLUSTER_COLUMNS).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return clustered_copy(silver, Lake.fresh(spark, "zorder")).read("silver_clustered")
 
 
-def zorder_file_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """Per-file min and max of the clustering columns of a clustered copy."""
-    return layout.file_ranges(spark, path, CLUSTER_COLUMNS)
+def clustered_copy(silver: DataFrame, lake: Lake) -> Lake:
+    """Store ``silver`` once, cluster that copy into ``silver_clustered``, and record what each of its files covers in ``file_ranges``."""
+    lake.append(silver, "silver")
+    out = lake.path("silver_clustered")
+    layout.zorder(lake.read("silver"), CLUSTER_COLUMNS).write.mode("errorifexists").parquet(out)
+    declare(lake.spark, out, silver.schema)
+    lake.append(layout.file_ranges(lake.spark, out, CLUSTER_COLUMNS), "file_ranges")
+    return lake
 
 
 def bloom_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,16 +168,6 @@ def customer_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_transactions(spark, data_dir)
 
 
-def fct_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per merchant category with its surrogate key."""
-    return daily_revenue(presets.silver_transactions(spark, data_dir))
-
-
-def fct_fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily per-account negative outcomes and mean risk with a surrogate key."""
-    return fraud_signals(flag_risk(presets.silver_transactions(spark, data_dir)))
-
-
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customer, segment and country among customers who transacted."""
     return customer_dimension(presets.silver_transactions(spark, data_dir), known_customers(spark, data_dir))

@@ -7,8 +7,11 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from tallyforge import presets
 from tallyforge.plans import bronze
+from tallyforge.plans.silver import CANONICAL_COLUMNS, STANDARDIZED_SQL
 from tallyforge.sources.json_lines import CONTRACT_ORDER, CONTRACT_REQUIRED
+from tests.compare import assert_same_rows
 
 
 def _as_text(v):
@@ -151,3 +154,50 @@ def test_quarantine_aging(spark, duck, data_dir, messages):
     got = out.where("layer = 'bronze'").collect()
     assert sum(r.row_count for r in got) == len(bad)
     assert min(r.oldest_ingest_date for r in got) == min(m["ingest_date"] for m in bad)
+
+
+def test_conformed_messages_have_every_canonical_column(spark):
+    # Made-up messages: an absent field reads NULL, an extra one is kept, a line that is no object is left out.
+    values = ['{"transaction_id": "t", "amount": 5, "extra": true}', "PING", '{"transaction_id": null}']
+    messages = spark.createDataFrame(list(enumerate(values)), "msg_offset long, value string")
+    rows = {r.msg_offset: r.asDict() for r in bronze.conformed_messages(messages).collect()}
+    assert set(rows) == {0, 2} and list(rows[0]) == ["msg_offset", *CANONICAL_COLUMNS, "extra"]
+    assert {k: v for k, v in rows[0].items() if v is not None} == {"msg_offset": 0, "transaction_id": "t", "amount": "5", "extra": "true"}
+    assert {k for k, v in rows[2].items() if v is not None} == {"msg_offset"}
+
+
+def test_quarantine_summary_counts_every_reject(spark, duck, data_dir):
+    got = {(r.layer, r.run_id, r.quarantine_reason): r.row_count for r in bronze.quarantine_summary(spark, data_dir).collect()}
+    want = {}
+    for run, value in duck.execute("SELECT run_id, value FROM txn_messages").fetchall():
+        try:
+            readable = isinstance(json.loads(value), dict)
+        except ValueError:
+            readable = False
+        if not readable:
+            want["bronze", run, "invalid_payload"] = want.get(("bronze", run, "invalid_payload"), 0) + 1
+    silver = f"SELECT run_id, quarantine_reason, count(*) FROM ({STANDARDIZED_SQL}) s WHERE quarantine_reason IS NOT NULL GROUP BY ALL"
+    want.update({("silver", run, reason): n for run, reason, n in duck.execute(silver).fetchall()})
+    assert got == want
+
+
+def test_quality_metrics_agree_with_the_suites(spark, small_dir):
+    from tallyforge.plans import quality
+
+    rules = quality.dq_suite(spark, small_dir).collect()
+    got = {r.layer: (r.run_id, r.passed, r.result_count) for r in quality.dq_metrics(spark, small_dir).collect()}
+    assert got == {s: ("manual", all(r.passed for r in rules if r.suite == s), sum(r.suite == s for r in rules)) for s in {r.suite for r in rules}}
+
+
+def test_dated_backfill_takes_only_its_range(spark, small_dir):
+    from tallyforge.plans import gold, incremental, topic
+    from tallyforge.plans.silver import latest_valid, standardize_transactions
+
+    lake = incremental.backfill_range(spark, small_dir, "2026-03-21", "2026-03-25", {"daily_customer_metrics": gold.daily_customer_metrics_of})
+    history = presets.bronze_transactions(spark, small_dir)
+    load = topic.TopicLoad(lake, {f.name: f.dataType for f in history.schema.fields})
+    messages = bronze.transaction_messages(spark, small_dir).where("ingest_date BETWEEN '2026-03-21' AND '2026-03-25'")
+    new = standardize_transactions(load.decoded(messages), presets.AS_OF, rank=topic.message_rank)
+    expected = latest_valid(standardize_transactions(history, presets.AS_OF).unionByName(new, allowMissingColumns=True))
+    assert new.count() > 0
+    assert_same_rows(lake.mart("daily_customer_metrics"), gold.daily_customer_metrics_of(expected).collect())

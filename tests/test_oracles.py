@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tallyforge.plans import customers, events, field_checks, gold, marts, quality, reports
+from tallyforge.plans import customers, events, facts, field_checks, gold, marts, quality, reports
 
 CASES = [
     (field_checks.clean_fields, field_checks.CLEANED_FIELDS_SQL),
@@ -37,8 +37,8 @@ MORE = [
     (marts.risk_flags, marts.RISK_FLAGS_SQL),
     (marts.surrogate_keys, marts.REVENUE_KEYS_SQL),
     (marts.customer_enrich, marts.CUSTOMER_ENRICH_SQL),
-    (marts.fct_daily_revenue, marts.DAILY_REVENUE_SQL),
-    (marts.fct_fraud_signals, marts.FRAUD_SIGNALS_SQL),
+    (facts.fct_daily_revenue, marts.DAILY_REVENUE_SQL),
+    (facts.fct_fraud_signals, marts.FRAUD_SIGNALS_SQL),
     (marts.dim_customers, marts.DIM_CUSTOMERS_SQL),
     (marts.dim_accounts, marts.DIM_ACCOUNTS_SQL),
 ]
