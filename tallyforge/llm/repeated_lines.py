@@ -14,6 +14,8 @@ from tallyforge.llm.staging import documents, stored
 
 #: Sentences inside a longer line count together with their neighbours until they have so many bytes; shorter ones recur by nature.
 LEAST_BYTES = 32
+#: A line is common if it makes up more than one in so many of all lines and passages.
+COMMON = 4096
 #: The end of a sentence with the white space after it; scripts without spaces need none.
 SENTENCE_END = re.compile(r"""[.!?…]+["'”’»)\]]*\s+|[。！？｡]+["”’」』）]*\s*""")
 
@@ -106,14 +108,19 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     units = stored(texts.select("doc_id", "text_key", "text").mapInArrow(_lines, _UNITS), "lines")
-    repeated = (
+    repeated = stored(
         units.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "text_key", "start")).alias("first"), F.count("*").alias("times"))
-        .filter("times > 1")
-        .select("digest", "first")
+        .filter("times > 1"),
+        "repeated-lines",
     )
+    # Fewer than COMMON lines can each make up that share of all, so every task gets them; the others are spread by their digests.
+    common = F.col("times") > units.count() / COMMON
+    everywhere = F.broadcast(repeated.filter(common).drop("times"))
+    elsewhere = units.join(everywhere, "digest", "left_anti").join(repeated.filter(~common).drop("times"), "digest")
     removed = (
-        units.join(repeated, "digest")
+        units.join(everywhere, "digest")
+        .unionByName(elsewhere)
         .filter(F.struct("doc_id", "text_key", "start") != F.col("first"))
         .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
