@@ -44,6 +44,8 @@ def encoding(path: str) -> tiktoken.Encoding:
 
 def encoded(text: str, vocabulary: tiktoken.Encoding) -> np.ndarray:
     """The tokens of a text of any length."""
+    if len(text) < 100_000:
+        return np.array(vocabulary.encode_ordinary(text), dtype=np.int32)
     cuts = [0, *(run.end() for run in _ENDLESS.finditer(text)), len(text)]
     return np.concatenate([vocabulary.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])]).astype(np.int32)
 
