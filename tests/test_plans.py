@@ -13,11 +13,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def full_revenue(spark, data_dir):
+    return marts.daily_revenue(presets.silver_transactions(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     "job",
     [
         gold.daily_customer_metrics,
-        marts.fct_daily_revenue,
+        full_revenue,
         reports.login_before_transaction,
         reports.revenue_by_historical_segment,
         reports.correction_audit,
