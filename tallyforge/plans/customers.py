@@ -9,6 +9,7 @@ from tallyforge import presets
 from tallyforge.functions.text import blank
 from tallyforge.operators.latest import latest_per_key
 from tallyforge.operators.months import ingest_months, rows_of_month
+from tallyforge.operators.periods import unchanged_periods
 from tallyforge.operators.rules import first_failing_rule
 from tallyforge.sinks.batch_log import BATCH, BatchLog
 from tallyforge.sinks.feed_table import FeedTable
@@ -81,18 +82,8 @@ def _last_per_instant(valid: DataFrame) -> DataFrame:
 
 
 def _history_of(per_instant: DataFrame) -> DataFrame:
-    w = Window.partitionBy("customer_id").orderBy("bronze_ingested_at_utc")
-    prev = F.lag(F.struct("segment", "country_code")).over(w)
-    starts = per_instant.withColumn("__prev", prev).where(
-        F.col("__prev").isNull() | ~F.col("__prev").eqNullSafe(F.struct("segment", "country_code"))
-    )
-    return starts.select(
-        "customer_id",
-        F.col("segment").alias("customer_segment"),
-        "country_code",
-        F.col("bronze_ingested_at_utc").alias("valid_from"),
-        F.lead("bronze_ingested_at_utc").over(w).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    periods = unchanged_periods(per_instant, "customer_id", "bronze_ingested_at_utc", ["segment", "country_code"])
+    return periods.withColumnRenamed("segment", "customer_segment")
 
 
 class SegmentSnapshot:

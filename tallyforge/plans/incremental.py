@@ -69,6 +69,9 @@ MART_KEYS = {"daily_customer_metrics": "customer_id", "account_risk_metrics": "a
 # Log column: the transaction left this event date for another one.
 SUPERSEDED = "superseded"
 
+# Log column: the batch of the last withdrawal that changed the transaction, 0 without one. Rows of an earlier generation don't count any more.
+GENERATION = "generation"
+
 # The run that repaired rejects are promoted under.
 REPROCESS_RUN = "manual-reprocess"
 
@@ -136,16 +139,22 @@ class TransactionLake:
         """Silver as of batch ``upto``: newest version per transaction id."""
         if not self.silver_log.exists():
             return None
-        rows = self._log(upto).where(~F.col(SUPERSEDED))
-        return current_versions(rows, ["transaction_id"], [F.col("delivery_rank")]).drop(BATCH, SUPERSEDED, "event_month")
+        newest = self._newest(self._log(upto)).where(~F.col(SUPERSEDED))
+        return newest.drop(BATCH, SUPERSEDED, GENERATION, "event_month")
+
+    @staticmethod
+    def _newest(log: DataFrame) -> DataFrame:
+        """The current log row of each transaction; one that a withdrawal removed has a mark without a rank instead."""
+        rows = log.where(~F.col(SUPERSEDED) | F.col("delivery_rank").isNull())
+        return current_versions(rows, ["transaction_id"], [F.col(GENERATION), F.col("delivery_rank")])
 
     def silver_on_dates(self, dates: list[str], upto: int | None = None) -> DataFrame:
         """Silver rows of the given event dates (``yyyy-MM-dd``), read from the partitions of their months only."""
         months = sorted({date[:7] for date in dates})
         on_dates = F.col("event_date").isin([F.to_date(F.lit(date)) for date in dates])
         rows = self._log(upto).where(F.col("event_month").isin(months) & on_dates)
-        newest = current_versions(rows, ["event_date", "transaction_id"], [F.col("delivery_rank")])
-        return newest.where(~F.col(SUPERSEDED)).drop(BATCH, SUPERSEDED, "event_month")
+        newest = current_versions(rows, ["event_date", "transaction_id"], [F.col(GENERATION), F.col("delivery_rank")])
+        return newest.where(~F.col(SUPERSEDED)).drop(BATCH, SUPERSEDED, GENERATION, "event_month")
 
     def quarantine(self, upto: int | None = None) -> DataFrame:
         """Rejected deliveries still waiting for repair, as of batch ``upto``."""
@@ -170,7 +179,7 @@ class TransactionLake:
         ``batch_id`` must be at least the last applied batch. A table that reads differently from its new log is an error.
         """
         new = TransactionLake(self.spark, root or shared_root(self.spark, "pipeline"), self.marts, self.as_of, self.late_days)
-        new.silver_log.write(self.silver().withColumns({SUPERSEDED: F.lit(False), "event_month": event_month()}), batch_id)
+        new.silver_log.write(self.silver().withColumns({SUPERSEDED: F.lit(False), GENERATION: F.lit(0).cast("long"), "event_month": event_month()}), batch_id)
         new.added_columns = list(self.added_columns)
         new.rejects.write(self.quarantine(), batch_id)
         for name in self.marts:
@@ -263,22 +272,26 @@ class TransactionLake:
         """Date and rank of the stored rows that share their id with a winner; None before the first batch."""
         if not self.silver_log.exists():
             return None
-        log = self._log(batch_id - 1).where(~F.col(SUPERSEDED)).select("transaction_id", "event_date", "delivery_rank", BATCH)
+        log = self._log(batch_id - 1).select("transaction_id", "event_date", "delivery_rank", SUPERSEDED, GENERATION, BATCH)
         same_ids = log.join(winners.select("transaction_id"), "transaction_id", "left_semi")
-        return current_versions(same_ids, ["transaction_id"], [F.col("delivery_rank")]).select(
-            "transaction_id", F.col("event_date").alias("stored_date"), F.col("delivery_rank").alias("stored_rank")
+        return self._newest(same_ids).select(
+            "transaction_id",
+            F.when(~F.col(SUPERSEDED), F.col("event_date")).alias("stored_date"),
+            F.col("delivery_rank").alias("stored_rank"),
+            GENERATION,
         ).persist()
 
     def _changes(self, winners: DataFrame, stored: DataFrame | None) -> DataFrame:
         """The log rows of a batch: winners not older than the stored row, and marks on the dates they left."""
         if stored is None:
-            return winners.withColumn(SUPERSEDED, F.lit(False))
+            return winners.withColumns({SUPERSEDED: F.lit(False), GENERATION: F.lit(0).cast("long")})
         newer = F.col("stored_rank").isNull() | (F.col("delivery_rank") >= F.col("stored_rank"))
         moved = F.col("stored_date") != F.col("event_date")
         marks = F.when(moved, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
         return (
             winners.join(stored, "transaction_id", "left")
             .where(newer)
+            .withColumn(GENERATION, F.coalesce(GENERATION, F.lit(0).cast("long")))
             .withColumn(SUPERSEDED, F.explode(marks))
             .withColumn("event_date", F.when(F.col(SUPERSEDED), F.col("stored_date")).otherwise(F.col("event_date")))
         )
@@ -290,19 +303,7 @@ class TransactionLake:
         held = self._held(winners, batch_id)
         try:
             stamp = F.current_timestamp()
-            changes = self._changes(winners, held).withColumn("silver_updated_at_utc", stamp)
-            added = [F.col(c) if c in std.columns else F.lit(None).cast("string").alias(c) for c in self.added_columns]
-            self.silver_log.write(
-                changes.select(
-                    *SILVER_COLUMNS,
-                    *added,
-                    "delivery_rank",
-                    SUPERSEDED,
-                    self._ingest_date(batch_id).alias("silver_ingest_date"),
-                    event_month().alias("event_month"),
-                ),
-                batch_id,
-            )
+            self._write_silver(self._changes(winners, held), batch_id)
             rejects = rejected_rows(std).select(
                 F.col("delivery_rank.payload.*"),
                 "merchant_region",
@@ -326,6 +327,50 @@ class TransactionLake:
                 held.unpersist()
         return {ROW_COUNTS.get(name, name): rows for name, rows in rows_written.items()}
 
+    def _write_silver(self, changes: DataFrame, batch_id: int) -> None:
+        added = [F.col(c) if c in changes.columns else F.lit(None).cast("string").alias(c) for c in self.added_columns]
+        self.silver_log.write(
+            changes.withColumn("silver_updated_at_utc", F.current_timestamp()).select(
+                *SILVER_COLUMNS,
+                *added,
+                "delivery_rank",
+                SUPERSEDED,
+                GENERATION,
+                self._ingest_date(batch_id).alias("silver_ingest_date"),
+                event_month().alias("event_month"),
+            ),
+            batch_id,
+        )
+
+    def withdraw(self, ingest_date: str, remaining: DataFrame, batch_id: int, rank: Callable[[], Column] | None = None) -> dict[str, int]:
+        """Undo the deliveries of one ingest date, as batch ``batch_id``; ``remaining`` is the Bronze table without them.
+
+        A transaction whose current row came that day gets its newest valid delivery of the other days back, or leaves Silver if there is
+        none. The day's rejects leave the quarantine, and the marts are rebuilt on every event date that lost or regained a transaction.
+        Later deliveries are merged as usual, so a corrected day may be loaded again.
+        """
+        of_day = F.col("bronze_ingest_date").eqNullSafe(F.lit(ingest_date))
+        current = self._newest(self._log(batch_id - 1)).where(~F.col(SUPERSEDED) & of_day)
+        lost = current.select("transaction_id", F.col("event_date").alias("stored_date")).persist()
+        try:
+            std = standardize_transactions(remaining, self.as_of, self.late_days, rank)
+            next_best = latest_valid(std.join(lost, "transaction_id", "left_semi"))
+            moved = F.col("stored_date") != F.col("event_date")
+            marks = F.when(F.col("event_date").isNull(), F.array(F.lit(True))).when(moved, F.array(F.lit(False), F.lit(True)))
+            changes = lost.join(next_best, "transaction_id", "left").withColumn(SUPERSEDED, F.explode(F.coalesce(marks, F.array(F.lit(False)))))
+            self._write_silver(
+                changes.withColumns({
+                    "event_date": F.when(F.col(SUPERSEDED), F.col("stored_date")).otherwise(F.col("event_date")),
+                    "delivery_rank": F.when(~F.col(SUPERSEDED), F.col("delivery_rank")),
+                    GENERATION: F.lit(batch_id).cast("long"),
+                }),
+                batch_id,
+            )
+        finally:
+            lost.unpersist()
+        self.rejects.restart(self.quarantine(batch_id - 1).where(~of_day), batch_id)
+        return {ROW_COUNTS.get(name, name): rows for name, rows in self._refresh_marts(batch_id).items()}
+
     def _ingest_date(self, batch_id: int) -> Column:
         """Today, or the day of a batch's first attempt: a retry after midnight must rewrite the same partitions."""
         before = self.silver_log.batch(batch_id).agg(F.min("silver_ingest_date")).first()[0] if self.silver_log.has_batch(batch_id) else None
@@ -350,7 +395,7 @@ class TransactionLake:
         rows = std.where(F.col("quarantine_reason").isNull()).select(F.col(build).alias("__build"), *columns)
         stored = None
         if held is not None:
-            dates = rows.select("event_date").union(held.select("stored_date")).distinct()
+            dates = rows.select("event_date").union(held.select("stored_date")).where("event_date IS NOT NULL").distinct()
             stored = self.silver_on_dates([str(row.event_date) for row in dates.collect()], batch_id - 1)
         current = current_rows(rows, ["transaction_id"], "delivery_rank", "__build", stored)
         results = groups_after_builds(current, ["transaction_id"], "event_date", keys)

@@ -9,6 +9,8 @@ pages), never by walking pages one at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +41,13 @@ def feed_ends(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per element of ``data`` on the kept pages: feed, page, position and record fields."""
+def flatten_pages(pages: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per element of ``data`` on the kept pages: feed, page, position, record fields and the ``carried`` page columns."""
     unique = pages.where(F.col("page") >= F.lit(1)).dropDuplicates(["feed", "page"])
     kept = unique.join(feed_ends(unique), "feed").where(F.col("page") < F.col("end_page"))
     data = F.from_json(F.col("body"), PAGE_SCHEMA)["data"]
-    return kept.select("feed", "page", F.posexplode(data).alias("position", "record")).select(
-        "feed", "page", F.col("position").cast("int").alias("position"), *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS]
+    return kept.select("feed", "page", *carried, F.posexplode(data).alias("position", "record")).select(
+        "feed", "page", F.col("position").cast("int").alias("position"), *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS], *carried
     )
 
 
