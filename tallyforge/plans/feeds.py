@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyforge import presets
 from tallyforge.operators.latest import latest_per_key
-from tallyforge.plans.customers import SegmentSnapshot, customer_feed, customer_table, standardize_customers
+from tallyforge.plans.customers import CUSTOMER_COLUMNS, SegmentSnapshot, customer_feed, customer_table, standardize_customers
 from tallyforge.plans.events import device_events, event_table, standardize_events
+from tallyforge.sinks.feed_table import FeedTable
 from tallyforge.sinks.lake import shared_root
 from tallyforge.sources.api_pages import flatten_pages
 from tallyforge.sources.contracts import CONTRACTS, missing_fields
@@ -54,6 +55,42 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return latest_per_key(pages, ["feed", "page"], [F.col("fetched_at"), F.col("body")])
 
 
+def api_customer_records(pages: DataFrame) -> DataFrame:
+    """The customers on fetched API pages as records of the customer feed: loaded when their page was fetched, from the file of their export."""
+    records = flatten_pages(latest_pages(pages), ["fetched_at"])
+    return records.withColumnsRenamed({"fetched_at": "bronze_ingested_at_utc", "feed": "source_file"}).withColumn("run_id", F.lit(None).cast("string"))
+
+
+class CustomerSources:
+    """The stored customers and their segment history, fed from several sources whose records may come late."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        version = ["bronze_ingested_at_utc", "source_file", "record_id"]
+        self.customers = FeedTable(spark, f"{root}/customers", "customer_id", version, [*CUSTOMER_COLUMNS, "source_name"])
+        self.history = SegmentSnapshot(spark, f"{root}/customer_history")
+
+    def merge(self, records: DataFrame, source: str, batch_id: int) -> None:
+        std = standardize_customers(records).withColumn("source_name", F.lit(source))
+        self.customers.merge(std, batch_id, ["customer_id", "record_id", "source_name"])
+        self.history.merge(std, batch_id)
+
+    def current(self) -> DataFrame:
+        """Each customer's current version, where it came from, and how many rows their history has."""
+        rows = self.history.current().groupBy("customer_id").agg(F.count(F.lit(1)).alias("history_rows"))
+        return self.customers.current().join(rows, "customer_id").select(
+            "customer_id", "full_name", "segment", "country_code", "email", "record_id", "source_name",
+            F.col("bronze_ingested_at_utc").alias("updated_at_utc"), "history_rows",
+        )
+
+
+def customer_api_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers after the records of the API were merged into those of the feed, though many are older than what is stored."""
+    sources = CustomerSources(spark, shared_root(spark, "customer-sources"))
+    sources.merge(customer_feed(spark, data_dir), presets.CUSTOMER_FEED, 0)
+    sources.merge(api_customer_records(read_table(spark, data_dir, presets.API_PAGES)), presets.API_PAGES, 1)
+    return sources.current()
+
+
 def _columns(df: DataFrame) -> dict[str, Column]:
     return {c: F.col(c) for c in df.columns}
 
