@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tallyforge import presets
@@ -54,3 +56,11 @@ def test_run_filter_is_pushed_into_the_scan(spark, data_dir):
     plan = _plan(bronze.select_run(presets.bronze_transactions(spark, data_dir), "20260101000000"))
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id,20260101000000)]" in plan
 
+
+
+def test_cleaned_transactions_compile_to_native_code(spark, data_dir, capsys):
+    """The JVM only compiles methods of up to 8000 bytes; longer ones are interpreted, which is several times slower."""
+    std = presets.standardized_transactions(spark, data_dir)
+    std.where("quarantine_reason IS NULL").select("event_date", "transaction_id").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
