@@ -8,7 +8,8 @@ import pytest
 
 from tallyforge import presets
 from tallyforge.operators.quality import Rule, evaluate_rules
-from tallyforge.plans import bronze, field_checks, gold, marts, quality, reports
+from tallyforge.operators.versions import current_rows
+from tallyforge.plans import bronze, field_checks, gold, incremental, marts, quality, reports
 
 
 def _plan(df) -> str:
@@ -64,3 +65,15 @@ def test_cleaned_transactions_compile_to_native_code(spark, data_dir, capsys):
     std.where("quarantine_reason IS NULL").select("event_date", "transaction_id").explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_builds_are_compared_after_one_shuffle(spark):
+    rows = spark.createDataFrame([("t", "run-1", 1), ("t", "run-2", 2)], "id string, run string, rank int")
+    assert _plan(current_rows(rows, ["id"], "rank", "run")).count("Exchange hashpartitioning") == 1
+
+
+def test_silver_of_a_single_batch_is_read_without_a_shuffle(spark, small_dir):
+    lake = incremental.TransactionLake.fresh(spark, marts={})
+    lake.apply(presets.bronze_transactions(spark, small_dir), 0)
+    assert "Exchange" not in _plan(lake.silver())
+    assert lake.silver().count() == presets.silver_transactions(spark, small_dir).count()
