@@ -29,7 +29,7 @@ def shared_tables(tables: dict[str, DataFrame], secret: str) -> Lake:
     """A new lake with the shared copy of each table."""
     lake = Lake.fresh(next(iter(tables.values())).sparkSession, "shared")
     for name, table in tables.items():
-        lake.replace(without_personal_data(table, secret), name)
+        lake.replace(without_personal_data(table, secret), name, gather=False)
     return lake
 
 
