@@ -45,7 +45,7 @@ class GatedPromotion:
         """Stage, check and publish the batches in ``bronze``, one or many ingest dates; returns every gate's decision."""
         passed = self._gate(bronze, bronze.select(DATE).distinct(), "bronze", batch_id)
         std = standardize_transactions(_of_dates(bronze, passed), self.lake.as_of, self.lake.late_days)
-        self.staged.write(std, batch_id)
+        self.staged.write(std.drop("raw_payload"), batch_id)  # the delivery rank holds it too
         staged = self.staged.batch(batch_id).drop(BATCH)
         silver = latest_per_key(valid_rows(staged), [DATE, "transaction_id"], delivery_order())
         promoted = self._gate(silver, passed, "silver", batch_id)
