@@ -2,8 +2,8 @@
 
 Pages of one host share their template. Two neighbours' lines are aligned by their longest common subsequence. A line that most
 of such comparisons on its host find on both pages goes from all of the host's pages, inside an article too; a passage that only some
-neighbours share stays everywhere. Neighbours with a copy of the same article are passed over, since they would take it
-away. Markup then settles what a comparison can't: menus or adverts that differ from page to page go too, and so does what stands
+neighbours share stays everywhere. Neighbours with a copy of the same article are passed over, however many they are, since they would
+take it away. Markup then settles what a comparison can't: menus or adverts that differ from page to page go too, and so does what stands
 beside an article, unless the article is the smaller part (a teaser, say).
 """
 
@@ -18,7 +18,7 @@ from itertools import islice, takewhile
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.llm.staging import list_column, positioned, stored, streamed_groups
@@ -153,25 +153,62 @@ def _same_article(lines: np.ndarray, in_article: np.ndarray, other: np.ndarray)
     return 2 * in_article[np.isin(lines, other)].sum() > in_article.sum()
 
 
+def _lines_of(rows: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The lines of each page and the characters that each of them has in an article."""
+    values, sizes = list_column(rows, "lines")
+    weights, _ = list_column(rows, "in_article")
+    ends = np.cumsum(sizes)
+    return tuple([column[end - size : end] for end, size in zip(ends, sizes)] for column in (values, weights))
+
+
+def _breaks(key: tuple, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each host of a stretch the last page ``before`` a change of article and the first one ``after`` a change, by their positions.
+
+    A change lies between two neighbours of which neither holds the other's article. ``before`` leaves out the change that ends the stretch,
+    ``after`` the one that begins it: a neighbouring stretch sees those pages anyway.
+    """
+    lines, in_article = _lines_of(rows)
+    hosts, own, places = (rows.column(c).to_pylist() for c in ("host", "own", "position"))
+    found = {host: [None, None] for host, inside in zip(hosts, own) if inside}
+    for i in range(1, len(hosts)):
+        if hosts[i - 1] != hosts[i] or _same_article(lines[i], in_article[i], lines[i - 1]) or _same_article(lines[i - 1], in_article[i - 1], lines[i]):
+            continue
+        if own[i]:
+            found[hosts[i]][0] = places[i - 1]
+        if own[i - 1] and found[hosts[i]][1] is None:
+            found[hosts[i]][1] = places[i]
+    before, after = ([pair[side] for pair in found.values()] for side in (0, 1))
+    columns = pa.array(list(found), pa.string()), pa.array([key[0]] * len(found), pa.int64()), pa.array(before, pa.int64()), pa.array(after, pa.int64())
+    yield pa.RecordBatch.from_arrays(list(columns), ["host", "stretch", "before", "after"])
+
+
+def _beyond_copies(ordered: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each stretch the nearest pages of its hosts, before and after it, that lie beyond a change of article.
+
+    Copies of one article may fill whole stretches; these pages are what they are compared with.
+    """
+    breaks = streamed_groups(rows, ["stretch"], _breaks, "host string, stretch long, before long, after long", ["position"])
+    along = Window.partitionBy("host").rowsBetween(Window.unboundedPreceding, -1)
+    nearest = F.array(F.max("before").over(along.orderBy("stretch")), F.min("after").over(along.orderBy(F.desc("stretch"))))
+    places = breaks.select("stretch", nearest.alias("places")).select("stretch", F.explode("places").alias("position")).filter("position IS NOT NULL")
+    return ordered.join(places, "position").withColumns({"own": F.lit(False), "beyond": F.lit(True)})
+
+
 def _differenced(key: tuple, rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """For each page of a stretch the places of the lines that it shares with its nearest neighbour in URL order that has another article.
 
-    Pages without such a neighbour are left out.
+    Pages without such a neighbour on their host are left out.
     """
-    values, sizes = list_column(rows, "lines")
-    ends = np.cumsum(sizes)
-    lines = [values[end - size : end] for end, size in zip(ends, sizes)]
-    weights, _ = list_column(rows, "in_article")
-    in_article = [weights[end - size : end] for end, size in zip(ends, sizes)]
+    lines, in_article = _lines_of(rows)
     hosts, paths = rows.column("host").to_pylist(), rows.column("path").to_pylist()
-    ids, own = rows.column("page_id").to_pylist(), rows.column("own").to_pylist()
+    ids, own, beyond = (rows.column(c).to_pylist() for c in ("page_id", "own", "beyond"))
     pages, shared = [], []
     for i, page in enumerate(ids):
         if own[i]:
             near = []
             for side in (range(i - 1, -1, -1), range(i + 1, len(ids))):
                 on_host = takewhile(lambda j: hosts[j] == hosts[i], side)
-                near += islice((j for j in on_host if not _same_article(lines[i], in_article[i], lines[j])), 1)
+                near += islice((j for j in on_host if beyond[j] or not _same_article(lines[i], in_article[i], lines[j])), 1)
             if near:
                 pages.append(page)
                 shared.append(shared_lines(lines[i], lines[max(near, key=lambda j: _common_prefix(paths[i], paths[j]))]))
@@ -224,6 +261,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         F.when(at == 0, F.array(stretch, stretch - 1)).when(at == STRETCH - 1, F.array(stretch, stretch + 1)).otherwise(F.array(stretch))
     )
     rows = ordered.select("*", stretch.alias("home"), F.explode(meets).alias("stretch")).withColumn("own", F.col("home") == F.col("stretch"))
+    columns = ["page_id", "host", "path", "lines", "in_article", "position", "stretch", "own"]
+    rows = rows.select(*columns, F.lit(False).alias("beyond")).union(_beyond_copies(ordered, rows).select(*columns, "beyond"))
     shared = stored(streamed_groups(rows, ["stretch"], _differenced, "page_id long, shared array<int>", ["position"]), "shared-lines")
     shared = shared.groupBy(F.col("page_id").alias("row_key")).agg(F.any_value("shared").alias("shared"))
     return whole.join(_on_every_page(ordered, shared), "row_key", "left").select("page_id", "url", "html", "shared").mapInArrow(
