@@ -163,3 +163,9 @@ def test_affected_dates_after_an_out_of_order_delivery(spark, data_dir):
     assert sorted((r.run_id, r.event_date.day) for r in dates.collect()) == [
         ("run-1", 3), ("run-2", 3), ("run-2", 5), ("run-3", 3), ("run-3", 7)
     ]
+
+
+def test_batches_are_stored_compactly(spark, tmp_path):
+    incremental.BatchLog(spark, str(tmp_path)).write(spark.range(3), 0)
+    files = [path.name for path in tmp_path.rglob("*.parquet") if path.is_file()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
