@@ -9,7 +9,7 @@ import pytest
 from tallyforge import presets
 from tallyforge.operators.quality import Rule, evaluate_rules
 from tallyforge.operators.versions import current_rows
-from tallyforge.plans import bronze, field_checks, gold, incremental, marts, quality, reports
+from tallyforge.plans import bronze, field_checks, gold, incremental, marts, quality, reports, silver
 
 
 def _plan(df) -> str:
@@ -72,6 +72,15 @@ def test_builds_are_compared_after_one_shuffle(spark):
     assert _plan(current_rows(rows, ["id"], "rank", "run")).count("Exchange hashpartitioning") == 1
 
 
+def test_transactions_are_gathered_as_delivered_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    table = presets.bronze_transactions(spark, small_dir)
+    monkeypatch.setattr(silver, "ROWS_IN_TASK", 40)
+    gathered = silver.by_transaction(table)
+    assert gathered.rdd.getNumPartitions() == -(-table.count() // 40) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = _plan(silver.latest_valid(silver.standardize_transactions(gathered, presets.AS_OF)))
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.index("WindowGroupLimit")
+
+
 def test_silver_of_a_single_batch_is_read_without_a_shuffle(spark, small_dir):
     lake = incremental.TransactionLake.fresh(spark, marts={})
     lake.apply(presets.bronze_transactions(spark, small_dir), 0)
