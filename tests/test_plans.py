@@ -8,7 +8,7 @@ import pytest
 
 from tallyforge import presets
 from tallyforge.operators.quality import Rule, evaluate_rules
-from tallyforge.operators.versions import current_rows
+from tallyforge.operators.versions import current_rows, groups_after_builds
 from tallyforge.plans import bronze, field_checks, gold, incremental, marts, quality, reports, silver
 
 
@@ -72,6 +72,13 @@ def test_builds_are_compared_after_one_shuffle(spark):
     assert _plan(current_rows(rows, ["id"], "rank", "run")).count("Exchange hashpartitioning") == 1
 
 
+def test_groups_after_builds_need_one_shuffle_by_group(spark):
+    rows = spark.createDataFrame([("t", "run-1", 1, "d", "c"), ("t", "run-2", 2, "d", "c")], "id string, run string, rank int, day string, customer string")
+    plan = _plan(groups_after_builds(current_rows(rows, ["id"], "rank", "run"), ["id"], "day", {"customers": "customer"}))
+    by_group = re.findall(r"Exchange hashpartitioning\(area#\d+, kind#\d+, value#\d+", plan)
+    assert len(by_group) == 1
+
+
 def test_transactions_are_gathered_as_delivered_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
     table = presets.bronze_transactions(spark, small_dir)
     monkeypatch.setattr(silver, "ROWS_IN_TASK", 40)
