@@ -9,21 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.sinks.lake import shared_root
+from tallyforge.sinks.lake import stored
 from tallyforge.sources.tables import read_table
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder beside the session's checkpoints and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation, and
-    several consumers share one computation.
-    """
-    path = shared_root(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

@@ -169,3 +169,23 @@ def test_batches_are_stored_compactly(spark, tmp_path):
     incremental.BatchLog(spark, str(tmp_path)).write(spark.range(3), 0)
     files = [path.name for path in tmp_path.rglob("*.parquet") if path.is_file()]
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_only_ids_of_several_batches_are_compared(spark, data_dir, monkeypatch):
+    like = presets.bronze_transactions(spark, data_dir)
+    lake = incremental.TransactionLake.fresh(spark, marts={})
+    lake.apply(bronze_rows(spark, like, [delivery(1, "t", 3, 10), delivery(1, "u", 3, 10)]), 0)
+    lake.apply(bronze_rows(spark, like, [delivery(2, "t", 5, 12), delivery(2, "v", 5, 12)]), 1)
+    compared, newest = [], incremental.latest_per_key
+
+    def watched(rows, *args):
+        compared.append(sorted(r.transaction_id for r in rows.collect()))
+        return newest(rows, *args)
+
+    monkeypatch.setattr(incremental, "latest_per_key", watched)
+    current = [("t", 5), ("u", 3), ("v", 5)]
+    assert sorted((r.transaction_id, r.event_date.day) for r in lake.silver().collect()) == current
+    assert compared == [["t", "t", "t"]]  # both deliveries and the mark on the day that it left
+    monkeypatch.setattr(incremental, "HASHES_IN_TASK", 0)
+    assert sorted((r.transaction_id, r.event_date.day) for r in lake.silver().collect()) == current
+    assert compared[1] == ["t", "t", "t", "u", "v"]
