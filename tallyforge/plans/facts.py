@@ -23,7 +23,7 @@ class StoredFact:
     """A fact table of which each merge writes only the rows that are new, changed or gone."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, date: str, build: Callable[[DataFrame], DataFrame]):
-        self.log = BatchLog(spark, root)
+        self.log = BatchLog(spark, root, gather=False)  # its rows come from a shuffle by group or key
         self.key, self.date, self.build = key, date, build
 
     def current(self, upto: int | None = None) -> DataFrame:

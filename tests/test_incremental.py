@@ -171,6 +171,15 @@ def test_batches_are_stored_compactly(spark, tmp_path):
     assert files and all(name.endswith(".zstd.parquet") for name in files)
 
 
+def test_unpartitioned_batches_are_written_by_many_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        incremental.BatchLog(spark, str(tmp_path)).write(spark.range(1000), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([path for path in tmp_path.rglob("*.parquet") if path.is_file()]) > 1
+
+
 def test_only_ids_of_several_batches_are_compared(spark, data_dir, monkeypatch):
     like = presets.bronze_transactions(spark, data_dir)
     lake = incremental.TransactionLake.fresh(spark, marts={})
