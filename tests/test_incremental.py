@@ -198,3 +198,30 @@ def test_only_ids_of_several_batches_are_compared(spark, data_dir, monkeypatch):
     monkeypatch.setattr(incremental, "HASHES_IN_TASK", 0)
     assert sorted((r.transaction_id, r.event_date.day) for r in lake.silver().collect()) == current
     assert compared[1] == ["t", "t", "t", "u", "v"]
+
+
+def test_older_deliveries_of_the_first_batch_are_noted_in_short_rows(spark, data_dir):
+    # Made-up runs: t comes three times, on three days; u comes once.
+    like = presets.bronze_transactions(spark, data_dir)
+    lake = incremental.TransactionLake.fresh(spark)
+    lake.apply(bronze_rows(spark, like, [delivery(1, "t", 3, 10), delivery(2, "t", 5, 12), delivery(3, "t", 7, 11), delivery(3, "u", 7, 11)]), 0)
+    noted = lake.silver_log.batch(0).select("transaction_id", "amount", "delivery.run_id", "delivery.event_date", "delivery.rank", "delivery.outdated")
+    rows = {(r.transaction_id, r.run_id, r.event_date and r.event_date.day, r.rank, r.outdated, r.amount is None) for r in noted.collect()}
+    assert rows == {("t", "run-1", 3, -3, True, True), ("t", "run-2", 5, -1, False, False), ("t", "run-3", 7, -2, True, True), ("u", None, None, None, None, False)}
+    assert sorted((r.transaction_id, r.event_date.day) for r in lake.silver().collect()) == [("t", 5), ("u", 7)]
+    results = [(r.build, r.touched, r.daily_customer_metrics) for r in lake.build_results().orderBy("build").collect()]
+    assert results == [("run-1", 1, 1), ("run-2", 2, 1), ("run-3", 1, 1)]
+
+
+def test_marts_are_summed_and_gathered_by_one_shuffle(spark, data_dir, monkeypatch):
+    plans, write = [], incremental.BatchLog.write
+
+    def watched(log, rows, batch_id):
+        if "/gold/" in log.root and log.partition_by:
+            hinted = rows.hint("rebalance", *log.partition_by) if log.gather else rows
+            plans.append(hinted._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return write(log, rows, batch_id)
+
+    monkeypatch.setattr(incremental.BatchLog, "write", watched)
+    incremental.TransactionLake.fresh(spark).apply(presets.bronze_transactions(spark, data_dir), 0)
+    assert plans == [1, 1]
